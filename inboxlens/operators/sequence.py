@@ -51,7 +51,7 @@ def _asof(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
     # rows, the best event in strictly later (forward) or earlier buckets.
     event_buckets = (events.groupBy(*keys, _BKT).agg(pick(_VAL).alias(_VAL))
                            .withColumn(_SIDE, F.lit(1)))
-    left_buckets = (lefts.where(F.col(left_time).isNotNull()).groupBy(*keys, _BKT).agg()
+    left_buckets = (lefts.where(F.col(left_time).isNotNull()).select(*keys, _BKT).distinct()
                          .withColumn(_VAL, F.lit(None).cast(value_type))
                          .withColumn(_SIDE, F.lit(0)))
     beyond = (Window.partitionBy(*keys)

@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.operators import inbox
-from inboxlens.sources.tables import Tables
+from inboxlens.operators import (
+    activity, approx, identity, inbox, marking, outbox, quality, reports, threads,
+)
+from inboxlens.plans import jobs
+from inboxlens.session import scratch_path
+from inboxlens.sources.tables import Tables, table_path
 
 # Reference moments used by the time-parameterised jobs: the end of the
 # last full day of 2025, and the middle of 2025.
@@ -46,3 +50,274 @@ def conversation_stats(spark: SparkSession, folder: str) -> DataFrame:
 def active_conversations(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return inbox.active_conversations(t.messages, t.contacts)
+
+
+def unread_messages(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inbox.unread_messages(t.messages, t.contacts)
+
+
+def resolve_contact_names(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inbox.resolve_contact_names(t.messages, t.contacts)
+
+
+def merged_conversation_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return inbox.merged_conversation_stats(Tables(spark, folder).messages)
+
+
+def inbox_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return inbox.inbox_as_of(Tables(spark, folder).messages, DEFAULT_AS_OF)
+
+
+def unread_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return inbox.unread_aging(Tables(spark, folder).messages, DEFAULT_AT)
+
+
+def unread_per_conversation(spark: SparkSession, folder: str) -> DataFrame:
+    return inbox.unread_per_conversation(Tables(spark, folder).messages)
+
+
+def awaiting_reply(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inbox.awaiting_reply(t.messages, t.contacts)
+
+
+# Threads -------------------------------------------------------------------
+
+def thread(spark: SparkSession, folder: str) -> DataFrame:
+    """The thread of the busiest number."""
+    messages = Tables(spark, folder).messages
+    return threads.thread(messages, busiest_number(messages))
+
+
+def threads_all(spark: SparkSession, folder: str) -> DataFrame:
+    return threads.threads(Tables(spark, folder).messages)
+
+
+def thread_transcript(spark: SparkSession, folder: str) -> DataFrame:
+    """The transcript of the busiest number."""
+    t = Tables(spark, folder)
+    return threads.thread_transcript(t.messages, t.contacts, busiest_number(t.messages))
+
+
+def thread_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return threads.thread_transcripts(t.messages, t.contacts)
+
+
+def answer_thread_requests(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return threads.answer_thread_requests(t.thread_requests, t.messages, t.contacts)
+
+
+def thread_requests_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return threads.thread_requests_as_of(t.thread_requests, t.messages, t.contacts)
+
+
+# Read state ----------------------------------------------------------------
+
+def normalize_short_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return marking.normalize_short_codes(Tables(spark, folder).mark_requests)
+
+
+def normalize_log_short_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return marking.normalize_log_short_codes(Tables(spark, folder).messages)
+
+
+def short_code_split_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return marking.short_code_split_keys(Tables(spark, folder).messages)
+
+
+def mark_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark the busiest number read at the reference time; written as a new snapshot."""
+    messages = Tables(spark, folder).messages
+    marked = marking.mark_read(messages, busiest_number(messages), DEFAULT_AT)
+    return jobs.write_log_snapshot(marked, scratch_path(spark, "mark-read"))
+
+
+def mark_read_many(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every logged mark-read request at the reference time; new snapshot."""
+    t = Tables(spark, folder)
+    marked = marking.mark_read_many(t.messages, t.mark_requests, DEFAULT_AT)
+    return jobs.write_log_snapshot(marked, scratch_path(spark, "mark-read-many"))
+
+
+def mark_read_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the mark-read request log at each request's own time; new snapshot."""
+    t = Tables(spark, folder)
+    marked = marking.mark_read_replay(t.messages, t.mark_requests)
+    return jobs.write_log_snapshot(marked, scratch_path(spark, "mark-read-replay"))
+
+
+def mark_read_acknowledgements(spark: SparkSession, folder: str) -> DataFrame:
+    """Acknowledge every mark-read request; the marked log is written as a snapshot."""
+    t = Tables(spark, folder)
+    jobs.write_log_snapshot(marking.mark_read_replay(t.messages, t.mark_requests),
+                            scratch_path(spark, "mark-read-acks"))
+    return marking.mark_read_acknowledgements(t.mark_requests, t.messages, t.contacts)
+
+
+# Outbox --------------------------------------------------------------------
+
+def gate_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    return outbox.gate_outbox(Tables(spark, folder).outbox)
+
+
+def gateway_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Gateway bodies of approved requests, exported to a text folder."""
+    jobs.export_payloads(Tables(spark, folder).outbox, scratch_path(spark, "payloads"))
+    return outbox.gateway_payloads(Tables(spark, folder).outbox)
+
+
+def record_outgoing(spark: SparkSession, folder: str) -> DataFrame:
+    """The log plus accepted sends recorded at the reference time (appended durably)."""
+    t = Tables(spark, folder)
+    appends = scratch_path(spark, "log-appends")
+    jobs.append_sent_messages(t.outbox, t.responses, appends, DEFAULT_AT)
+    return jobs.log_with_appends(t.messages, appends)
+
+
+def send_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return outbox.send_receipts(t.outbox, t.responses, t.contacts)
+
+
+def process_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The send job: export bodies, record accepted sends, return a receipt per request."""
+    t = Tables(spark, folder)
+    jobs.export_payloads(t.outbox, scratch_path(spark, "payloads"))
+    jobs.append_sent_messages(t.outbox, t.responses, scratch_path(spark, "log-appends"),
+                              DEFAULT_AT)
+    return outbox.send_receipts(t.outbox, t.responses, t.contacts)
+
+
+def send_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return outbox.send_outcome_summary(t.outbox, t.responses)
+
+
+def outbox_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
+    return outbox.outbox_resubmissions(Tables(spark, folder).outbox)
+
+
+def gateway_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return outbox.gateway_latency_profile(t.outbox, t.responses)
+
+
+# Reports -------------------------------------------------------------------
+
+def conversation_digest(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.conversation_digest(t.messages, t.contacts)
+
+
+def unread_digest(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.unread_digest(t.messages, t.contacts)
+
+
+# Activity ------------------------------------------------------------------
+
+def daily_message_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_message_volume(Tables(spark, folder).messages)
+
+
+def daily_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_backlog(Tables(spark, folder).messages)
+
+
+def new_conversations_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.new_conversations_daily(Tables(spark, folder).messages)
+
+
+def hot_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.hot_conversations(Tables(spark, folder).messages)
+
+
+def message_length_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.message_length_profile(Tables(spark, folder).messages)
+
+
+def sms_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.sms_segment_counts(Tables(spark, folder).messages)
+
+
+def conversation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.conversation_summary(Tables(spark, folder).messages)
+
+
+def conversation_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.conversation_sessions(Tables(spark, folder).messages)
+
+
+def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.reply_latency(Tables(spark, folder).messages)
+
+
+def read_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.read_latency(Tables(spark, folder).messages)
+
+
+# Quality -------------------------------------------------------------------
+
+def ingest_message_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed log table written from the raw files."""
+    return jobs.ingest_message_log(spark, table_path(folder, "sms_messages"),
+                                   scratch_path(spark, "typed-log"))
+
+
+def ingest_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed contacts table written from the raw files."""
+    return jobs.ingest_contacts(spark, table_path(folder, "contacts"),
+                                scratch_path(spark, "typed-contacts"))
+
+
+def validate_message_log(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_message_log(Tables(spark, folder).messages)
+
+
+def dedupe_message_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log without replays, written as a new table."""
+    return jobs.write_deduplicated_log(Tables(spark, folder).messages,
+                                       scratch_path(spark, "deduplicated-log"))
+
+
+def message_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.message_id_collisions(Tables(spark, folder).messages)
+
+
+def duplicate_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_contacts(Tables(spark, folder).contacts)
+
+
+def unnamed_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.unnamed_conversations(t.messages, t.contacts)
+
+
+# Approximate ---------------------------------------------------------------
+
+def approx_hot_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_hot_conversations(Tables(spark, folder).messages)
+
+
+def approx_daily_distinct_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_distinct_numbers(Tables(spark, folder).messages)
+
+
+def approx_reply_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_reply_latency_quantiles(Tables(spark, folder).messages)
+
+
+# Identity ------------------------------------------------------------------
+
+def contact_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.contact_identity_clusters(Tables(spark, folder).contacts)
+
+
+def person_conversation_stats(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return identity.person_conversation_stats(t.messages, t.contacts)
