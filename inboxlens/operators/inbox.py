@@ -69,6 +69,44 @@ def conversation_stats(messages: DataFrame) -> DataFrame:
     return _stats_over_unread(unread, _dated_horizon(messages)).select(*STATS_COLUMNS)
 
 
+def stats_partials(messages: DataFrame) -> DataFrame:
+    """Mergeable per (number, time) counts from which conversation statistics follow.
+
+    Partials of separate slices of the log can be unioned and summed, so a
+    stream keeps these instead of raw rows; rows sharing a second collapse.
+    """
+    return (messages.groupBy("phone_number", "received_at")
+            .agg(F.count_if(is_incoming() & F.col("read_at").isNull()).alias("unread_incoming"),
+                 F.count_if(F.col("read_at").isNull()).alias("unread_rows"),
+                 F.count_if(is_outgoing()).alias("outgoing_rows")))
+
+
+def stats_from_partials(partials: DataFrame) -> DataFrame:
+    """``conversation_stats`` computed from (possibly repeated) ``stats_partials`` rows."""
+    merged = (partials.groupBy("phone_number", "received_at")
+              .agg(F.sum("unread_incoming").alias("unread_incoming"),
+                   F.sum("unread_rows").alias("unread_rows"),
+                   F.sum("outgoing_rows").alias("outgoing_rows")))
+    horizon = (merged.where((F.col("outgoing_rows") > 0) & F.col("phone_number").isNotNull()
+                            & F.col("received_at").isNotNull())
+               .groupBy("phone_number").agg(F.max("received_at").alias("last_sent_at")))
+    unread = merged.where(F.col("unread_rows") > 0).join(horizon, "phone_number", "left")
+    new = F.when(_past_horizon(), F.col("unread_incoming")).otherwise(F.lit(0))
+    return (unread.groupBy("phone_number")
+            .agg(F.max("received_at").alias("last_activity"),
+                 F.sum("unread_incoming").cast("long").alias("unread_count"),
+                 F.sum(new).cast("long").alias("truly_new_count")))
+
+
+def named_active(stats: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Conversation statistics with unread incoming rows, one row per matching contact."""
+    return (stats.where(F.col("unread_count") > 0)
+            .join(contacts.select("phone_number", "name"), "phone_number", "left")
+            .select("phone_number",
+                    F.coalesce(F.col("name"), F.col("phone_number")).alias("contact_name"),
+                    "last_activity", "unread_count", "truly_new_count"))
+
+
 def active_conversations(messages: DataFrame, contacts: DataFrame) -> DataFrame:
     """The conversation list: conversations with unread incoming messages,
     named from the contact book, most recently active first.
@@ -77,10 +115,7 @@ def active_conversations(messages: DataFrame, contacts: DataFrame) -> DataFrame:
     appears twice); without a match the name falls back to the number. Rows
     are numbered by ``position`` in the list order.
     """
-    stats = conversation_stats(messages).where(F.col("unread_count") > 0)
-    named = (stats.join(contacts.select("phone_number", "name"), "phone_number", "left")
-             .withColumn("contact_name", F.coalesce(F.col("name"), F.col("phone_number")))
-             .drop("name"))
+    named = named_active(conversation_stats(messages), contacts)
     order = [F.col("last_activity").desc_nulls_first(), F.col("phone_number").asc_nulls_first(),
              F.col("contact_name").asc_nulls_first(), F.col("unread_count").asc(),
              F.col("truly_new_count").asc()]
@@ -104,8 +139,13 @@ def unread_messages(messages: DataFrame, contacts: DataFrame, limit: int = 30) -
     Each candidate joins the contact book (one row per matching contact);
     ``sender`` is the contact's name, else the number.
     """
+    return unread_feed(unread_candidates(messages), contacts, limit)
+
+
+def unread_feed(candidates: DataFrame, contacts: DataFrame, limit: int = 30) -> DataFrame:
+    """The newest ``limit`` of the given truly new rows, named and numbered."""
     n = check_limit(limit)
-    candidates = (unread_candidates(messages)
+    candidates = (candidates
                   .join(contacts.select("phone_number", "name"), "phone_number", "left")
                   .select(F.coalesce(F.col("name"), F.col("phone_number")).alias("sender"),
                           "phone_number", "message", "received_at", "message_id"))

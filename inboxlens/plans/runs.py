@@ -19,6 +19,8 @@ from inboxlens.operators import (
 from inboxlens.plans import jobs
 from inboxlens.session import scratch_path
 from inboxlens.sources.tables import Tables, table_path
+from inboxlens.streaming import jobs as streams
+from inboxlens.streaming.sources import stream_table
 
 # Reference moments used by the time-parameterised jobs: the end of the
 # last full day of 2025, and the middle of 2025.
@@ -321,3 +323,74 @@ def contact_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def person_conversation_stats(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return identity.person_conversation_stats(t.messages, t.contacts)
+
+
+# Streams -------------------------------------------------------------------
+# Each job reads its table as a stream of files, runs until it has caught up
+# with the available input, and returns the result it maintains.
+
+def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_table(spark, table_path(folder, "sms_messages"), "sms_messages")
+
+
+def stream_ingest_message_log(spark: SparkSession, folder: str) -> DataFrame:
+    state = scratch_path(spark, "stream-ingest")
+    streams.run_until_caught_up(
+        streams.ingest_message_log(_log_stream(spark, folder), f"{state}/log", state))
+    return streams.typed_log(spark, f"{state}/log")
+
+
+def stream_conversation_stats(spark: SparkSession, folder: str) -> DataFrame:
+    state = scratch_path(spark, "stream-stats")
+    streams.run_until_caught_up(streams.conversation_stats(_log_stream(spark, folder), state))
+    return streams.current_conversation_stats(spark, state)
+
+
+def stream_active_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    state = scratch_path(spark, "stream-active")
+    streams.run_until_caught_up(streams.conversation_stats(_log_stream(spark, folder), state))
+    return streams.current_active_conversations(spark, state, Tables(spark, folder).contacts)
+
+
+def stream_unread_messages(spark: SparkSession, folder: str) -> DataFrame:
+    state = scratch_path(spark, "stream-unread")
+    streams.run_until_caught_up(streams.unread_messages(_log_stream(spark, folder), state))
+    return streams.current_unread_messages(spark, state, Tables(spark, folder).contacts)
+
+
+def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    state = scratch_path(spark, "stream-volume")
+    streams.run_until_caught_up(streams.daily_volume(_log_stream(spark, folder), state))
+    return streams.current_daily_volume(spark, state)
+
+
+def stream_mark_requests(spark: SparkSession, folder: str) -> DataFrame:
+    state = scratch_path(spark, "stream-marks")
+    requests = stream_table(spark, table_path(folder, "mark_requests"), "mark_requests")
+    streams.run_until_caught_up(
+        streams.mark_requests(requests, Tables(spark, folder).messages, state))
+    return streams.latest_marked_log(spark, state)
+
+
+def stream_thread_requests(spark: SparkSession, folder: str) -> DataFrame:
+    state = scratch_path(spark, "stream-threads")
+    t = Tables(spark, folder)
+    requests = stream_table(spark, t.path("thread_requests"), "thread_requests")
+    streams.run_until_caught_up(streams.thread_requests(requests, t.messages, t.contacts, state))
+    return streams.current_thread_answers(spark, state)
+
+
+def stream_record_outgoing(spark: SparkSession, folder: str) -> DataFrame:
+    state = scratch_path(spark, "stream-record")
+    requests = stream_table(spark, table_path(folder, "outbox"), "outbox")
+    answers = stream_table(spark, table_path(folder, "responses"), "responses")
+    streams.run_until_caught_up(streams.record_outgoing(requests, answers, state))
+    return streams.recorded_outgoing(spark, state)
+
+
+def stream_send_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    state = scratch_path(spark, "stream-receipts")
+    requests = stream_table(spark, table_path(folder, "outbox"), "outbox")
+    answers = stream_table(spark, table_path(folder, "responses"), "responses")
+    streams.run_until_caught_up(*streams.send_receipts(requests, answers, state))
+    return streams.current_send_receipts(spark, state, Tables(spark, folder).contacts)
