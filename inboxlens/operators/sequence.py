@@ -40,7 +40,11 @@ def _asof(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
     key_cols = [F.col(k) for k in keys]
     pick = F.min if forward else F.max
 
-    events = (right.where(F.col(right_time).isNotNull())
+    # Keys compare as in an equi-join: a null key matches nothing.
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    events = (right.where(F.col(right_time).isNotNull() & keyed)
                    .select(*key_cols, F.col(right_time).alias(_T), value.alias(_VAL))
                    .withColumn(_BKT, _bucket_of(F.col(_T), bucket_seconds)))
     value_type = events.schema[_VAL].dataType
@@ -84,8 +88,8 @@ def _asof(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
     matched = (stacked.withColumn(out, found)
                .where(F.col(_SIDE) == 0)
                .select(*[F.col(c) for c in left_cols], F.col(out)))
-    # Left rows without a time get no match here; callers decide for them.
-    return matched.withColumn(out, F.when(F.col(left_time).isNotNull(), F.col(out)))
+    # Left rows without a time or key get no match here; callers decide for them.
+    return matched.withColumn(out, F.when(F.col(left_time).isNotNull() & keyed, F.col(out)))
 
 
 def next_at_or_after(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
