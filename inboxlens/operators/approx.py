@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,28 +27,31 @@ def _misra_gries(counters: int):
 
     Exact counts of the partition are reduced to at most ``counters`` keys by
     subtracting the (counters+1)-th largest count, which keeps the summary's
-    undercount below ``rows / (counters + 1)`` per key.
+    undercount below ``rows / (counters + 1)`` per key. The function is
+    self-contained so that it ships to executors by value.
     """
     def summarize(batches):
-        totals: dict[str, int] = {}
+        import pandas
+
+        def shrink(totals):
+            if len(totals) <= counters:
+                return totals
+            cut = sorted(totals.values(), reverse=True)[counters]
+            return {k: v - cut for k, v in totals.items() if v > cut}
+
+        totals = {}
         for pdf in batches:
             for key, n in pdf["phone_number"].dropna().value_counts().items():
                 totals[key] = totals.get(key, 0) + int(n)
             if len(totals) > 4 * counters:
-                totals = _shrink(totals, counters)
-        totals = _shrink(totals, counters)
-        yield pd.DataFrame({"phone_number": list(totals.keys()),
-                            "weight": pd.Series(list(totals.values()), dtype="int64")})
+                totals = shrink(totals)
+        totals = shrink(totals)
+        yield pandas.DataFrame({
+            "phone_number": pandas.Series(list(totals.keys()), dtype="object"),
+            "weight": pandas.Series(list(totals.values()), dtype="int64")})
     return summarize
 
 
-def _shrink(totals: dict[str, int], counters: int) -> dict[str, int]:
-    if len(totals) <= counters:
-        return totals
-    cut = sorted(totals.values(), reverse=True)[counters]
-    return {k: v - cut for k, v in totals.items() if v > cut}
-
-
 def approx_hot_conversations(messages: DataFrame, phi: float = 0.01,
                              eps: float = 0.001) -> DataFrame:
     """Numbers holding at least a ``phi`` share of all log rows.
