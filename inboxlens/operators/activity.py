@@ -156,7 +156,7 @@ def reply_delays(messages: DataFrame) -> DataFrame:
     earliest outgoing row of the same number at or after them (null if none)."""
     incoming = (messages.where(is_incoming() & F.col("phone_number").isNotNull()
                                & F.col("received_at").isNotNull())
-                .select("phone_number", "received_at"))
+                .select("phone_number", "received_at", "message"))
     replies = messages.where(is_outgoing() & F.col("phone_number").isNotNull()) \
         .select("phone_number", "received_at")
     found = next_at_or_after(incoming, replies, ["phone_number"], "received_at", "received_at",

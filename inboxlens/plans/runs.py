@@ -394,3 +394,10 @@ def stream_send_receipts(spark: SparkSession, folder: str) -> DataFrame:
     answers = stream_table(spark, table_path(folder, "responses"), "responses")
     streams.run_until_caught_up(*streams.send_receipts(requests, answers, state))
     return streams.current_send_receipts(spark, state, Tables(spark, folder).contacts)
+
+
+def reply_priority_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the current truly new messages by their learned chance of a quick reply."""
+    from inboxlens.operators import priority
+    t = Tables(spark, folder)
+    return priority.reply_priority_model(t.messages, t.contacts)
