@@ -198,10 +198,16 @@ def daily_backlog(messages: DataFrame) -> DataFrame:
     entry per start day.
     """
     dated = messages.where(F.col("received_at").isNotNull())
-    bounds = dated.agg(F.min(utc_day(F.col("received_at"))).alias("first"),
-                       F.max(utc_day(F.col("received_at"))).alias("last"))
-    days = bounds.select(F.explode(F.sequence("first", "last")).alias("day"))
-    last_day = bounds.select("last").scalar()
+    # The first and last day of the log: one aggregate row, read once.
+    first_day, last_day = dated.agg(F.min(utc_day(F.col("received_at"))),
+                                    F.max(utc_day(F.col("received_at")))).first()
+    spark = messages.sparkSession
+    if first_day is None:
+        return spark.createDataFrame([], "day date, unread_incoming long, truly_new long, "
+                                         "conversations_with_new long")
+    days = spark.range((last_day - first_day).days + 1).select(
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"))
+    last_day = F.lit(last_day)
 
     incoming = dated.where(is_incoming()).select("phone_number", "received_at", "read_at")
     replies = dated.where(is_outgoing() & F.col("phone_number").isNotNull()) \
@@ -216,13 +222,16 @@ def daily_backlog(messages: DataFrame) -> DataFrame:
     start = utc_day(F.col("received_at"))
     unread_end = F.least(F.coalesce(F.date_sub(utc_day(F.col("read_at")), 1), last_day), last_day)
     new_end = F.least(unread_end, F.coalesce(F.date_sub(utc_day(F.col("_reply_at")), 1), last_day))
-    spans = spans.select("phone_number", start.alias("s"), unread_end.alias("u"),
-                         new_end.alias("n"))
+    # Rows with the same number and span collapse into one weighted span
+    # before anything else is shuffled.
+    spans = (spans.select("phone_number", start.alias("s"), unread_end.alias("u"),
+                          new_end.alias("n"))
+             .groupBy("phone_number", "s", "u", "n").agg(F.count(F.lit(1)).alias("w")))
 
     def changes(end: str, name: str) -> DataFrame:
         ok = spans.where(F.col(end) >= F.col("s"))
-        plus = ok.select(F.col("s").alias("day"), F.lit(1).alias("d"))
-        minus = ok.select(F.date_add(F.col(end), 1).alias("day"), F.lit(-1).alias("d"))
+        plus = ok.select(F.col("s").alias("day"), F.col("w").alias("d"))
+        minus = ok.select(F.date_add(F.col(end), 1).alias("day"), (-F.col("w")).alias("d"))
         return plus.unionByName(minus).groupBy("day").agg(F.sum("d").alias(name))
 
     # Conversations with something new: per conversation, the union of its

@@ -17,6 +17,7 @@ from inboxlens.functions.timecols import ts_literal
 from inboxlens.operators.common import is_outgoing
 from inboxlens.operators.inbox import with_contact_name
 from inboxlens.operators.sequence import next_at_or_after
+from inboxlens.session import checkpoint_root
 from inboxlens.sources.schemas import MESSAGE_COLUMNS
 
 
@@ -114,10 +115,7 @@ def _owning_request(messages: DataFrame, mark_requests: DataFrame) -> DataFrame:
     return dated.unionByName(undated)
 
 
-def mark_read_replay(messages: DataFrame, mark_requests: DataFrame) -> DataFrame:
-    """Replay the mark-read log: each request marks, at its own time, the
-    unread rows of its number received by then."""
-    owned = _owning_request(messages, mark_requests)
+def _replayed_log(messages: DataFrame, mark_requests: DataFrame, owned: DataFrame) -> DataFrame:
     marked = _apply_marks(owned, F.col("_owner").isNotNull(), F.col("_owner.at"))
     untouched = messages.where(F.col("read_at").isNotNull()
                                | F.col("phone_number").isNull()).select(*MESSAGE_COLUMNS)
@@ -129,14 +127,13 @@ def mark_read_replay(messages: DataFrame, mark_requests: DataFrame) -> DataFrame
     return marked.unionByName(untouched).unionByName(untargeted)
 
 
-def mark_read_acknowledgements(mark_requests: DataFrame, messages: DataFrame,
-                               contacts: DataFrame) -> DataFrame:
-    """One acknowledgement per request, with how many rows it marked.
+def mark_read_replay(messages: DataFrame, mark_requests: DataFrame) -> DataFrame:
+    """Replay the mark-read log: each request marks, at its own time, the
+    unread rows of its number received by then."""
+    return _replayed_log(messages, mark_requests, _owning_request(messages, mark_requests))
 
-    ``contact_name`` is looked up on the number as typed (not the target);
-    ``?`` for a null number.
-    """
-    owned = _owning_request(messages, mark_requests)
+
+def _acknowledge(mark_requests: DataFrame, owned: DataFrame, contacts: DataFrame) -> DataFrame:
     marked = (owned.where(F.col("_owner").isNotNull())
               .groupBy(F.col("_owner.id").alias("request_id"))
               .agg(F.count(F.lit(1)).alias("marked")))
@@ -149,3 +146,26 @@ def mark_read_acknowledgements(mark_requests: DataFrame, messages: DataFrame,
                     "contact_name",
                     F.concat(F.lit("Marked conversation with "), F.col("contact_name"),
                              F.lit(" as read.")).alias("reply")))
+
+
+def replay_with_acknowledgements(messages: DataFrame, mark_requests: DataFrame,
+                                 contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The replayed log and one acknowledgement per request, from one as-of pass.
+
+    The rows each request marks are computed once and checkpointed (they are
+    the unread rows of targeted numbers only), then used for both outputs.
+    """
+    checkpoint_root(messages.sparkSession)
+    owned = _owning_request(messages, mark_requests).checkpoint(eager=True)
+    return (_replayed_log(messages, mark_requests, owned),
+            _acknowledge(mark_requests, owned, contacts))
+
+
+def mark_read_acknowledgements(mark_requests: DataFrame, messages: DataFrame,
+                               contacts: DataFrame) -> DataFrame:
+    """One acknowledgement per request, with how many rows it marked.
+
+    ``contact_name`` is looked up on the number as typed (not the target);
+    ``?`` for a null number.
+    """
+    return _acknowledge(mark_requests, _owning_request(messages, mark_requests), contacts)

@@ -156,9 +156,9 @@ def mark_read_replay(spark: SparkSession, folder: str) -> DataFrame:
 def mark_read_acknowledgements(spark: SparkSession, folder: str) -> DataFrame:
     """Acknowledge every mark-read request; the marked log is written as a snapshot."""
     t = Tables(spark, folder)
-    jobs.write_log_snapshot(marking.mark_read_replay(t.messages, t.mark_requests),
-                            scratch_path(spark, "mark-read-acks"))
-    return marking.mark_read_acknowledgements(t.mark_requests, t.messages, t.contacts)
+    log, acks = marking.replay_with_acknowledgements(t.messages, t.mark_requests, t.contacts)
+    jobs.write_log_snapshot(log, scratch_path(spark, "mark-read-acks"))
+    return acks
 
 
 # Outbox --------------------------------------------------------------------

@@ -45,13 +45,16 @@ def build_session(master: str | None = None, app_name: str = "inboxlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared durable folder for this session.
 
-    Reads ``spark.checkpoint.dir``; when unset (local runs), creates a
-    temporary folder, registers it as the checkpoint folder and returns it.
+    Reads ``spark.checkpoint.dir``. When it is unset, a local session (as in
+    tests) gets a new temporary folder; any other session fails, because a
+    machine-local folder does not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="inboxlens-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
