@@ -26,11 +26,6 @@ UCS2_SINGLE, UCS2_PART = 70, 67
 SMS_LENGTH = 160
 
 
-def _char_class(chars: str, negate: bool = False) -> str:
-    body = "".join(f"\\x{{{ord(c):x}}}" for c in chars)
-    return f"[{'^' if negate else ''}{body}]"
-
-
 def daily_message_volume(messages: DataFrame) -> DataFrame:
     """Rows and distinct non-null numbers per UTC day and direction as stored."""
     return (messages.where(F.col("received_at").isNotNull())
@@ -87,11 +82,11 @@ def message_segments(messages: DataFrame) -> DataFrame:
     segment; a null text has no encoding and zero segments.
     """
     msg = F.col("message")
-    is_gsm = msg.rlike("^" + _char_class(GSM7_BASIC + GSM7_EXTENSION) + "*$")
-    extension = F.char_length(F.regexp_replace(msg, _char_class(GSM7_EXTENSION, True), ""))
-    supplementary = F.char_length(F.regexp_replace(msg, r"[^\x{10000}-\x{10FFFF}]", ""))
+    # Character-map and byte-length forms: no regular expressions over long texts.
+    is_gsm = F.char_length(F.translate(msg, GSM7_BASIC + GSM7_EXTENSION, "")) == 0
+    extension = F.char_length(msg) - F.char_length(F.translate(msg, GSM7_EXTENSION, ""))
     septets = F.char_length(msg) + extension
-    utf16 = F.char_length(msg) + supplementary
+    utf16 = (F.octet_length(F.encode(msg, "UTF-16BE")) / 2).cast("long")
     segments = (F.when(msg.isNull(), 0)
                 .when(is_gsm, F.when(septets <= GSM7_SINGLE, 1)
                       .otherwise(F.ceil(septets / GSM7_PART)))
