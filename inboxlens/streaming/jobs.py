@@ -102,7 +102,7 @@ def unread_messages(log_stream: DataFrame, state: str,
     """
     def on_batch(df: DataFrame, batch_id: int) -> None:
         append_batch(inbox.stats_partials(df.where(F.col("direction") == "outgoing")),
-                     f"{state}/stats", batch_id)
+                     f"{state}/unread_horizon", batch_id)
         unread_in = (df.where((F.col("direction") == "incoming") & F.col("read_at").isNull())
                      .select("phone_number", "message", "received_at", "message_id"))
         append_batch(unread_in, f"{state}/candidates", batch_id)
@@ -112,7 +112,7 @@ def unread_messages(log_stream: DataFrame, state: str,
 def current_unread_messages(spark: SparkSession, state: str, contacts: DataFrame,
                             limit: int = 30) -> DataFrame:
     """The unread feed over every row streamed so far."""
-    partials = read_batches(spark, f"{state}/stats", _schema_of(STATS_PARTIALS))
+    partials = read_batches(spark, f"{state}/unread_horizon", _schema_of(STATS_PARTIALS))
     horizon = (partials.where((F.col("outgoing_rows") > 0) & F.col("phone_number").isNotNull()
                               & F.col("received_at").isNotNull())
                .groupBy("phone_number").agg(F.max("received_at").alias("last_sent_at")))

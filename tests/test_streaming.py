@@ -47,12 +47,18 @@ def test_stats_and_volume_survive_restart(spark, sf001, tmp_folder):
         streams.run_until_caught_up(
             streams.conversation_stats(src, state),
             streams.daily_volume(src, state),
+            streams.unread_messages(src, state),
             streams.ingest_message_log(src, f"{state}/log", state))
     log = read_table(spark, f"{sf001}/sms_messages.parquet", "sms_messages")
     assert as_multiset(streams.current_conversation_stats(spark, state).collect()) == \
         as_multiset(inbox.conversation_stats(log).collect())
     assert as_multiset(streams.typed_log(spark, f"{state}/log").collect()) == \
         as_multiset(log.collect())
+    contacts = read_table(spark, f"{sf001}/contacts.parquet", "contacts")
+    assert as_multiset(streams.current_unread_messages(spark, state, contacts, 1000).collect()) == \
+        as_multiset(inbox.unread_messages(log, contacts, 1000).collect())
+    assert as_multiset(streams.current_active_conversations(spark, state, contacts).collect()) == \
+        as_multiset(inbox.named_active(inbox.conversation_stats(log), contacts).collect())
     from inboxlens.operators.activity import daily_message_volume
     assert as_multiset(streams.current_daily_volume(spark, state).collect()) == \
         as_multiset(daily_message_volume(log).collect())
