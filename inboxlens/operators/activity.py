@@ -258,3 +258,23 @@ def daily_backlog(messages: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("n"), F.lit(0))).over(total).cast("long").alias("truly_new"),
         F.sum(F.coalesce(F.col("c"), F.lit(0))).over(total).cast("long")
         .alias("conversations_with_new"))
+
+
+# Reply deadlines reported by the weekly response rate, in seconds.
+RESPONSE_DEADLINES = {"5m": 300, "1h": 3600, "1d": 86400}
+
+
+def weekly_response_rate(messages: DataFrame) -> DataFrame:
+    """Per week (starting Monday) of dated incoming messages: how many were
+    answered within 5 minutes, 1 hour, 1 day and at all, and the share answered
+    within an hour. Answered means an outgoing row to the same number at or
+    after the message, as for the read horizon."""
+    delays = reply_delays(messages)
+    week = F.to_date(F.date_trunc("week", F.col("received_at")))
+    within = {f"answered_{k}": F.count_if(F.col("_reply_s") <= v)
+              for k, v in RESPONSE_DEADLINES.items()}
+    return (delays.groupBy(week.alias("week"))
+            .agg(F.count(F.lit(1)).alias("incoming"),
+                 *[c.alias(name) for name, c in within.items()],
+                 F.count("_reply_s").alias("answered"))
+            .withColumn("rate_1h", F.col("answered_1h") / F.col("incoming")))

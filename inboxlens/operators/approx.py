@@ -36,19 +36,20 @@ def _misra_gries(counters: int):
         def shrink(totals):
             if len(totals) <= counters:
                 return totals
-            cut = sorted(totals.values(), reverse=True)[counters]
-            return {k: v - cut for k, v in totals.items() if v > cut}
+            cut = totals.nlargest(counters + 1).iloc[-1]
+            kept = totals[totals > cut] - cut
+            return kept
 
-        totals = {}
+        totals = pandas.Series(dtype="int64")
         for pdf in batches:
-            for key, n in pdf["phone_number"].dropna().value_counts().items():
-                totals[key] = totals.get(key, 0) + int(n)
+            counts = pdf["phone_number"].dropna().value_counts()
+            totals = totals.add(counts, fill_value=0).astype("int64")
             if len(totals) > 4 * counters:
                 totals = shrink(totals)
         totals = shrink(totals)
         yield pandas.DataFrame({
-            "phone_number": pandas.Series(list(totals.keys()), dtype="object"),
-            "weight": pandas.Series(list(totals.values()), dtype="int64")})
+            "phone_number": pandas.Series(totals.index.astype(object), dtype="object"),
+            "weight": pandas.Series(totals.to_numpy(), dtype="int64")})
     return summarize
 
 

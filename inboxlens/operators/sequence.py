@@ -27,7 +27,8 @@ _BKT = "_asof_bucket"
 _T = "_asof_time"
 
 
-def _bucket_of(ts: Column, seconds: int) -> Column:
+def time_bucket(ts: Column, seconds: int) -> Column:
+    """The number of the ``seconds``-wide bucket holding a wall-time timestamp."""
     micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
     return F.floor(micros / F.lit(seconds * 1_000_000)).cast("long")
 
@@ -46,9 +47,9 @@ def _asof(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
         keyed = keyed & F.col(k).isNotNull()
     events = (right.where(F.col(right_time).isNotNull() & keyed)
                    .select(*key_cols, F.col(right_time).alias(_T), value.alias(_VAL))
-                   .withColumn(_BKT, _bucket_of(F.col(_T), bucket_seconds)))
+                   .withColumn(_BKT, time_bucket(F.col(_T), bucket_seconds)))
     value_type = events.schema[_VAL].dataType
-    lefts = left.withColumn(_BKT, _bucket_of(F.col(left_time), bucket_seconds))
+    lefts = left.withColumn(_BKT, time_bucket(F.col(left_time), bucket_seconds))
 
     # Per (key, bucket) summaries are small: at most one row per bucket and
     # side. A per-key pass over them gives, for every bucket holding left

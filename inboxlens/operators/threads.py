@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from inboxlens.functions.text import arrow, minute_stamp, text_or_placeholder, unread_mark
 from inboxlens.operators.common import check_limit, newest_first
 from inboxlens.operators.inbox import with_contact_name
-from inboxlens.operators.sequence import DEFAULT_BUCKET_SECONDS, _bucket_of, last_at_or_before
+from inboxlens.operators.sequence import DEFAULT_BUCKET_SECONDS, time_bucket, last_at_or_before
 
 DEFAULT_THREAD_LIMIT = 50
 
@@ -208,7 +208,7 @@ def dated_ranks(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -
     so no number's rows are sorted in one task.
     """
     dated = (rows.where(F.col("received_at").isNotNull())
-             .withColumn("_bkt", _bucket_of(F.col("received_at"), bucket_seconds)))
+             .withColumn("_bkt", time_bucket(F.col("received_at"), bucket_seconds)))
     counts = dated.groupBy("phone_number", "_bkt").agg(F.count(F.lit(1)).alias("_n"))
     prefix = counts.withColumn(
         "_before", F.coalesce(F.sum("_n").over(

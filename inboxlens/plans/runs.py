@@ -401,3 +401,7 @@ def reply_priority_model(spark: SparkSession, folder: str) -> DataFrame:
     from inboxlens.operators import priority
     t = Tables(spark, folder)
     return priority.reply_priority_model(t.messages, t.contacts)
+
+
+def weekly_response_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.weekly_response_rate(Tables(spark, folder).messages)
