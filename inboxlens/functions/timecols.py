@@ -23,3 +23,22 @@ def seconds_between(start: Column, end: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a wall-time timestamp."""
     return F.to_date(ts)
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """``end - start`` in whole microseconds (a long)."""
+    return F.timestamp_diff("MICROSECOND", start, end)
+
+
+def mean_seconds(micros: Column) -> Column:
+    """Aggregate: the mean of microsecond spans in seconds.
+
+    Summing whole microseconds is exact, so the mean does not depend on the
+    order in which partitions are combined.
+    """
+    return F.sum(micros).cast("double") / F.count(micros) / F.lit(1_000_000.0)
+
+
+def max_seconds(micros: Column) -> Column:
+    """Aggregate: the longest microsecond span in seconds."""
+    return F.max(micros) / F.lit(1_000_000.0)

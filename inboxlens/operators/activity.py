@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxlens.functions.timecols import seconds_between, utc_day
+from inboxlens.functions.timecols import (
+    max_seconds, mean_seconds, micros_between, utc_day,
+)
 from inboxlens.operators.common import check_limit, is_incoming, is_outgoing
 from inboxlens.operators.sequence import next_at_or_after
 
@@ -156,7 +158,8 @@ def reply_delays(messages: DataFrame) -> DataFrame:
         .select("phone_number", "received_at")
     found = next_at_or_after(incoming, replies, ["phone_number"], "received_at", "received_at",
                              F.col("received_at"), "_reply_at")
-    return found.withColumn("_reply_s", seconds_between(F.col("received_at"), F.col("_reply_at")))
+    return (found.withColumn("_reply_us", micros_between(F.col("received_at"), F.col("_reply_at")))
+            .withColumn("_reply_s", F.col("_reply_us") / F.lit(1_000_000.0)))
 
 
 def reply_latency(messages: DataFrame) -> DataFrame:
@@ -164,21 +167,21 @@ def reply_latency(messages: DataFrame) -> DataFrame:
     return (reply_delays(messages).groupBy("phone_number")
             .agg(F.count(F.lit(1)).alias("incoming"),
                  F.count("_reply_s").alias("answered"),
-                 F.avg("_reply_s").alias("mean_latency_s"),
-                 F.max("_reply_s").alias("max_latency_s")))
+                 mean_seconds(F.col("_reply_us")).alias("mean_latency_s"),
+                 max_seconds(F.col("_reply_us")).alias("max_latency_s")))
 
 
 def read_latency(messages: DataFrame) -> DataFrame:
     """Per number: how quickly incoming rows were marked read; clock-skewed rows apart."""
     rows = messages.where(is_incoming() & F.col("phone_number").isNotNull()
                           & F.col("received_at").isNotNull() & F.col("read_at").isNotNull())
-    delay = seconds_between(F.col("received_at"), F.col("read_at"))
+    delay = micros_between(F.col("received_at"), F.col("read_at"))
     in_order = F.col("read_at") >= F.col("received_at")
     return (rows.groupBy("phone_number")
             .agg(F.count_if(in_order).alias("read"),
                  F.count_if(~in_order).alias("skewed"),
-                 F.avg(F.when(in_order, delay)).alias("mean_read_s"),
-                 F.max(F.when(in_order, delay)).alias("max_read_s")))
+                 mean_seconds(F.when(in_order, delay)).alias("mean_read_s"),
+                 max_seconds(F.when(in_order, delay)).alias("max_read_s")))
 
 
 def daily_backlog(messages: DataFrame) -> DataFrame:

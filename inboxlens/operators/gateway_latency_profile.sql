@@ -5,9 +5,10 @@ WITH resp AS (SELECT DISTINCT request_id, http_status, body, responded_at FROM r
               WHEN r.http_status BETWEEN 300 AND 399 THEN '3xx'
               WHEN r.http_status BETWEEN 400 AND 499 THEN '4xx'
               WHEN r.http_status BETWEEN 500 AND 599 THEN '5xx' ELSE 'other' END AS status_class,
-         (CAST(epoch_us(r.responded_at) - epoch_us(o.requested_at) AS DOUBLE) / 1e6) AS latency
+         epoch_us(r.responded_at) - epoch_us(o.requested_at) AS latency_us
   FROM resp r JOIN outbox o ON o.request_id = r.request_id
 )
-SELECT status_class, CAST(count(*) AS BIGINT) AS requests, avg(latency) AS mean_latency_s,
-       max(latency) AS max_latency_s
+SELECT status_class, CAST(count(*) AS BIGINT) AS requests,
+       CAST(sum(latency_us) AS DOUBLE) / count(latency_us) / 1e6 AS mean_latency_s,
+       max(latency_us) / 1e6 AS max_latency_s
 FROM x GROUP BY status_class

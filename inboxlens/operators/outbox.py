@@ -16,7 +16,9 @@ from inboxlens.functions.gateway import (
     body_message_id, is_approved, payload_json, send_outcome,
 )
 from inboxlens.functions.text import preview
-from inboxlens.functions.timecols import seconds_between, ts_literal, utc_day
+from inboxlens.functions.timecols import (
+    max_seconds, mean_seconds, micros_between, seconds_between, ts_literal, utc_day,
+)
 from inboxlens.operators.inbox import with_contact_name
 from inboxlens.operators.sequence import last_at_or_before
 from inboxlens.sources.schemas import MESSAGE_COLUMNS
@@ -129,9 +131,9 @@ def gateway_latency_profile(outbox: DataFrame, responses: DataFrame) -> DataFram
              .otherwise("other"))
     answered = (unique_responses(responses)
                 .join(outbox.select("request_id", "requested_at"), "request_id")
-                .withColumn("_latency", seconds_between(F.col("requested_at"),
-                                                        F.col("responded_at"))))
+                .withColumn("_latency", micros_between(F.col("requested_at"),
+                                                       F.col("responded_at"))))
     return (answered.groupBy(klass.alias("status_class"))
             .agg(F.count(F.lit(1)).alias("requests"),
-                 F.avg("_latency").alias("mean_latency_s"),
-                 F.max("_latency").alias("max_latency_s")))
+                 mean_seconds(F.col("_latency")).alias("mean_latency_s"),
+                 max_seconds(F.col("_latency")).alias("max_latency_s")))

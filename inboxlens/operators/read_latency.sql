@@ -2,8 +2,9 @@
 SELECT phone_number,
        CAST(count(*) FILTER (WHERE read_at >= received_at) AS BIGINT) AS read,
        CAST(count(*) FILTER (WHERE read_at < received_at) AS BIGINT) AS skewed,
-       avg((CAST(epoch_us(read_at) - epoch_us(received_at) AS DOUBLE) / 1e6)) FILTER (WHERE read_at >= received_at) AS mean_read_s,
-       max((CAST(epoch_us(read_at) - epoch_us(received_at) AS DOUBLE) / 1e6)) FILTER (WHERE read_at >= received_at) AS max_read_s
+       CAST(sum(epoch_us(read_at) - epoch_us(received_at)) FILTER (WHERE read_at >= received_at) AS DOUBLE)
+         / count(*) FILTER (WHERE read_at >= received_at) / 1e6 AS mean_read_s,
+       max(epoch_us(read_at) - epoch_us(received_at)) FILTER (WHERE read_at >= received_at) / 1e6 AS max_read_s
 FROM sms_messages
 WHERE direction = 'incoming' AND phone_number IS NOT NULL AND received_at IS NOT NULL
   AND read_at IS NOT NULL

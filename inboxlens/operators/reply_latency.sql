@@ -9,6 +9,7 @@ WITH x AS (
   WHERE i.direction = 'incoming' AND i.phone_number IS NOT NULL AND i.received_at IS NOT NULL
 )
 SELECT phone_number, CAST(count(*) AS BIGINT) AS incoming, CAST(count(reply_at) AS BIGINT) AS answered,
-       avg((CAST(epoch_us(reply_at) - epoch_us(received_at) AS DOUBLE) / 1e6)) AS mean_latency_s,
-       max((CAST(epoch_us(reply_at) - epoch_us(received_at) AS DOUBLE) / 1e6)) AS max_latency_s
+       CAST(sum(epoch_us(reply_at) - epoch_us(received_at)) AS DOUBLE)
+         / count(reply_at) / 1e6 AS mean_latency_s,
+       max(epoch_us(reply_at) - epoch_us(received_at)) / 1e6 AS max_latency_s
 FROM x GROUP BY phone_number
