@@ -130,22 +130,35 @@ def conversation_summary(messages: DataFrame) -> DataFrame:
 def conversation_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per number: runs of dated messages with gaps of at most ``gap_minutes``.
 
-    Uses Spark's session windows, which merge sessions partially inside each
-    task before the shuffle. A session window ends ``gap`` after its last
-    event, exclusive; one extra microsecond makes a gap of exactly ``gap``
-    stay inside the session.
+    Two levels, so a busy number is never sessionised in one task: Spark's
+    session windows first cut each (number, day) into fragments, then the
+    fragments of a number (about one per active day for a steady sender) are
+    stitched in start order wherever the gap to the previous fragment's end
+    is at most ``gap``. A session window ends ``gap`` after its last event,
+    exclusive; one extra microsecond keeps a gap of exactly ``gap`` inside.
     """
-    gap = f"{int(gap_minutes) * 60_000_000 + 1} microseconds"
+    gap_us = int(gap_minutes) * 60_000_000
     dated = messages.where(F.col("phone_number").isNotNull() & F.col("received_at").isNotNull())
-    sessions = (dated.groupBy("phone_number", F.session_window("received_at", gap).alias("w"))
-                .agg(F.min("received_at").alias("started_at"),
-                     F.max("received_at").alias("ended_at"),
-                     F.count(F.lit(1)).alias("messages"),
-                     F.count_if(is_incoming()).alias("incoming"),
-                     F.count_if(is_outgoing()).alias("outgoing")))
-    number = F.row_number().over(Window.partitionBy("phone_number").orderBy("started_at"))
-    return sessions.select("phone_number", number.cast("long").alias("session_no"),
-                           "started_at", "ended_at", "messages", "incoming", "outgoing")
+    fragments = (dated.groupBy("phone_number", utc_day(F.col("received_at")).alias("_day"),
+                               F.session_window("received_at", f"{gap_us + 1} microseconds"))
+                 .agg(F.min("received_at").alias("started_at"),
+                      F.max("received_at").alias("ended_at"),
+                      F.count(F.lit(1)).alias("messages"),
+                      F.count_if(is_incoming()).alias("incoming"),
+                      F.count_if(is_outgoing()).alias("outgoing")))
+    by_start = Window.partitionBy("phone_number").orderBy("started_at")
+    reach = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = reach.isNull() | (micros_between(reach, F.col("started_at")) > gap_us)
+    numbered = (fragments.withColumn("_starts", starts.cast("long"))
+                .withColumn("session_no", F.sum("_starts").over(
+                    by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return (numbered.groupBy("phone_number", "session_no")
+            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                 F.sum("messages").cast("long").alias("messages"),
+                 F.sum("incoming").cast("long").alias("incoming"),
+                 F.sum("outgoing").cast("long").alias("outgoing"))
+            .select("phone_number", F.col("session_no").cast("long"), "started_at", "ended_at",
+                    "messages", "incoming", "outgoing"))
 
 
 def reply_delays(messages: DataFrame) -> DataFrame:
