@@ -134,13 +134,13 @@ def conversation_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFra
     session windows first cut each (number, day) into fragments, then the
     fragments of a number (about one per active day for a steady sender) are
     stitched in start order wherever the gap to the previous fragment's end
-    is at most ``gap``. A session window ends ``gap`` after its last event,
-    exclusive; one extra microsecond keeps a gap of exactly ``gap`` inside.
+    is at most ``gap``. Spark's session windows merge an event that arrives
+    exactly ``gap`` after the previous one, as the rule requires.
     """
     gap_us = int(gap_minutes) * 60_000_000
     dated = messages.where(F.col("phone_number").isNotNull() & F.col("received_at").isNotNull())
     fragments = (dated.groupBy("phone_number", utc_day(F.col("received_at")).alias("_day"),
-                               F.session_window("received_at", f"{gap_us + 1} microseconds"))
+                               F.session_window("received_at", f"{gap_us} microseconds"))
                  .agg(F.min("received_at").alias("started_at"),
                       F.max("received_at").alias("ended_at"),
                       F.count(F.lit(1)).alias("messages"),
