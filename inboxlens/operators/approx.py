@@ -4,8 +4,8 @@
   (at most ``ceil(1/eps)`` counters), the summaries are merged by a small
   grouped sum, and the few surviving candidates are counted exactly in a
   second pass whose lookup side has a proven size bound.
-* Distinct numbers per day: a bottom-k sketch of 64-bit hashes, exact for
-  small days.
+* Distinct numbers per day: HyperLogLog++ sketches, with small days
+  recounted exactly.
 * Reply latency quantiles: Greenwald-Khanna style ``percentile_approx``.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.functions.timecols import utc_day
@@ -80,37 +80,31 @@ def approx_hot_conversations(messages: DataFrame, phi: float = 0.01,
                     (F.col("est_rows") / n_rows).cast("double").alias("est_share")))
 
 
-# Hashes kept per day by the bottom-k sketch: exact up to this many distinct
-# numbers, relative standard error about 1/sqrt(k) beyond it.
-DISTINCT_SKETCH_SIZE = 16384
+# Days whose sketch estimate is below this many numbers are recounted exactly;
+# above it the HyperLogLog++ error (about 0.8% at rsd 0.01) is far inside 5%.
+EXACT_BELOW = 10_000
 
 
-def approx_daily_distinct_numbers(messages: DataFrame,
-                                  k: int = DISTINCT_SKETCH_SIZE) -> DataFrame:
+def approx_daily_distinct_numbers(messages: DataFrame, rsd: float = 0.01,
+                                  exact_below: int = EXACT_BELOW) -> DataFrame:
     """Estimated distinct non-null numbers per UTC day, in bounded memory.
 
-    A bottom-k (KMV) sketch: each number is hashed to 64 bits and only the
-    ``k`` smallest distinct hashes of a day are kept; the per-day limit is a
-    constant, so Spark applies it inside every task before the shuffle as
-    well as after. A day with fewer than ``k`` numbers is counted exactly;
-    otherwise the estimate is ``(k - 1) / u`` with ``u`` the k-th smallest
-    hash scaled to [0, 1).
+    Every day gets a mergeable HyperLogLog++ sketch (partial per task, so a
+    busy day is spread over tasks). Sketches lose exactness through register
+    collisions, which matters only for small days, so days estimated below
+    ``exact_below`` are recounted exactly; each of them holds few distinct
+    numbers, and the list of such days is bounded by the date range.
     """
-    dated = messages.where(F.col("received_at").isNotNull())
-    days = dated.select(utc_day(F.col("received_at")).alias("day")).distinct()
-    hashed = (dated.where(F.col("phone_number").isNotNull())
-              .select(utc_day(F.col("received_at")).alias("day"),
-                      F.xxhash64("phone_number").alias("h"))
-              .distinct())
-    kept = (hashed.withColumn("_r", F.row_number().over(Window.partitionBy("day").orderBy("h")))
-            .where(F.col("_r") <= k))
-    unit = (F.col("h").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    sketch = (kept.groupBy("day")
-              .agg(F.count(F.lit(1)).alias("n"), F.max(unit).alias("u")))
-    estimate = F.when(F.col("n") < k, F.col("n").cast("double")) \
-        .otherwise(F.lit(float(k - 1)) / F.col("u"))
-    return (days.join(sketch, "day", "left")
-            .select("day", F.coalesce(estimate, F.lit(0.0)).alias("distinct_numbers")))
+    dated = (messages.where(F.col("received_at").isNotNull())
+             .select(utc_day(F.col("received_at")).alias("day"), "phone_number"))
+    estimated = dated.groupBy("day").agg(
+        F.approx_count_distinct("phone_number", rsd).alias("estimate"))
+    small_days = estimated.where(F.col("estimate") < exact_below).select("day")
+    exact = (dated.join(F.broadcast(small_days), "day", "left_semi")
+             .groupBy("day").agg(F.count_distinct("phone_number").alias("exact")))
+    return (estimated.join(exact, "day", "left")
+            .select("day", F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
+                    .alias("distinct_numbers")))
 
 
 def approx_reply_latency_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -75,3 +75,16 @@ def test_latency_quantiles_empty(spark):
     rows = approx.approx_reply_latency_quantiles(empty).collect()
     assert sorted((r.quantile, r.latency_s) for r in rows) == [(0.5, None), (0.9, None),
                                                               (0.99, None)]
+
+
+def test_daily_distinct_large_day_uses_the_sketch_within_bounds(spark):
+    # Made-up day with 30,000 distinct numbers, above the exact-recount bar.
+    day = spark.range(60_000).select(
+        F.lit("m").alias("message_id"), F.lit("incoming").alias("direction"),
+        F.format_string("+1555%07d", (F.col("id") % 30_000).cast("int")).alias("phone_number"),
+        F.lit("x").alias("message"),
+        F.to_timestamp_ntz(F.lit("2024-05-01 12:00:00")).alias("received_at"),
+        F.lit(None).cast("timestamp_ntz").alias("read_at"), F.lit(None).cast("string").alias("status"),
+        F.lit("phone").alias("source"))
+    row = approx.approx_daily_distinct_numbers(day).collect()[0]
+    assert abs(row.distinct_numbers - 30_000) <= 0.05 * 30_000
