@@ -3,7 +3,7 @@
 Each function takes a session and a folder holding the tables as
 ``NAME.parquet`` (``sms_messages``, ``contacts``, ``outbox``, ``responses``,
 ``mark_requests``, ``thread_requests``) and returns the job's DataFrame.
-Parameters that a job needs (a reference time, a number to look at) have
+Parameters that a job needs (a moment in time, a number to look at) have
 documented defaults; where a number is needed, the job derives it from the
 tables with Spark.
 """
@@ -22,7 +22,7 @@ from inboxlens.sources.tables import Tables, table_path
 from inboxlens.streaming import jobs as streams
 from inboxlens.streaming.sources import stream_table
 
-# Reference moments used by the time-parameterised jobs: the end of the
+# Default moments used by the time-parameterised jobs: the end of the
 # last full day of 2025, and the middle of 2025.
 DEFAULT_AT = "2025-12-31 12:00:00"
 DEFAULT_AS_OF = "2025-06-30 12:00:00"
@@ -133,14 +133,14 @@ def short_code_split_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mark_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Mark the busiest number read at the reference time; written as a new snapshot."""
+    """Mark the busiest number read at the default time; written as a new snapshot."""
     messages = Tables(spark, folder).messages
     marked = marking.mark_read(messages, busiest_number(messages), DEFAULT_AT)
     return jobs.write_log_snapshot(marked, scratch_path(spark, "mark-read"))
 
 
 def mark_read_many(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every logged mark-read request at the reference time; new snapshot."""
+    """Apply every logged mark-read request at the default time; new snapshot."""
     t = Tables(spark, folder)
     marked = marking.mark_read_many(t.messages, t.mark_requests, DEFAULT_AT)
     return jobs.write_log_snapshot(marked, scratch_path(spark, "mark-read-many"))
@@ -174,7 +174,7 @@ def gateway_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_outgoing(spark: SparkSession, folder: str) -> DataFrame:
-    """The log plus accepted sends recorded at the reference time (appended durably)."""
+    """The log plus accepted sends recorded at the default time (appended durably)."""
     t = Tables(spark, folder)
     appends = scratch_path(spark, "log-appends")
     jobs.append_sent_messages(t.outbox, t.responses, appends, DEFAULT_AT)
