@@ -69,3 +69,34 @@ def unnamed_conversations(messages: DataFrame, contacts: DataFrame) -> DataFrame
                        F.count_if(is_incoming()).alias("incoming"),
                        F.max("received_at").alias("last_received_at")))
     return per_number.join(contacts.select("phone_number"), "phone_number", "left_anti")
+
+
+# Number formats of saved contacts: "+1" plus ten digits, a bare 5-6 digit
+# short code, "+1" plus a short code, or anything else.
+NUMBER_FORMATS = [
+    ("e164", r"^\+1[0-9]{10}\z"),
+    ("short_code", r"^[0-9]{5,6}\z"),
+    ("prefixed_short_code", r"^\+1[0-9]{5,6}\z"),
+]
+
+
+def contact_book_health(messages: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per saved number: its format, how often it is saved, how many log rows
+    carry it exactly, and whether its short-code twin (bare or with ``+1``) is
+    saved too, so the contact book can be matched to the log."""
+    saved = contacts.groupBy("phone_number").agg(F.count(F.lit(1)).alias("saved_rows"))
+    number = F.col("phone_number")
+    fmt = F.lit("other")
+    for name, pattern in reversed(NUMBER_FORMATS):
+        fmt = F.when(number.rlike(pattern), F.lit(name)).otherwise(fmt)
+    twin = (F.when(number.rlike(r"^[0-9]{5,6}\z"), F.concat(F.lit("+1"), number))
+            .when(number.rlike(r"^\+1[0-9]{5,6}\z"), F.substring(number, 3, 6)))
+    log_rows = (messages.where(number.isNotNull()).groupBy("phone_number")
+                .agg(F.count(F.lit(1)).alias("log_rows")))
+    twins = saved.select(F.col("phone_number").alias("_twin"), F.lit(True).alias("_twin_saved"))
+    return (saved.withColumn("number_format", fmt).withColumn("_twin", twin)
+            .join(log_rows, "phone_number", "left")
+            .join(twins, "_twin", "left")
+            .select("phone_number", "number_format", "saved_rows",
+                    F.coalesce(F.col("log_rows"), F.lit(0)).alias("log_rows"),
+                    F.coalesce(F.col("_twin_saved"), F.lit(False)).alias("twin_saved")))

@@ -405,3 +405,8 @@ def reply_priority_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_response_rate(spark: SparkSession, folder: str) -> DataFrame:
     return activity.weekly_response_rate(Tables(spark, folder).messages)
+
+
+def contact_book_health(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.contact_book_health(t.messages, t.contacts)
