@@ -161,12 +161,16 @@ def conversation_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFra
                     "messages", "incoming", "outgoing"))
 
 
-def reply_delays(messages: DataFrame) -> DataFrame:
+def reply_delays(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Dated incoming rows of non-null numbers with ``_reply_s``: seconds to the
-    earliest outgoing row of the same number at or after them (null if none)."""
+    earliest outgoing row of the same number at or after them (null if none).
+
+    ``carry`` names extra log columns to keep; only what is asked for travels
+    through the shuffle.
+    """
     incoming = (messages.where(is_incoming() & F.col("phone_number").isNotNull()
                                & F.col("received_at").isNotNull())
-                .select("phone_number", "received_at", "message"))
+                .select("phone_number", "received_at", *carry))
     replies = messages.where(is_outgoing() & F.col("phone_number").isNotNull()) \
         .select("phone_number", "received_at")
     found = next_at_or_after(incoming, replies, ["phone_number"], "received_at", "received_at",

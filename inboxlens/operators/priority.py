@@ -52,7 +52,7 @@ def _features(rows: DataFrame, contacts: DataFrame, rates: DataFrame) -> DataFra
 
 def _training_rows(messages: DataFrame, reply_within_s: int) -> DataFrame:
     """Dated incoming messages whose reply outcome is known, with a 0/1 label."""
-    delays = reply_delays(messages)
+    delays = reply_delays(messages, carry=("message",))
     horizon = messages.agg(F.max("received_at")).scalar()
     known = F.col("received_at") <= F.timestamp_add("SECOND", F.lit(-reply_within_s), horizon)
     return (delays.where(known)
