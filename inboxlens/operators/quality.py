@@ -14,23 +14,33 @@ ISSUES = ["null_phone_number", "null_received_at", "unknown_direction", "read_be
 
 
 def validate_message_log(messages: DataFrame) -> DataFrame:
-    """Rows breaking each data-quality rule; all eight issues are always listed."""
+    """Rows breaking each data-quality rule; all eight issues are always listed.
+
+    One pass: rows are grouped by all eight columns (exact replays collapse,
+    partially on the map side), every issue is a function of the row, so each
+    distinct row counts with its number of copies, and replays are the copies
+    beyond the first.
+    """
     read_at, status = F.col("read_at"), F.col("status")
     known = F.coalesce(is_incoming() | is_outgoing(), F.lit(False))
-    distinct_rows = messages.select(*MESSAGE_COLUMNS).distinct().agg(F.count(F.lit(1))).scalar()
-    counts = messages.agg(
-        F.count_if(F.col("phone_number").isNull()).alias("null_phone_number"),
-        F.count_if(F.col("received_at").isNull()).alias("null_received_at"),
-        F.count_if(~known).alias("unknown_direction"),
-        F.count_if(read_at < F.col("received_at")).alias("read_before_received"),
-        F.count_if((read_at.isNull() & (F.coalesce(status, F.lit("")) == "read"))
-                   | (read_at.isNotNull() & ~F.coalesce(status == "read", F.lit(False))))
-        .alias("status_mismatch"),
-        F.count_if(F.col("message_id") == "unknown").alias("unknown_message_id"),
-        F.count_if(is_blank(F.col("message"))).alias("blank_message"),
-        (F.count(F.lit(1)) - distinct_rows).alias("replayed_row"))
-    return counts.unpivot([], ISSUES, "issue", "row_count") \
-        .select("issue", F.col("row_count").cast("long"))
+    issues = {
+        "null_phone_number": F.col("phone_number").isNull(),
+        "null_received_at": F.col("received_at").isNull(),
+        "unknown_direction": ~known,
+        "read_before_received": F.coalesce(read_at < F.col("received_at"), F.lit(False)),
+        "status_mismatch": (read_at.isNull() & (F.coalesce(status, F.lit("")) == "read"))
+        | (read_at.isNotNull() & ~F.coalesce(status == "read", F.lit(False))),
+        "unknown_message_id": F.coalesce(F.col("message_id") == "unknown", F.lit(False)),
+        "blank_message": is_blank(F.col("message")),
+    }
+    copies = dedupe_message_log(messages)
+    counts = copies.agg(
+        *[F.sum(F.when(test, F.col("copies")).otherwise(0)).alias(name)
+          for name, test in issues.items()],
+        F.sum(F.col("copies") - 1).alias("replayed_row"))
+    return (counts.unpivot([], ISSUES, "issue", "row_count")
+            .select("issue", F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
+                    .alias("row_count")))
 
 
 def dedupe_message_log(messages: DataFrame) -> DataFrame:

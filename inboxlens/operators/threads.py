@@ -150,13 +150,17 @@ def answer_thread_requests(thread_requests: DataFrame, messages: DataFrame,
           .withColumn("phone_number", F.col("phone")))
     wanted = ok.where(F.col("phone").isNotNull()).select("phone_number").distinct()
     rows = messages.join(wanted, "phone_number", "left_semi")
-    ranked = dated_ranks(rows)
+    counts = _bucket_counts(rows, DEFAULT_BUCKET_SECONDS)
+    ranked = dated_ranks(rows, counts=counts)
     undated = (rows.where(F.col("received_at").isNull())
                .withColumn("_rank", F.row_number().over(
                    Window.partitionBy("phone_number").orderBy(*newest_first()))))
-    sizes = (rows.groupBy("phone_number")
-             .agg(F.count_if(F.col("received_at").isNotNull()).alias("_dated"),
-                  F.count_if(F.col("received_at").isNull()).alias("_undated")))
+    # Conversation sizes from the small bucket counts and the rare undated rows.
+    sizes = (counts.groupBy("phone_number").agg(F.sum("_n").alias("_dated"))
+             .join(undated.groupBy("phone_number").agg(F.count(F.lit(1)).alias("_undated")),
+                   "phone_number", "full")
+             .select("phone_number", F.coalesce(F.col("_dated"), F.lit(0)).alias("_dated"),
+                     F.coalesce(F.col("_undated"), F.lit(0)).alias("_undated")))
     spans = (ok.join(sizes, "phone_number")
              .withColumn("_hi", F.col("_dated"))
              .withColumn("_lo", F.greatest(
@@ -201,15 +205,26 @@ def _oldest_first() -> list[Column]:
             F.col("read_at").desc_nulls_last()]
 
 
-def dated_ranks(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def _bucket_counts(rows: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Dated rows per (number, time bucket): a small table, aggregated map-side."""
+    return (rows.where(F.col("received_at").isNotNull())
+            .groupBy("phone_number",
+                     time_bucket(F.col("received_at"), bucket_seconds).alias("_bkt"))
+            .agg(F.count(F.lit(1)).alias("_n")))
+
+
+def dated_ranks(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                counts: DataFrame | None = None) -> DataFrame:
     """Add ``_rank``: a dated row's position, oldest first, within its number.
 
     Computed as (rows in earlier time buckets) + (position inside its bucket),
-    so no number's rows are sorted in one task.
+    so no number's rows are sorted in one task. ``counts`` may pass in the
+    per-bucket counts when the caller needs them too.
     """
     dated = (rows.where(F.col("received_at").isNotNull())
              .withColumn("_bkt", time_bucket(F.col("received_at"), bucket_seconds)))
-    counts = dated.groupBy("phone_number", "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    if counts is None:
+        counts = _bucket_counts(rows, bucket_seconds)
     prefix = counts.withColumn(
         "_before", F.coalesce(F.sum("_n").over(
             Window.partitionBy("phone_number").orderBy("_bkt")
