@@ -186,12 +186,19 @@ def answer_thread_requests(thread_requests: DataFrame, messages: DataFrame,
 
 def thread_transcript(messages: DataFrame, contacts: DataFrame, phone: str | None,
                       limit: int = DEFAULT_THREAD_LIMIT) -> DataFrame:
-    """One transcript: ``phone``'s last ``limit`` messages under its contact name."""
-    n = check_limit(limit)
+    """One transcript: ``phone``'s last ``limit`` messages under its contact name.
+
+    The thread is the number-filtered top-k of ``thread``; its at most
+    ``limit`` lines are joined in order into one row.
+    """
     spark = messages.sparkSession
-    request = spark.createDataFrame([(0, phone, float(n))],
-                                    "request_id long, phone string, max_rows double")
-    return answer_thread_requests(request, messages, contacts).select("transcript")
+    rows = thread(messages, phone, limit).withColumn(
+        "_line", transcript_line(F.col("direction"), F.col("received_at"),
+                                 F.col("read_at").isNull(), F.col("message")))
+    lines = _collect_lines(rows.withColumn("request_id", F.lit(0).cast("long")),
+                           ["request_id"], "position")
+    request = spark.createDataFrame([(0, phone)], "request_id long, phone string")
+    return _render_requests(request, lines, contacts, "request_id").select("transcript")
 
 
 # Rows are ranked oldest first within a number by this order (the exact
