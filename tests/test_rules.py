@@ -32,3 +32,35 @@ def test_clusters_are_transitive_and_keys_exact(spark):
            identity.contact_identity_clusters(spark.createDataFrame(rows, schemas.CONTACTS)).collect()}
     assert got == {"+1A": ("+1A", 3), "+1C": ("+1A", 3), "+1H": ("+1A", 3),
                    "+1D": ("+1D", 1), "+1E": ("+1E", 1)}
+
+
+def test_gateway_bodies(spark):
+    from pyspark.sql import functions as F
+
+    from inboxlens.functions.gateway import body_is_json, body_message_id
+    # Made-up gateway answers in the shapes a phone gateway returns.
+    cases = {'{"id":"g1","state":"Pending"}': (True, "g1"), '{"id": 123}': (True, "123"),
+             '{"id": null}': (True, "unknown"), "{}": (True, "unknown"), "[1]": (True, "unknown"),
+             '{"id": "tr': (False, "unknown"), "<html>502</html>": (False, "unknown"),
+             None: (False, "unknown")}
+    df = spark.createDataFrame([(b,) for b in cases], "body string")
+    got = {r.body: (r.ok, r.mid) for r in df.select(
+        "body", body_is_json(F.col("body")).alias("ok"), body_message_id(F.col("body")).alias("mid"))
+        .collect()}
+    assert got == cases
+
+
+def test_validation_counts_each_issue(spark):
+    from inboxlens.operators import quality
+    t = ts("2024-03-01 10:00:00")
+    early = ts("2024-03-01 09:00:00")
+    row = ("m1", "incoming", "+15550000001", "hi", t, None, None, "phone")
+    rows = [row, row,                                                      # one replay
+            ("m2", "Incoming", None, " \t\n", None, None, "read", None),   # several issues
+            ("unknown", "outgoing", "+15550000001", None, t, early, "read", "phone"),
+            ("m4", None, "55123", "x", t, t, "delivered", "phone")]
+    got = {r.issue: r.row_count for r in
+           quality.validate_message_log(spark.createDataFrame(rows, schemas.MESSAGES)).collect()}
+    assert got == {"null_phone_number": 1, "null_received_at": 1, "unknown_direction": 2,
+                   "read_before_received": 1, "status_mismatch": 2, "unknown_message_id": 1,
+                   "blank_message": 2, "replayed_row": 1}
