@@ -103,3 +103,24 @@ def test_outbox_streams_match_batch(spark, sf001, tmp_folder):
     sent = expected.where("outcome = 'sent'").count()
     recorded = streams.recorded_outgoing(spark, state)
     assert recorded.count() == sent
+
+
+def test_replayed_batch_is_not_counted_twice(spark, sf001, tmp_folder):
+    staged = _split(f"{sf001}/sms_messages.parquet", f"{tmp_folder}/landing", 3)
+    state = f"{tmp_folder}/state"
+    src = stream_table(spark, f"{tmp_folder}/landing", "sms_messages", max_files_per_trigger=1)
+    streams.run_until_caught_up(streams.conversation_stats(src, state))
+    # Forget that the last batch was committed, as after a crash between its
+    # write and its commit; the restarted query runs that batch again.
+    commits = f"{state}/checkpoints/stats/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    src = stream_table(spark, f"{tmp_folder}/landing", "sms_messages", max_files_per_trigger=1)
+    streams.run_until_caught_up(streams.conversation_stats(src, state))
+    assert os.path.exists(os.path.join(commits, str(last)))  # the batch ran again
+    log = read_table(spark, f"{sf001}/sms_messages.parquet", "sms_messages")
+    assert len(staged) == 3
+    assert as_multiset(streams.current_conversation_stats(spark, state).collect()) == \
+        as_multiset(inbox.conversation_stats(log).collect())
