@@ -335,8 +335,9 @@ def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest_message_log(spark: SparkSession, folder: str) -> DataFrame:
     state = scratch_path(spark, "stream-ingest")
-    streams.run_until_caught_up(
-        streams.ingest_message_log(_log_stream(spark, folder), f"{state}/log", state))
+    files = stream_table(spark, table_path(folder, "sms_messages"), "sms_messages",
+                         with_file=True)
+    streams.run_until_caught_up(streams.ingest_message_log(files, f"{state}/log", state))
     return streams.typed_log(spark, f"{state}/log")
 
 

@@ -26,6 +26,7 @@ from inboxlens.operators import inbox, marking, outbox, threads
 from inboxlens.sources import schemas
 from inboxlens.sources.tables import conform
 from inboxlens.sources.writers import BATCH_COLUMN, append_batch, read_batches
+from inboxlens.streaming.sources import SOURCE_FILE
 
 STATS_PARTIALS = "phone_number string, received_at timestamp_ntz, unread_incoming long, " \
                  "unread_rows long, outgoing_rows long"
@@ -62,8 +63,19 @@ def _schema_of(ddl: str):
 
 def ingest_message_log(log_stream: DataFrame, table: str, state: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Append landing log files to the typed log table at ``table``."""
+    """Append landing log files to the typed log table at ``table``.
+
+    When the stream carries ``_source_file`` (see ``stream_table``), each
+    batch first checks the own schema of the few files it covers, so a file
+    that lacks a declared column or holds one under an unreadable type fails
+    the query instead of landing as nulls.
+    """
     def on_batch(df: DataFrame, batch_id: int) -> None:
+        if SOURCE_FILE in df.columns:
+            spark = df.sparkSession
+            for (path,) in df.select(SOURCE_FILE).distinct().collect():
+                conform(spark.read.parquet(path), schemas.MESSAGES, path)
+            df = df.drop(SOURCE_FILE)
         append_batch(conform(df, schemas.MESSAGES, "sms_messages"), table, batch_id)
     return _start(log_stream, on_batch, state, "ingest", available_now)
 

@@ -5,23 +5,32 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inboxlens.sources import schemas
 
 
+SOURCE_FILE = "_source_file"
+
+
 def stream_table(spark: SparkSession, path: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, with_file: bool = False) -> DataFrame:
     """Read table ``name`` at ``path`` as a stream under its declared schema.
 
     ``path`` is a folder that files land in, or a single ``.parquet`` file,
     which is read as the only file of its folder that matches its name.
     Progress over files is kept in the query's checkpoint, so a restarted
-    query never reads a processed file again.
+    query never reads a processed file again. ``with_file`` adds the column
+    ``_source_file`` naming each row's file, so batches can check their files.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.rstrip("/").endswith(".parquet"):
         folder, file_name = posixpath.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", file_name).parquet(folder)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", file_name).parquet(folder)
+    else:
+        stream = reader.parquet(path)
+    if with_file:
+        stream = stream.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+    return stream

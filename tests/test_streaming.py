@@ -124,3 +124,18 @@ def test_replayed_batch_is_not_counted_twice(spark, sf001, tmp_folder):
     assert len(staged) == 3
     assert as_multiset(streams.current_conversation_stats(spark, state).collect()) == \
         as_multiset(inbox.conversation_stats(log).collect())
+
+
+def test_stream_ingest_fails_on_a_file_missing_a_column(spark, sf001, tmp_folder):
+    import pyarrow.parquet as pq_
+    import pytest
+
+    landing = f"{tmp_folder}/landing"
+    os.makedirs(landing)
+    table = pq_.read_table(f"{sf001}/sms_messages.parquet")
+    pq_.write_table(table.slice(0, 100), f"{landing}/good.parquet")
+    pq_.write_table(table.slice(100, 100).drop(["status"]), f"{landing}/no_status.parquet")
+    src = stream_table(spark, landing, "sms_messages", with_file=True)
+    with pytest.raises(Exception, match="status"):
+        streams.run_until_caught_up(
+            streams.ingest_message_log(src, f"{tmp_folder}/log", f"{tmp_folder}/state"))
