@@ -330,7 +330,8 @@ def person_conversation_stats(spark: SparkSession, folder: str) -> DataFrame:
 # with the available input, and returns the result it maintains.
 
 def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, table_path(folder, "sms_messages"), "sms_messages")
+    return stream_table(spark, table_path(folder, "sms_messages"), "sms_messages",
+                        with_file=True)
 
 
 def stream_ingest_message_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,7 +368,8 @@ def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_mark_requests(spark: SparkSession, folder: str) -> DataFrame:
     state = scratch_path(spark, "stream-marks")
-    requests = stream_table(spark, table_path(folder, "mark_requests"), "mark_requests")
+    requests = stream_table(spark, table_path(folder, "mark_requests"), "mark_requests",
+                            with_file=True)
     streams.run_until_caught_up(
         streams.mark_requests(requests, Tables(spark, folder).messages, state))
     return streams.latest_marked_log(spark, state)
@@ -376,7 +378,7 @@ def stream_mark_requests(spark: SparkSession, folder: str) -> DataFrame:
 def stream_thread_requests(spark: SparkSession, folder: str) -> DataFrame:
     state = scratch_path(spark, "stream-threads")
     t = Tables(spark, folder)
-    requests = stream_table(spark, t.path("thread_requests"), "thread_requests")
+    requests = stream_table(spark, t.path("thread_requests"), "thread_requests", with_file=True)
     streams.run_until_caught_up(streams.thread_requests(requests, t.messages, t.contacts, state))
     return streams.current_thread_answers(spark, state)
 
@@ -391,8 +393,8 @@ def stream_record_outgoing(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_send_receipts(spark: SparkSession, folder: str) -> DataFrame:
     state = scratch_path(spark, "stream-receipts")
-    requests = stream_table(spark, table_path(folder, "outbox"), "outbox")
-    answers = stream_table(spark, table_path(folder, "responses"), "responses")
+    requests = stream_table(spark, table_path(folder, "outbox"), "outbox", with_file=True)
+    answers = stream_table(spark, table_path(folder, "responses"), "responses", with_file=True)
     streams.run_until_caught_up(*streams.send_receipts(requests, answers, state))
     return streams.current_send_receipts(spark, state, Tables(spark, folder).contacts)
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from inboxlens.functions.timecols import utc_day
 from inboxlens.operators import inbox, marking, outbox, threads
@@ -37,9 +38,24 @@ RECORDED = "request_id long, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in schemas.MESSAGES.fields)
 
 
+def _checked(on_batch, declared: StructType):
+    """Wrap ``on_batch`` so that a stream carrying ``_source_file`` first checks
+    the own schema of the few files in the batch: a file that lacks a declared
+    column or holds one under an unreadable type fails the query instead of
+    being read as nulls."""
+    def run(df: DataFrame, batch_id: int) -> None:
+        if SOURCE_FILE in df.columns:
+            for (path,) in df.select(SOURCE_FILE).distinct().collect():
+                conform(df.sparkSession.read.parquet(path), declared, path)
+            df = df.drop(SOURCE_FILE)
+        on_batch(df, batch_id)
+    return run
+
+
 def _start(stream: DataFrame, on_batch, state: str, name: str,
            available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(on_batch)
+    declared = StructType([f for f in stream.schema.fields if f.name != SOURCE_FILE])
+    writer = (stream.writeStream.foreachBatch(_checked(on_batch, declared))
               .option("checkpointLocation", f"{state}/checkpoints/{name}"))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
@@ -65,17 +81,10 @@ def ingest_message_log(log_stream: DataFrame, table: str, state: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append landing log files to the typed log table at ``table``.
 
-    When the stream carries ``_source_file`` (see ``stream_table``), each
-    batch first checks the own schema of the few files it covers, so a file
-    that lacks a declared column or holds one under an unreadable type fails
-    the query instead of landing as nulls.
+    With a stream from ``stream_table(..., with_file=True)`` every batch first
+    checks its files' own schemas (see ``_checked``).
     """
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        if SOURCE_FILE in df.columns:
-            spark = df.sparkSession
-            for (path,) in df.select(SOURCE_FILE).distinct().collect():
-                conform(spark.read.parquet(path), schemas.MESSAGES, path)
-            df = df.drop(SOURCE_FILE)
         append_batch(conform(df, schemas.MESSAGES, "sms_messages"), table, batch_id)
     return _start(log_stream, on_batch, state, "ingest", available_now)
 
