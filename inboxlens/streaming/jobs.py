@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from inboxlens.functions.timecols import utc_day
+from inboxlens.functions.timecols import micros_between, utc_day
 from inboxlens.operators import inbox, marking, outbox, threads
 from inboxlens.sources import schemas
 from inboxlens.sources.tables import conform
@@ -209,15 +209,37 @@ def current_thread_answers(spark: SparkSession, state: str) -> DataFrame:
 # Outbox ----------------------------------------------------------------------
 
 def record_outgoing(outbox_stream: DataFrame, response_stream: DataFrame, state: str,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, max_delay: str | None = None) -> StreamingQuery:
     """Append each accepted send to the log once, whichever of request and response
     arrives first.
 
     The two streams meet in a stream-stream join on ``request_id`` (Spark keeps
     both sides in its state store). Each batch records only requests that no
     earlier batch recorded; a replayed batch replaces its own rows.
+
+    By default the join state is kept for every request, which is exact
+    whatever order files land in. ``max_delay`` (for example ``"1 hour"``)
+    bounds it: both sides get a watermark of that delay and a response must
+    come within it of its request, so Spark evicts matched state. A response
+    whose file lands later than that is then dropped.
     """
-    joined = outbox_stream.join(response_stream, "request_id")
+    if max_delay is None:
+        joined = outbox_stream.join(response_stream, "request_id")
+    else:
+        # Watermarks need zoned timestamps: the same instants, read as UTC.
+        epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+        def event(col: str):
+            return F.timestamp_micros(micros_between(epoch, F.col(col)))
+        requests = (outbox_stream.withColumn("_event", event("requested_at"))
+                    .withWatermark("_event", max_delay).alias("q"))
+        answers = (response_stream.withColumn("_event", event("responded_at"))
+                   .withWatermark("_event", max_delay).alias("a"))
+        joined = requests.join(
+            answers,
+            F.expr(f"q.request_id = a.request_id AND a._event >= q._event "
+                   f"AND a._event <= q._event + INTERVAL {max_delay}"),
+        ).select(*[F.col(f"q.{c}") for c in outbox_stream.columns],
+                 *[F.col(f"a.{c}") for c in response_stream.columns if c != "request_id"])
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession

@@ -139,3 +139,15 @@ def test_stream_ingest_fails_on_a_file_missing_a_column(spark, sf001, tmp_folder
     with pytest.raises(Exception, match="status"):
         streams.run_until_caught_up(
             streams.ingest_message_log(src, f"{tmp_folder}/log", f"{tmp_folder}/state"))
+
+
+def test_bounded_join_state_records_the_same_rows(spark, sf001, tmp_folder):
+    _split(f"{sf001}/outbox.parquet", f"{tmp_folder}/outbox", 3)
+    _split(f"{sf001}/responses.parquet", f"{tmp_folder}/responses", 3)
+    unbounded, bounded = f"{tmp_folder}/unbounded", f"{tmp_folder}/bounded"
+    for state, delay in ((unbounded, None), (bounded, "1 hour")):
+        streams.run_until_caught_up(streams.record_outgoing(
+            stream_table(spark, f"{tmp_folder}/outbox", "outbox"),
+            stream_table(spark, f"{tmp_folder}/responses", "responses"), state, max_delay=delay))
+    assert as_multiset(streams.recorded_outgoing(spark, bounded).collect()) == \
+        as_multiset(streams.recorded_outgoing(spark, unbounded).collect())
