@@ -45,7 +45,8 @@ def new_conversations_daily(messages: DataFrame) -> DataFrame:
     first = (messages.where(F.col("phone_number").isNotNull() & F.col("received_at").isNotNull())
              .groupBy("phone_number")
              .agg(F.min(F.struct(F.col("received_at").alias("t"),
-                                 F.when(is_incoming(), 0).otherwise(1).alias("not_in"))).alias("f")))
+                                 F.when(is_incoming(), 0).otherwise(1).alias("not_in")))
+                  .alias("f")))
     return (first.groupBy(utc_day(F.col("f.t")).alias("day"))
             .agg(F.count(F.lit(1)).alias("new_numbers"),
                  F.count_if(F.col("f.not_in") == 0).alias("first_incoming")))

@@ -229,7 +229,8 @@ def unread_aging(messages: DataFrame, at) -> DataFrame:
     return (buckets.join(counted, "bucket", "left")
             .select("bucket",
                     F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages"),
-                    F.coalesce(F.col("conversations"), F.lit(0)).cast("long").alias("conversations")))
+                    F.coalesce(F.col("conversations"), F.lit(0)).cast("long")
+                    .alias("conversations")))
 
 
 def unread_per_conversation(messages: DataFrame, limit: int = 5) -> DataFrame:

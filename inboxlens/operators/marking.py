@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxlens.functions.phones import SHORT_CODE_MAX_LENGTH, bare_short_code, is_prefixed_short_code
+from inboxlens.functions.phones import (
+    SHORT_CODE_MAX_LENGTH, bare_short_code, is_prefixed_short_code,
+)
 from inboxlens.functions.timecols import ts_literal
 from inboxlens.operators.common import is_outgoing
 from inboxlens.operators.inbox import with_contact_name

@@ -134,6 +134,11 @@ def _fetch_blocks(spans: DataFrame, ranked: DataFrame, lo: str, hi: str) -> Data
             .drop("_blk"))
 
 
+def _order_key(part: int, rank: Column) -> Column:
+    """Sort key of a transcript line: dated lines (part 0) before undated ones (part 1)."""
+    return F.struct(F.lit(part).alias("part"), rank.alias("rank")).alias("_order")
+
+
 def answer_thread_requests(thread_requests: DataFrame, messages: DataFrame,
                            contacts: DataFrame) -> DataFrame:
     """Answer every logged thread-view request with its transcript.
@@ -171,12 +176,10 @@ def answer_thread_requests(thread_requests: DataFrame, messages: DataFrame,
     # (highest newest-first rank) to the newest.
     dated_lines = (_fetch_blocks(spans.where(F.col("_limit") > F.col("_undated")),
                                  ranked, "_lo", "_hi")
-                   .select("request_id", F.struct(F.lit(0).alias("part"), F.col("_row_rank").alias("rank")).alias("_order"),
-                           line.alias("_line")))
+                   .select("request_id", _order_key(0, F.col("_row_rank")), line.alias("_line")))
     undated_lines = (ok.join(undated, (ok["phone_number"] == undated["phone_number"])
                              & (undated["_rank"] <= ok["_limit"]))
-                     .select("request_id", F.struct(F.lit(1).alias("part"), (-F.col("_rank")).alias("rank")).alias("_order"),
-                             line.alias("_line")))
+                     .select("request_id", _order_key(1, -F.col("_rank")), line.alias("_line")))
     lines = _collect_lines(dated_lines.unionByName(undated_lines), ["request_id"], "_order")
     rendered = _render_requests(ok.drop("phone_number"), lines, contacts, "request_id")
     return (reqs.select("request_id", "status")
