@@ -12,6 +12,8 @@ from inboxlens.llm.common import map_slices, saved
 from inboxlens.operators.components import connected_components
 
 BITS = 64
+# Up to this many shared index keys are sent to every task; more are joined by a shuffle.
+BROADCAST_KEYS = 500_000
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -70,7 +72,10 @@ def _index(rows: DataFrame, segments: int) -> DataFrame:
                         [pa.array(prints[of].view("i8")), pa.array(key.view("i8")),
                          pa.array(np.full(len(key), free, "u8").view("i8"))], names=["print", "key", "free"])
 
-    return rows.select("print", "key", "free").mapInArrow(run, "print bigint, key bigint, free bigint")
+    # Each row becomes many, so the few bytes of the input are spread over all partitions first.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.select("print", "key", "free").repartition(partitions, "print", "key")
+            .mapInArrow(run, "print bigint, key bigint, free bigint"))
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = 3, largest_bucket: int = 64) -> DataFrame:
@@ -92,8 +97,10 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 3, largest_bucket: in
         shared = saved(index.groupBy("key", "free").agg(
             F.count("*").alias("size"), F.min("print").alias("a"), F.max("print").alias("b")).where("size > 1"), "keys")
         pairs = shared.where("size = 2").select("a", "b").where(near)
-        more = index.join(shared.where("size > 2").select("key", "free", "size"), ["key", "free"])
-        more = saved(more, "buckets")
+        crowded = shared.where("size > 2").select("key", "free", "size")
+        if crowded.count() <= BROADCAST_KEYS:
+            crowded = F.broadcast(crowded)
+        more = saved(index.join(crowded, ["key", "free"]), "buckets")
         small = more.where((F.col("size") <= largest_bucket) | (F.col("free") == 0))
         pairs = pairs.unionByName(
             small.select("key", "free", F.col("print").alias("a"))
