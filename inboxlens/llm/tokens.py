@@ -6,9 +6,10 @@ import re
 from array import array
 from functools import cache
 
-# A word with the white space before it, without the punctuation after it. The separators U+001C to
-# U+001F are no white space to tokenizers.
-WORD = re.compile(r"[^\S\x1c-\x1f]*+(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[.,;:!?])|[\S\x1c-\x1f]++)|\s+")
+# A word without the punctuation after it. The separators U+001C to U+001F are no white space to tokenizers.
+WORD = r"(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[.,;:!?])|[\S\x1c-\x1f]++)"
+WITH_SPACE = re.compile(rf"[^\S\x1c-\x1f]*+{WORD}|\s+")
+WITHOUT_SPACE = re.compile(WORD)
 
 
 class WordEncoder(dict):
@@ -16,14 +17,18 @@ class WordEncoder(dict):
 
     A text is cut where white space follows other characters, and between a letter and
     punctuation. Tokenizers that start a new word there (byte-level and word-end BPE do) give
-    the same ids for the parts as for the whole. The ids of the last words are kept: up to
-    ``most`` of them, and as many that were in use before.
+    the same ids for the parts as for the whole. Where the tokenizer ignores white space or
+    case, so do the words. The ids of the last words are kept: up to ``most`` of them, and as
+    many that were in use before.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 300_000):
+    def __init__(self, tokenizer_file: str, most: int = 700_000):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer, self.most, self.before = Tokenizer.from_file(tokenizer_file), most, {}
+        alone, spaced, upper = (self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("a", " a", "A"))
+        self.words = (WITHOUT_SPACE if alone == spaced else WITH_SPACE).findall
+        self.caseless = alone == upper
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
@@ -37,7 +42,10 @@ class WordEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a null text has none."""
-        return b"".join(map(self.__getitem__, WORD.findall(text or "")))
+        text = text or ""
+        if self.caseless and "<" not in text:  # special tokens keep their case
+            text = text.encode().lower().decode()  # A-Z only
+        return b"".join(map(self.__getitem__, self.words(text)))
 
 
 @cache
