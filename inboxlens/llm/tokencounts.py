@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,14 +49,18 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096, id_column:
     """Bytes (UTF-8) and tokens per document, and whether it has more than ``limit`` tokens.
 
     Tasks count the words of each document. Words that a bounded sample shows to be frequent
-    have their pieces counted beforehand. All others are joined with the count of their pieces,
-    made once per distinct word, and summed by document. Null and empty texts have no
+    have their pieces counted beforehand. The rows of any other word are brought together, so
+    that its pieces are counted once and joined to all of them, and summed by document. Null and empty texts have no
     tokens. Rows that share an id count as one document.
     """
     spark = docs.sparkSession
     docs = docs.select(id_column, text_column)
     kind = docs.schema[id_column].dataType.typeName()
-    pieces = F.pandas_udf(lambda words: pd.Series(piece_counts(model_file, words.tolist()), dtype="int64"), "long")
+
+    @F.pandas_udf("long")
+    def pieces(words: pd.Series) -> pd.Series:
+        which, distinct = pd.factorize(words)
+        return pd.Series(np.array(piece_counts(model_file, distinct.tolist()), "i8")[which])
 
     def sample_words():
         def count(texts):
@@ -95,9 +100,8 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096, id_column:
 
     rows = map_slices(docs, [id_column, text_column],
                       {"key": kind, "word": "string", "times": "long", "n_bytes": "long", "known": "long"},
-                      start).repartition("word")  # both sides of the join read this one shuffle
-    distinct = rows.groupBy("word").agg(F.count("*").alias("rows")).select("word", pieces("word").alias("pieces"))
+                      start).repartition("word").sortWithinPartitions("word").withColumn("pieces", pieces("word"))
     tokens = F.sum(F.col("times") * F.col("pieces") + F.col("known"))
-    return (rows.join(distinct, "word").groupBy(F.col("key").alias(id_column))
+    return (rows.groupBy(F.col("key").alias(id_column))
             .agg(F.sum("n_bytes").alias("n_bytes"), tokens.alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > limit))
