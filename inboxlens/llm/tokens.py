@@ -6,8 +6,9 @@ import re
 from array import array
 from functools import cache
 
-# A word without the punctuation after it. The separators U+001C to U+001F are no white space to tokenizers.
-WORD = r"(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[.,;:!?])|[\S\x1c-\x1f]++)"
+# A word without the punctuation after it. İ is left out: in lower case it ends with a mark that joins
+# punctuation. The separators U+001C to U+001F are no white space to tokenizers.
+WORD = r"(?:[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[.,;:!?])|[\S\x1c-\x1f]++)"
 WITH_SPACE = re.compile(rf"[^\S\x1c-\x1f]*+{WORD}|\s+")
 WITHOUT_SPACE = re.compile(WORD)
 
