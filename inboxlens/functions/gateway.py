@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNKNOWN_ID = "unknown"
+BODY_END = "~end~"
 
 
 def is_approved(user_approved: Column, phone: Column, message: Column) -> Column:
@@ -19,8 +20,13 @@ def is_approved(user_approved: Column, phone: Column, message: Column) -> Column
 
 
 def body_is_json(body: Column) -> Column:
-    """True when the body parses as JSON; false for null or malformed text."""
-    return F.coalesce(F.try_parse_json(body).isNotNull(), F.lit(False))
+    """True when the whole body is one JSON value; false for null or malformed text.
+
+    The parser ignores what follows a value, so the body is read as the first of two
+    elements of an array: only then does the second one follow it.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{BODY_END}"]')))
+    return F.coalesce(F.try_variant_get(pair, "$[1]", "string") == BODY_END, F.lit(False))
 
 
 def body_message_id(body: Column) -> Column:

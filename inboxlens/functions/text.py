@@ -13,7 +13,7 @@ PREVIEW_LENGTH = 50
 
 # Characters that count as blank around a message: space, tab, line feed,
 # carriage return.
-BLANK_PATTERN = r"^[ \t\n\r]*$"
+BLANK_PATTERN = r"^[ \t\n\r]*\z"
 
 
 def minute_stamp(ts: Column, with_year: bool = False) -> Column:

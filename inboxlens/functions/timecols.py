@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 
 def ts_literal(value) -> Column:
-    """A ``TIMESTAMP_NTZ`` literal from a ``datetime`` or an ISO string."""
+    """A ``TIMESTAMP_NTZ`` literal from a ``datetime`` (one with a zone in UTC) or an ISO string."""
     if isinstance(value, _dt.datetime):
+        if value.tzinfo:
+            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
         value = value.isoformat(sep=" ")
     return F.to_timestamp_ntz(F.lit(str(value)))
 

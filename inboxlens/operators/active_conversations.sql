@@ -1,27 +1,19 @@
--- Conversations with unread incoming rows, one row per matching contact row,
--- numbered in list order (latest activity first, undated first).
-WITH horizon AS (
-  SELECT phone_number, max(received_at) AS last_sent_at
+-- Every number with unread incoming messages, once per saved contact, in list order.
+WITH log AS (
+  SELECT phone_number, direction, read_at, received_at,
+         phone_number IS NULL OR count(*) FILTER (WHERE direction = 'outgoing' AND received_at IS NOT NULL) OVER (
+           PARTITION BY phone_number ORDER BY received_at ASC NULLS FIRST
+           RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) = 0 AS unanswered
   FROM sms_messages
-  WHERE direction = 'outgoing' AND received_at IS NOT NULL
-  GROUP BY phone_number
-), stats AS (
-  SELECT s.phone_number,
-         max(s.received_at) AS last_activity,
-         CAST(count(*) FILTER (WHERE s.direction = 'incoming') AS BIGINT) AS unread_count,
-         CAST(count(*) FILTER (WHERE s.direction = 'incoming'
-           AND (h.last_sent_at IS NULL OR s.received_at > h.last_sent_at)) AS BIGINT)
-           AS truly_new_count
-  FROM sms_messages s LEFT JOIN horizon h ON s.phone_number = h.phone_number
-  WHERE s.read_at IS NULL
-  GROUP BY s.phone_number
-), named AS (
-  SELECT st.phone_number, coalesce(c.name, st.phone_number) AS contact_name,
-         st.last_activity, st.unread_count, st.truly_new_count
-  FROM stats st LEFT JOIN contacts c ON st.phone_number = c.phone_number
-  WHERE st.unread_count > 0
+), listed AS (
+  SELECT phone_number, max(received_at) AS last_activity,
+         sum(CAST(direction IS NOT DISTINCT FROM 'incoming' AS BIGINT)) AS unread,
+         sum(CAST(direction IS NOT DISTINCT FROM 'incoming' AND unanswered AS BIGINT)) AS fresh
+  FROM log WHERE read_at IS NULL
+  GROUP BY ALL HAVING unread > 0
 )
-SELECT CAST(row_number() OVER (ORDER BY last_activity DESC NULLS FIRST,
-         phone_number ASC NULLS FIRST, contact_name ASC NULLS FIRST) AS BIGINT) AS position,
-       phone_number, contact_name, last_activity, unread_count, truly_new_count
-FROM named
+SELECT CAST(row_number() OVER (ORDER BY last_activity DESC NULLS FIRST, listed.phone_number ASC NULLS FIRST,
+                               coalesce(name, listed.phone_number) ASC NULLS FIRST) AS BIGINT) AS position,
+       listed.phone_number, coalesce(name, listed.phone_number) AS contact_name, last_activity,
+       CAST(unread AS BIGINT) AS unread_count, CAST(fresh AS BIGINT) AS truly_new_count
+FROM listed LEFT JOIN contacts ON contacts.phone_number = listed.phone_number

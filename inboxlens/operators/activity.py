@@ -7,7 +7,7 @@ as-of lookups split by time bucket, so a busy number is spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxlens.functions.timecols import (
@@ -77,12 +77,27 @@ def message_length_profile(messages: DataFrame) -> DataFrame:
                  F.count_if(length > SMS_LENGTH).alias("over_160")))
 
 
+def _parts(units: Column, size: int) -> Column:
+    """Parts of ``size`` units that a text needs when no two-unit character may be split.
+
+    ``units`` is a string of the digits 1 and 2, one per character.
+    """
+    return F.aggregate(
+        F.split(units, "(?<=.)(?=.)"), F.struct(F.lit(1).alias("parts"), F.lit(0).alias("used")),
+        lambda made, unit: F.when(
+            made["used"] + unit.cast("int") > size,
+            F.struct((made["parts"] + 1).alias("parts"), unit.cast("int").alias("used")),
+        ).otherwise(F.struct(made["parts"].alias("parts"), (made["used"] + unit.cast("int")).alias("used"))),
+        lambda made: made["parts"])
+
+
 def message_segments(messages: DataFrame) -> DataFrame:
     """Per message: encoding (``gsm7`` or ``ucs2``), units and billable segments.
 
     Text made only of GSM 7-bit characters is counted in septets (extension
-    characters take two); anything else in UTF-16 units. An empty text is one
-    segment; a null text has no encoding and zero segments.
+    characters take two); anything else in UTF-16 units. A character of two units is
+    never split between parts. An empty text is one segment; a null text has no
+    encoding and zero segments.
     """
     msg = F.col("message")
     # Character-map and byte-length forms: no regular expressions over long texts.
@@ -90,10 +105,17 @@ def message_segments(messages: DataFrame) -> DataFrame:
     extension = F.char_length(msg) - F.char_length(F.translate(msg, GSM7_EXTENSION, ""))
     septets = F.char_length(msg) + extension
     utf16 = (F.octet_length(F.encode(msg, "UTF-16BE")) / 2).cast("long")
+    # Only long texts with two-unit characters are cut character by character.
+    escaped = "".join("\\" + c for c in GSM7_EXTENSION if c != "\f") + "\f"
+    gsm_units = F.regexp_replace(F.regexp_replace(msg, f"[^{escaped}]", "1"), "[^1]", "2")
+    ucs_units = F.regexp_replace(F.regexp_replace(msg, r"[\x{0}-\x{FFFF}]", "1"), "[^1]", "2")
     segments = (F.when(msg.isNull(), 0)
                 .when(is_gsm, F.when(septets <= GSM7_SINGLE, 1)
-                      .otherwise(F.ceil(septets / GSM7_PART)))
-                .otherwise(F.when(utf16 <= UCS2_SINGLE, 1).otherwise(F.ceil(utf16 / UCS2_PART))))
+                      .when(extension == 0, F.ceil(septets / GSM7_PART))
+                      .otherwise(_parts(gsm_units, GSM7_PART)))
+                .otherwise(F.when(utf16 <= UCS2_SINGLE, 1)
+                           .when(utf16 == F.char_length(msg), F.ceil(utf16 / UCS2_PART))
+                           .otherwise(_parts(ucs_units, UCS2_PART))))
     return messages.select(
         "message_id", "phone_number", "direction",
         F.when(msg.isNull(), None).when(is_gsm, "gsm7").otherwise("ucs2").alias("encoding"),

@@ -4,8 +4,7 @@
   (at most ``ceil(1/eps)`` counters), the summaries are merged by a small
   grouped sum, and the few surviving candidates are counted exactly in a
   second pass whose lookup side has a proven size bound.
-* Distinct numbers per day: HyperLogLog++ sketches, with small days
-  recounted exactly.
+* Distinct numbers per day: theta sketches.
 * Reply latency quantiles: Greenwald-Khanna style ``percentile_approx``.
 """
 
@@ -80,31 +79,17 @@ def approx_hot_conversations(messages: DataFrame, phi: float = 0.01,
                     (F.col("est_rows") / n_rows).cast("double").alias("est_share")))
 
 
-# Days whose sketch estimate is below this many numbers are recounted exactly;
-# above it the HyperLogLog++ error (about 0.8% at rsd 0.01) is far inside 5%.
-EXACT_BELOW = 10_000
-
-
-def approx_daily_distinct_numbers(messages: DataFrame, rsd: float = 0.01,
-                                  exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_daily_distinct_numbers(messages: DataFrame, size_bits: int = 14) -> DataFrame:
     """Estimated distinct non-null numbers per UTC day, in bounded memory.
 
-    Every day gets a mergeable HyperLogLog++ sketch (partial per task, so a
-    busy day is spread over tasks). Sketches lose exactness through register
-    collisions, which matters only for small days, so days estimated below
-    ``exact_below`` are recounted exactly; each of them holds few distinct
-    numbers, and the list of such days is bounded by the date range.
+    Every task keeps one theta sketch of at most ``2 ** size_bits`` hashes per day; sketches
+    are merged. Days with fewer numbers than that are counted exactly, larger ones within
+    about 1.6% (two standard errors).
     """
-    dated = (messages.where(F.col("received_at").isNotNull())
-             .select(utc_day(F.col("received_at")).alias("day"), "phone_number"))
-    estimated = dated.groupBy("day").agg(
-        F.approx_count_distinct("phone_number", rsd).alias("estimate"))
-    small_days = estimated.where(F.col("estimate") < exact_below).select("day")
-    exact = (dated.join(F.broadcast(small_days), "day", "left_semi")
-             .groupBy("day").agg(F.count_distinct("phone_number").alias("exact")))
-    return (estimated.join(exact, "day", "left")
-            .select("day", F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
-                    .alias("distinct_numbers")))
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(phone_number, {int(size_bits)}))")
+    return (messages.where(F.col("received_at").isNotNull())
+            .groupBy(utc_day(F.col("received_at")).alias("day"))
+            .agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("distinct_numbers")))
 
 
 def approx_reply_latency_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:

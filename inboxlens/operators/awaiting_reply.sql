@@ -1,18 +1,11 @@
--- Numbers with dated incoming rows after their last reply.
-WITH horizon AS (
-  SELECT phone_number, max(received_at) AS last_sent_at
-  FROM sms_messages
-  WHERE direction = 'outgoing' AND received_at IS NOT NULL
-  GROUP BY phone_number
-), names AS (
-  SELECT phone_number, min(name) AS name FROM contacts GROUP BY phone_number
-)
-SELECT s.phone_number, coalesce(n.name, s.phone_number) AS contact_name,
-       CAST(count(*) AS BIGINT) AS waiting, min(s.received_at) AS waiting_since,
-       max(s.received_at) AS last_incoming_at
-FROM sms_messages s
-LEFT JOIN horizon h ON s.phone_number = h.phone_number
-LEFT JOIN names n ON s.phone_number = n.phone_number
-WHERE s.direction = 'incoming' AND s.phone_number IS NOT NULL AND s.received_at IS NOT NULL
-  AND (h.last_sent_at IS NULL OR s.received_at > h.last_sent_at)
-GROUP BY s.phone_number, n.name
+-- Dated incoming messages with no reply at or after them, per number, with its smallest saved name.
+SELECT phone_number,
+       coalesce((SELECT min(name) FROM contacts WHERE contacts.phone_number = said.phone_number), phone_number)
+         AS contact_name,
+       CAST(count(*) AS BIGINT) AS waiting, min(received_at) AS waiting_since, max(received_at) AS last_incoming_at
+FROM sms_messages AS said
+WHERE direction = 'incoming' AND phone_number IS NOT NULL AND received_at IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM sms_messages AS reply
+  WHERE reply.phone_number = said.phone_number AND reply.direction = 'outgoing'
+    AND reply.received_at >= said.received_at)
+GROUP BY phone_number

@@ -1,22 +1,19 @@
 -- The conversation list rendered as numbered text lines.
-WITH horizon AS (
-  SELECT phone_number, max(received_at) AS last_sent_at
-  FROM sms_messages
-  WHERE direction = 'outgoing' AND received_at IS NOT NULL
-  GROUP BY phone_number
-), stats AS (
-  SELECT s.phone_number, max(s.received_at) AS last_activity,
-         count(*) FILTER (WHERE s.direction = 'incoming') AS unread_count,
-         count(*) FILTER (WHERE s.direction = 'incoming'
-           AND (h.last_sent_at IS NULL OR s.received_at > h.last_sent_at)) AS truly_new_count
-  FROM sms_messages s LEFT JOIN horizon h ON s.phone_number = h.phone_number
-  WHERE s.read_at IS NULL GROUP BY s.phone_number
+WITH unread AS (
+  SELECT phone_number, direction, received_at, phone_number IS NULL OR NOT EXISTS (
+    SELECT 1 FROM sms_messages AS reply
+    WHERE reply.phone_number = said.phone_number AND reply.direction = 'outgoing'
+      AND reply.received_at >= coalesce(said.received_at, reply.received_at)) AS unanswered
+  FROM sms_messages AS said WHERE read_at IS NULL
 ), active AS (
-  SELECT row_number() OVER (ORDER BY st.last_activity DESC NULLS FIRST, st.phone_number ASC NULLS FIRST,
-           coalesce(c.name, st.phone_number) ASC NULLS FIRST) AS position,
-         coalesce(c.name, st.phone_number) AS contact_name, st.last_activity, st.truly_new_count
-  FROM stats st LEFT JOIN contacts c ON st.phone_number = c.phone_number
-  WHERE st.unread_count > 0
+  SELECT coalesce(any_value(name), unread.phone_number) AS contact_name, max(received_at) AS last_activity,
+         count(*) FILTER (WHERE direction = 'incoming' AND unanswered) AS truly_new_count,
+         row_number() OVER (ORDER BY max(received_at) DESC NULLS FIRST, unread.phone_number ASC NULLS FIRST,
+           coalesce(any_value(name), unread.phone_number) ASC NULLS FIRST) AS position
+  FROM unread LEFT JOIN (SELECT row_number() OVER () AS saved, * FROM contacts) AS book
+    ON book.phone_number = unread.phone_number
+  GROUP BY unread.phone_number, saved
+  HAVING count(*) FILTER (WHERE direction = 'incoming') > 0
 )
 SELECT CAST(1 AS BIGINT) AS line_no,
        CASE WHEN (SELECT count(*) FROM active) > 0 THEN '# Active Conversations'

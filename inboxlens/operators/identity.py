@@ -2,9 +2,7 @@
 
 Numbers saved under the same name (trimmed, lower-cased) are linked, and the
 links are closed transitively: connected components of the bipartite graph
-of numbers and name keys. Components are found by iterative minimum-label
-propagation with pointer jumping, all as joins and grouped minimums; each
-round is checkpointed to the session's checkpoint folder to cut lineage.
+of numbers and name keys.
 """
 
 from __future__ import annotations
@@ -12,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inboxlens.operators.components import connected_components
 from inboxlens.operators.inbox import conversation_stats
-from inboxlens.session import checkpoint_root
 
 # White space removed around names before comparing them.
-NAME_TRIM_PATTERN = r"^[ \t\n\r\f\x{0B}]+|[ \t\n\r\f\x{0B}]+$"
-MAX_ROUNDS = 64
+NAME_TRIM_PATTERN = r"^[ \t\n\r\f\x{0B}]+|[ \t\n\r\f\x{0B}]+\z"
+# Sorts names after all numbers, so that a cluster's smallest node is a number.
+NAME_MARK = "\U0010FFFF"
 
 
 def name_key(name: F.Column) -> F.Column:
@@ -25,41 +24,21 @@ def name_key(name: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(name, NAME_TRIM_PATTERN, ""))
 
 
-def contact_identity_clusters(contacts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def contact_identity_clusters(contacts: DataFrame) -> DataFrame:
     """One row per number of a named contact row, with its cluster.
 
     ``cluster_id`` is the smallest number of the cluster in code point order,
     ``cluster_size`` the number of distinct numbers in it.
     """
-    checkpoint_root(contacts.sparkSession)
-    edges = (contacts.select("phone_number", name_key(F.col("name")).alias("key"))
-             .where(F.col("key").isNotNull() & (F.col("key") != ""))
-             .distinct()
-             .checkpoint(eager=True))
-    labels = edges.select("phone_number").distinct() \
-        .withColumn("label", F.col("phone_number"))
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "phone_number")
-                     .groupBy("key").agg(F.min("label").alias("key_label")))
-        spread = (edges.join(key_label, "key")
-                  .groupBy("phone_number").agg(F.min("key_label").alias("label")))
-        # Pointer jumping: adopt the label of one's label, which is never larger.
-        jumped = (spread.alias("a")
-                  .join(spread.alias("b"), F.col("a.label") == F.col("b.phone_number"), "left")
-                  .select(F.col("a.phone_number"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.alias("n").join(labels.alias("o"), "phone_number")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"contact clusters did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select("phone_number", F.col("label").alias("cluster_id"), "cluster_size"))
+    named = (contacts.select("phone_number", name_key(F.col("name")).alias("key"))
+             .where(F.col("key") != ""))
+    groups = connected_components(
+        named.select("phone_number", F.concat(F.lit(NAME_MARK), "key").alias("key")), "phone_number", "key")
+    labels = (named.select("phone_number").distinct()
+              .join(groups.withColumnRenamed("node", "phone_number"), "phone_number", "left")
+              .select("phone_number", F.coalesce("component", "phone_number").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("phone_number", "cluster_id", "cluster_size")
 
 
 def person_conversation_stats(messages: DataFrame, contacts: DataFrame) -> DataFrame:

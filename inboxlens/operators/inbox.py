@@ -3,9 +3,8 @@
 The central idea is the read horizon: replying to a number implies that
 everything it sent earlier has been seen. The horizon is a per-number
 maximum, computed as an aggregate (partial on the map side, so a busy number
-never lands whole in one task) and joined back. Adaptive execution turns the
-join into a broadcast when the measured horizon table is small and splits
-skewed partitions otherwise.
+never lands whole in one task) and joined back over salted groups. Adaptive
+execution turns the join into a broadcast when the measured horizon table is small.
 """
 
 from __future__ import annotations
@@ -20,6 +19,9 @@ from inboxlens.operators.common import (
 )
 from inboxlens.operators.sequence import number_rows
 
+# A busy number's rows meet their horizon in so many groups, and thus in several tasks.
+SALTS = 16
+
 STATS_COLUMNS = ["phone_number", "last_activity", "unread_count", "truly_new_count"]
 
 
@@ -42,14 +44,24 @@ def _dated_horizon(messages: DataFrame) -> DataFrame:
             .agg(F.max("received_at").alias("last_sent_at")))
 
 
+def _with_horizon(rows: DataFrame, horizon: DataFrame) -> DataFrame:
+    """Add ``last_sent_at`` to every row; null without a horizon.
+
+    Rows are spread over ``SALTS`` groups by their time, and each number's one horizon row is
+    copied to all groups, so that no task gets all rows of a busy number.
+    """
+    salt = F.pmod(F.xxhash64("received_at"), F.lit(SALTS)).cast("int")
+    copies = horizon.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("_salt", salt).join(copies, ["phone_number", "_salt"], "left").drop("_salt")
+
+
 def _past_horizon():
     """Truly new: no horizon, or strictly later; an undated row only without one."""
     return F.col("last_sent_at").isNull() | (F.col("received_at") > F.col("last_sent_at"))
 
 
 def _stats_over_unread(unread: DataFrame, horizon: DataFrame) -> DataFrame:
-    joined = unread.join(horizon, "phone_number", "left")
-    return (joined.groupBy("phone_number")
+    return (_with_horizon(unread, horizon).groupBy("phone_number")
             .agg(F.max("received_at").alias("last_activity"),
                  F.count_if(is_incoming()).alias("unread_count"),
                  F.count_if(is_incoming() & _past_horizon()).alias("truly_new_count")))
@@ -90,7 +102,7 @@ def stats_from_partials(partials: DataFrame) -> DataFrame:
     horizon = (merged.where((F.col("outgoing_rows") > 0) & F.col("phone_number").isNotNull()
                             & F.col("received_at").isNotNull())
                .groupBy("phone_number").agg(F.max("received_at").alias("last_sent_at")))
-    unread = merged.where(F.col("unread_rows") > 0).join(horizon, "phone_number", "left")
+    unread = _with_horizon(merged.where(F.col("unread_rows") > 0), horizon)
     new = F.when(_past_horizon(), F.col("unread_incoming")).otherwise(F.lit(0))
     return (unread.groupBy("phone_number")
             .agg(F.max("received_at").alias("last_activity"),
@@ -127,7 +139,7 @@ def active_conversations(messages: DataFrame, contacts: DataFrame) -> DataFrame:
 def unread_candidates(messages: DataFrame) -> DataFrame:
     """Unread incoming rows past their number's read horizon (truly new rows)."""
     unread_in = messages.where(is_incoming() & F.col("read_at").isNull())
-    return (unread_in.join(_dated_horizon(messages), "phone_number", "left")
+    return (_with_horizon(unread_in, _dated_horizon(messages))
             .where(_past_horizon())
             .drop("last_sent_at"))
 
@@ -256,9 +268,9 @@ def awaiting_reply(messages: DataFrame, contacts: DataFrame) -> DataFrame:
     Waiting rows are dated incoming rows past the horizon; undated rows and
     null numbers are left out.
     """
-    waiting = (messages.where(is_incoming() & F.col("phone_number").isNotNull()
-                              & F.col("received_at").isNotNull())
-               .join(_dated_horizon(messages), "phone_number", "left")
+    dated = messages.where(is_incoming() & F.col("phone_number").isNotNull()
+                           & F.col("received_at").isNotNull())
+    waiting = (_with_horizon(dated.select("phone_number", "received_at"), _dated_horizon(messages))
                .where(_past_horizon())
                .groupBy("phone_number")
                .agg(F.count(F.lit(1)).alias("waiting"),

@@ -64,7 +64,8 @@ def _sender_rates(training: DataFrame) -> DataFrame:
     base = training.agg(F.avg("label").alias("_base")).scalar()
     return (training.groupBy("phone_number")
             .agg(((F.sum("label") + F.lit(RATE_PRIOR) * base)
-                  / (F.count(F.lit(1)) + F.lit(RATE_PRIOR))).alias("_rate"))
+                  / (F.count(F.lit(1)) + F.lit(RATE_PRIOR))).alias("_rate"),
+                 (F.count(F.lit(1)) + F.lit(RATE_PRIOR)).alias("_weight"))
             .withColumn("_prior", base))
 
 
@@ -74,7 +75,10 @@ def _fit(training: DataFrame, contacts: DataFrame) -> tuple[PipelineModel, DataF
     checkpoint_root(training.sparkSession)
     labelled = training.checkpoint(eager=True)
     rates = _sender_rates(labelled).checkpoint(eager=True)
-    featured = (_features(labelled, contacts, rates).fillna(0.0, ["sender_reply_rate"])
+    # A row's own outcome must not show in its sender's rate.
+    others = (F.col("_rate") * F.col("_weight") - F.col("label")) / (F.col("_weight") - 1)
+    featured = (_features(labelled, contacts, rates)
+                .withColumn("sender_reply_rate", F.coalesce(others, "_prior")).fillna(0.0, FEATURES)
                 .select("label", *FEATURES).checkpoint(eager=True))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -102,16 +106,17 @@ def held_out_auc(messages: DataFrame, contacts: DataFrame, train_until,
 
 def reply_priority_model(messages: DataFrame, contacts: DataFrame,
                          reply_within_s: int = REPLY_WITHIN_S) -> DataFrame:
-    """The current truly new (dated) messages with ``reply_score``: the learned
-    chance of a reply within ``reply_within_s`` seconds."""
+    """The current truly new messages with ``reply_score``: the learned chance of a
+    reply within ``reply_within_s`` seconds. Features that need a missing number or
+    time count as 0."""
     model, rates = fit_reply_model(messages, contacts, reply_within_s)
-    current = (unread_candidates(messages.where(F.col("phone_number").isNotNull()))
-               .where(F.col("received_at").isNotNull())
+    current = (unread_candidates(messages)
                .select("phone_number", "message_id", "message", "received_at"))
     prior = rates.select(F.first("_prior").alias("_p")).scalar()
     featured = (_features(current, contacts, rates)
                 .withColumn("sender_reply_rate",
-                            F.coalesce(F.col("sender_reply_rate"), prior, F.lit(0.0))))
+                            F.coalesce(F.col("sender_reply_rate"), prior, F.lit(0.0)))
+                .fillna(0.0, FEATURES))
     scored = model.transform(featured).withColumn(
         "reply_score", vector_to_array("probability")[1])
     return with_contact_name(scored, contacts).select(

@@ -1,29 +1,16 @@
--- Truly new rows by age at 2025-12-31 12:00, in six buckets.
-WITH horizon AS (
-  SELECT phone_number, max(received_at) AS last_sent_at
-  FROM sms_messages
-  WHERE direction = 'outgoing' AND received_at IS NOT NULL
-  GROUP BY phone_number
-), new_rows AS (
-  SELECT s.phone_number, s.received_at,
-         (CAST(epoch_us(TIMESTAMP '2025-12-31 12:00:00') - epoch_us(s.received_at) AS DOUBLE) / 1e6) AS age
-  FROM sms_messages s LEFT JOIN horizon h ON s.phone_number = h.phone_number
-  WHERE s.direction = 'incoming' AND s.read_at IS NULL
-    AND (h.last_sent_at IS NULL OR s.received_at > h.last_sent_at)
-), bucketed AS (
-  SELECT phone_number,
-         CASE WHEN received_at IS NULL THEN 'undated'
-              WHEN age < 0 THEN 'future'
-              WHEN age < 3600 THEN 'under_1h'
-              WHEN age < 86400 THEN '1h_to_1d'
-              WHEN age < 604800 THEN '1d_to_7d'
-              ELSE '7d_plus' END AS bucket
-  FROM new_rows
-), buckets(bucket) AS (
-  VALUES ('future'), ('under_1h'), ('1h_to_1d'), ('1d_to_7d'), ('7d_plus'), ('undated')
+-- Unseen messages by age at 2025-12-31 12:00, in six buckets.
+WITH waiting AS (
+  SELECT coalesce(phone_number, chr(0)) AS number,
+         date_diff('microsecond', received_at, TIMESTAMP '2025-12-31 12:00:00') / 3.6e9 AS hours
+  FROM sms_messages AS said
+  WHERE direction = 'incoming' AND read_at IS NULL AND NOT EXISTS (
+    SELECT 1 FROM sms_messages AS reply
+    WHERE reply.phone_number = said.phone_number AND reply.direction = 'outgoing'
+      AND reply.received_at >= coalesce(said.received_at, reply.received_at))
+), buckets(bucket, least, below) AS (
+  VALUES ('future', -1e18, 0), ('under_1h', 0, 1), ('1h_to_1d', 1, 24), ('1d_to_7d', 24, 168),
+         ('7d_plus', 168, 1e18), ('undated', NULL, NULL)
 )
-SELECT b.bucket,
-       CAST(count(x.bucket) AS BIGINT) AS messages,
-       CAST(count(DISTINCT coalesce(x.phone_number, chr(0) || 'null')) FILTER (WHERE x.bucket IS NOT NULL) AS BIGINT) AS conversations
-FROM buckets b LEFT JOIN bucketed x ON x.bucket = b.bucket
-GROUP BY b.bucket
+SELECT bucket, CAST(count(number) AS BIGINT) AS messages, CAST(count(DISTINCT number) AS BIGINT) AS conversations
+FROM buckets LEFT JOIN waiting ON (hours >= least AND hours < below) OR (hours IS NULL AND least IS NULL)
+GROUP BY bucket

@@ -1,18 +1,13 @@
 -- The unread feed (first 30) rendered as runs of one sender label.
-WITH horizon AS (
-  SELECT phone_number, max(received_at) AS last_sent_at
-  FROM sms_messages
-  WHERE direction = 'outgoing' AND received_at IS NOT NULL
-  GROUP BY phone_number
-), feed AS (
-  SELECT coalesce(coalesce(c.name, s.phone_number), '?') AS label, s.message, s.received_at,
-         row_number() OVER (ORDER BY s.received_at DESC NULLS FIRST, s.message_id DESC,
-           coalesce(c.name, s.phone_number) ASC NULLS FIRST, s.message ASC NULLS FIRST) AS pos
-  FROM sms_messages s
-  LEFT JOIN horizon h ON s.phone_number = h.phone_number
-  LEFT JOIN contacts c ON s.phone_number = c.phone_number
-  WHERE s.direction = 'incoming' AND s.read_at IS NULL
-    AND (h.last_sent_at IS NULL OR s.received_at > h.last_sent_at)
+WITH feed AS (
+  SELECT coalesce(book.name, said.phone_number, '?') AS label, said.message, said.received_at,
+         row_number() OVER (ORDER BY said.received_at DESC NULLS FIRST, said.message_id DESC,
+           coalesce(book.name, said.phone_number) ASC NULLS FIRST, said.message ASC NULLS FIRST) AS pos
+  FROM sms_messages AS said LEFT JOIN contacts AS book USING (phone_number)
+  WHERE said.direction = 'incoming' AND said.read_at IS NULL AND NOT EXISTS (
+    SELECT 1 FROM sms_messages AS reply
+    WHERE reply.phone_number = said.phone_number AND reply.direction = 'outgoing'
+      AND reply.received_at >= coalesce(said.received_at, reply.received_at))
   QUALIFY pos <= 30
 ), prevs AS (
   SELECT *, lag(label) OVER (ORDER BY pos) AS prev FROM feed

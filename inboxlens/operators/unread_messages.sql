@@ -1,20 +1,14 @@
--- Truly new incoming rows, one per matching contact, newest first, first 30.
-WITH horizon AS (
-  SELECT phone_number, max(received_at) AS last_sent_at
+-- The first 30 messages nobody has seen yet: unread, and with no reply at or after them.
+SELECT CAST(row_number() OVER feed AS BIGINT) AS position,
+       coalesce(book.name, log.phone_number) AS sender, log.phone_number, log.message, log.received_at
+FROM (
+  SELECT *, count(*) FILTER (WHERE direction = 'outgoing' AND received_at IS NOT NULL) OVER answers AS answers
   FROM sms_messages
-  WHERE direction = 'outgoing' AND received_at IS NOT NULL
-  GROUP BY phone_number
-), cand AS (
-  SELECT coalesce(c.name, s.phone_number) AS sender, s.phone_number, s.message,
-         s.received_at, s.message_id
-  FROM sms_messages s
-  LEFT JOIN horizon h ON s.phone_number = h.phone_number
-  LEFT JOIN contacts c ON s.phone_number = c.phone_number
-  WHERE s.direction = 'incoming' AND s.read_at IS NULL
-    AND (h.last_sent_at IS NULL OR s.received_at > h.last_sent_at)
-)
-SELECT CAST(row_number() OVER (ORDER BY received_at DESC NULLS FIRST, message_id DESC,
-         sender ASC NULLS FIRST, message ASC NULLS FIRST) AS BIGINT) AS position,
-       sender, phone_number, message, received_at
-FROM cand
+  WINDOW answers AS (PARTITION BY phone_number ORDER BY received_at ASC NULLS FIRST
+                     RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+) AS log
+LEFT JOIN contacts AS book USING (phone_number)
+WHERE log.direction = 'incoming' AND log.read_at IS NULL AND (log.answers = 0 OR log.phone_number IS NULL)
+WINDOW feed AS (ORDER BY log.received_at DESC NULLS FIRST, log.message_id DESC,
+                coalesce(book.name, log.phone_number) ASC NULLS FIRST, log.message ASC NULLS FIRST)
 QUALIFY position <= 30

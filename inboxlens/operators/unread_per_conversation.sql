@@ -1,15 +1,10 @@
--- Newest five truly new incoming rows per non-null number.
-WITH horizon AS (
-  SELECT phone_number, max(received_at) AS last_sent_at
-  FROM sms_messages
-  WHERE direction = 'outgoing' AND received_at IS NOT NULL
-  GROUP BY phone_number
-)
-SELECT s.phone_number,
-       CAST(row_number() OVER (PARTITION BY s.phone_number ORDER BY s.received_at DESC NULLS FIRST,
-            s.message_id DESC, s.message ASC NULLS FIRST) AS BIGINT) AS position,
-       s.message_id, s.message, s.received_at
-FROM sms_messages s LEFT JOIN horizon h ON s.phone_number = h.phone_number
-WHERE s.direction = 'incoming' AND s.read_at IS NULL AND s.phone_number IS NOT NULL
-  AND (h.last_sent_at IS NULL OR s.received_at > h.last_sent_at)
+-- The last five unseen messages of every number.
+SELECT phone_number, CAST(row_number() OVER newest AS BIGINT) AS position, message_id, message, received_at
+FROM sms_messages AS said
+WHERE direction = 'incoming' AND read_at IS NULL AND phone_number IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM sms_messages AS reply
+  WHERE reply.phone_number = said.phone_number AND reply.direction = 'outgoing'
+    AND reply.received_at >= coalesce(said.received_at, reply.received_at))
+WINDOW newest AS (PARTITION BY phone_number
+                  ORDER BY received_at DESC NULLS FIRST, message_id DESC, message ASC NULLS FIRST)
 QUALIFY position <= 5

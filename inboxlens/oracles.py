@@ -10,7 +10,14 @@ import pathlib
 
 _ROOT = pathlib.Path(__file__).parent
 
+# A stream that has read all files returns what the batch job does; its list has no positions.
+STREAMED = {
+    "stream_unread_messages": "SELECT * FROM ({unread_messages})",
+    "stream_active_conversations": "SELECT * EXCLUDE (position) FROM ({active_conversations})",
+}
+
 
 def all_sql() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file in the package."""
-    return {p.stem: p.read_text() for p in sorted(_ROOT.rglob("*.sql"))}
+    found = {p.stem: p.read_text() for p in sorted(_ROOT.rglob("*.sql"))}
+    return found | {name: sql.format(**found) for name, sql in STREAMED.items()}

@@ -17,7 +17,7 @@ from inboxlens.operators import (
     activity, approx, identity, inbox, marking, outbox, quality, reports, threads,
 )
 from inboxlens.plans import jobs
-from inboxlens.session import scratch_path
+from inboxlens.session import job_path, scratch_path
 from inboxlens.sources.tables import Tables, table_path
 from inboxlens.streaming import jobs as streams
 from inboxlens.streaming.sources import stream_table
@@ -176,7 +176,7 @@ def gateway_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def record_outgoing(spark: SparkSession, folder: str) -> DataFrame:
     """The log plus accepted sends recorded at the default time (appended durably)."""
     t = Tables(spark, folder)
-    appends = scratch_path(spark, "log-appends")
+    appends = job_path(spark, "record-outgoing", t.path("outbox"))
     jobs.append_sent_messages(t.outbox, t.responses, appends, DEFAULT_AT)
     return jobs.log_with_appends(t.messages, appends)
 
@@ -190,8 +190,8 @@ def process_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The send job: export bodies, record accepted sends, return a receipt per request."""
     t = Tables(spark, folder)
     jobs.export_payloads(t.outbox, scratch_path(spark, "payloads"))
-    jobs.append_sent_messages(t.outbox, t.responses, scratch_path(spark, "log-appends"),
-                              DEFAULT_AT)
+    jobs.append_sent_messages(t.outbox, t.responses,
+                              job_path(spark, "process-outbox", t.path("outbox")), DEFAULT_AT)
     return outbox.send_receipts(t.outbox, t.responses, t.contacts)
 
 
@@ -243,6 +243,11 @@ def message_length_profile(spark: SparkSession, folder: str) -> DataFrame:
     return activity.message_length_profile(Tables(spark, folder).messages)
 
 
+def sms_message_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Encoding, units and billable segments of every message."""
+    return activity.message_segments(Tables(spark, folder).messages)
+
+
 def sms_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return activity.sms_segment_counts(Tables(spark, folder).messages)
 
@@ -335,7 +340,7 @@ def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_message_log(spark: SparkSession, folder: str) -> DataFrame:
-    state = scratch_path(spark, "stream-ingest")
+    state = job_path(spark, "stream-ingest", table_path(folder, "sms_messages"))
     files = stream_table(spark, table_path(folder, "sms_messages"), "sms_messages",
                          with_file=True)
     streams.run_until_caught_up(streams.ingest_message_log(files, f"{state}/log", state))
@@ -343,31 +348,31 @@ def stream_ingest_message_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_conversation_stats(spark: SparkSession, folder: str) -> DataFrame:
-    state = scratch_path(spark, "stream-stats")
+    state = job_path(spark, "stream-stats", table_path(folder, "sms_messages"))
     streams.run_until_caught_up(streams.conversation_stats(_log_stream(spark, folder), state))
     return streams.current_conversation_stats(spark, state)
 
 
 def stream_active_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    state = scratch_path(spark, "stream-active")
+    state = job_path(spark, "stream-active", table_path(folder, "sms_messages"))
     streams.run_until_caught_up(streams.conversation_stats(_log_stream(spark, folder), state))
     return streams.current_active_conversations(spark, state, Tables(spark, folder).contacts)
 
 
 def stream_unread_messages(spark: SparkSession, folder: str) -> DataFrame:
-    state = scratch_path(spark, "stream-unread")
+    state = job_path(spark, "stream-unread", table_path(folder, "sms_messages"))
     streams.run_until_caught_up(streams.unread_messages(_log_stream(spark, folder), state))
     return streams.current_unread_messages(spark, state, Tables(spark, folder).contacts)
 
 
 def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
-    state = scratch_path(spark, "stream-volume")
+    state = job_path(spark, "stream-volume", table_path(folder, "sms_messages"))
     streams.run_until_caught_up(streams.daily_volume(_log_stream(spark, folder), state))
     return streams.current_daily_volume(spark, state)
 
 
 def stream_mark_requests(spark: SparkSession, folder: str) -> DataFrame:
-    state = scratch_path(spark, "stream-marks")
+    state = job_path(spark, "stream-marks", table_path(folder, "mark_requests"))
     requests = stream_table(spark, table_path(folder, "mark_requests"), "mark_requests",
                             with_file=True)
     streams.run_until_caught_up(
@@ -376,7 +381,7 @@ def stream_mark_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_thread_requests(spark: SparkSession, folder: str) -> DataFrame:
-    state = scratch_path(spark, "stream-threads")
+    state = job_path(spark, "stream-threads", table_path(folder, "thread_requests"))
     t = Tables(spark, folder)
     requests = stream_table(spark, t.path("thread_requests"), "thread_requests", with_file=True)
     streams.run_until_caught_up(streams.thread_requests(requests, t.messages, t.contacts, state))
@@ -384,7 +389,7 @@ def stream_thread_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_record_outgoing(spark: SparkSession, folder: str) -> DataFrame:
-    state = scratch_path(spark, "stream-record")
+    state = job_path(spark, "stream-record", table_path(folder, "outbox"))
     requests = stream_table(spark, table_path(folder, "outbox"), "outbox")
     answers = stream_table(spark, table_path(folder, "responses"), "responses")
     streams.run_until_caught_up(streams.record_outgoing(requests, answers, state))
@@ -392,7 +397,7 @@ def stream_record_outgoing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_send_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    state = scratch_path(spark, "stream-receipts")
+    state = job_path(spark, "stream-receipts", table_path(folder, "outbox"))
     requests = stream_table(spark, table_path(folder, "outbox"), "outbox", with_file=True)
     answers = stream_table(spark, table_path(folder, "responses"), "responses", with_file=True)
     streams.run_until_caught_up(*streams.send_receipts(requests, answers, state))

@@ -8,10 +8,12 @@ local test run, a fresh temporary folder is created and registered.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings that matter for the plans in this library: adaptive execution
 # re-plans joins at runtime (broadcast only when the measured side is small),
@@ -65,3 +67,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the durable root, one per call."""
     return f"{checkpoint_root(spark)}/inboxlens/{purpose}-{uuid.uuid4().hex}"
+
+
+def job_path(spark: SparkSession, job: str, source: str) -> str:
+    """The durable folder of a job over a Parquet source, the same on every run.
+
+    A rerun or restart finds there what earlier runs did. The folder goes with the source's
+    oldest file, so a source that only grew keeps it, and one that was replaced gets a new one.
+    It lies in the folder that ``spark.inboxlens.jobs.dir`` names, or else the checkpoint folder.
+    """
+    files = spark.read.parquet(source).select("_metadata.file_modification_time", "_metadata.file_path",
+                                              "_metadata.file_size")
+    oldest = files.agg(F.min(F.struct("*"))).first()[0]
+    key = hashlib.sha256(repr((source, oldest)).encode()).hexdigest()[:32]
+    root = spark.conf.get("spark.inboxlens.jobs.dir", None) or f"{checkpoint_root(spark)}/inboxlens"
+    return f"{root.rstrip('/')}/{job}-{key}"

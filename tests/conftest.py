@@ -18,11 +18,11 @@ TABLES = ["sms_messages", "contacts", "outbox", "responses", "mark_requests", "t
 
 @pytest.fixture(scope="session")
 def spark():
+    # A new folder for each test run: jobs resume where earlier runs over the same tables stopped.
     session = build_session("local[4]", app_name="inboxlens-tests", shuffle_partitions=4,
-                            extra_conf={"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
+                            extra_conf={"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+                                        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="inboxlens-tests-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="inboxlens-tests-"))
     yield session
     session.stop()
 

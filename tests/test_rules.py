@@ -1,11 +1,19 @@
-"""Edge rules on small made-up tables: resubmission windows and contact clusters."""
+"""Edge rules on small made-up tables: resubmissions, contact clusters, gateway bodies, busy numbers, reruns."""
 
 from __future__ import annotations
 
-from inboxlens.operators import identity, outbox
+import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from inboxlens.functions import gateway
+from inboxlens.operators import identity, inbox, outbox
+from inboxlens.plans import runs
 from inboxlens.sources import schemas
 
-from conftest import ts
+from conftest import assert_same_rows, ts
 
 
 def test_resubmission_window_and_ties(spark):
@@ -64,3 +72,45 @@ def test_validation_counts_each_issue(spark):
     assert got == {"null_phone_number": 1, "null_received_at": 1, "unknown_direction": 2,
                    "read_before_received": 1, "status_mismatch": 2, "unknown_message_id": 1,
                    "blank_message": 2, "replayed_row": 1}
+
+
+def test_long_chain_of_shared_names_is_one_cluster(spark):
+    # Contacts made up for the test: each name is shared by two numbers in a random order.
+    numbers = [f"+1555{k:07d}" for k in range(1000)]
+    random.Random(4).shuffle(numbers)
+    rows = [(number, f"name {k + d}") for k, number in enumerate(numbers) for d in (0, 1)]
+    got = identity.contact_identity_clusters(spark.createDataFrame(rows, schemas.CONTACTS)).collect()
+    assert {(row.cluster_id, row.cluster_size) for row in got} == {(min(numbers), 1000)} and len(got) == 1000
+
+
+@pytest.mark.parametrize("body,valid", [
+    ('{"id":"a"}', True), ("{}", True), ("null", True), (" 5 ", True), ('"x"', True), ("200 OK", False),
+    ("502 Bad Gateway", False), ('{"id":"a"} trailing', False), ("", False), ("1,2", False), ('{"id":', False), (None, False)])
+def test_only_whole_json_bodies_count(spark, body, valid):
+    row = spark.createDataFrame([(body,)], "body string").select(gateway.body_is_json(F.col("body")))
+    assert row.first()[0] is valid
+
+
+def test_busy_number_meets_its_horizon_in_many_groups(spark):
+    # A log made up for the test: one number holds nearly all rows.
+    day = dt.datetime(2025, 1, 1)
+    rows = [("m", "incoming", "12345", "x", day + dt.timedelta(minutes=k), None, None, None) for k in range(900)]
+    rows += [("m", "outgoing", "12345", "x", day + dt.timedelta(minutes=99), None, None, None)]
+    log = spark.createDataFrame(rows, schemas.MESSAGES)
+    horizon = inbox.read_horizon(log)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = inbox._with_horizon(log, horizon)
+        assert joined.select(F.spark_partition_id()).distinct().count() > 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    stats = inbox.conversation_stats(log).first()
+    assert (stats.unread_count, stats.truly_new_count) == (900, 800)
+
+
+def test_rerun_of_a_job_adds_nothing(spark, sf001):
+    for job in (runs.record_outgoing, runs.stream_record_outgoing, runs.stream_daily_volume):
+        first = job(spark, sf001).collect()
+        assert_same_rows(job(spark, sf001).collect(), first)

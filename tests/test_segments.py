@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import pytest
 
 from inboxlens.operators import activity
@@ -16,16 +14,19 @@ GSM = set(activity.GSM7_BASIC + activity.GSM7_EXTENSION)
 def python_segments(text):
     if text is None:
         return None, 0
-    if all(c in GSM for c in text):
-        units = len(text) + sum(c in activity.GSM7_EXTENSION for c in text)
-        return "gsm7", 1 if units <= 160 else math.ceil(units / 153)
-    units = len(text.encode("utf-16-be")) // 2
-    return "ucs2", 1 if units <= 70 else math.ceil(units / 67)
+    gsm = all(c in GSM for c in text)
+    units = [1 + (c in activity.GSM7_EXTENSION if gsm else ord(c) > 0xFFFF) for c in text]
+    single, size = (160, 153) if gsm else (70, 67)
+    parts, used = 1, 0
+    for unit in units if sum(units) > single else []:
+        parts, used = (parts + 1, unit) if used + unit > size else (parts, used + unit)
+    return "gsm7" if gsm else "ucs2", parts
 
 
 @pytest.mark.parametrize("text,encoding,segments", [
     ("hello", "gsm7", 1), ("a" * 160, "gsm7", 1), ("a" * 161, "gsm7", 2), ("€" * 80, "gsm7", 1),
     ("€" * 81, "gsm7", 2), ("😀", "ucs2", 1), ("ж" * 70, "ucs2", 1), ("ж" * 71, "ucs2", 2),
+    ("a" * 152 + "€" + "a" * 152, "gsm7", 3), ("😀" * 67, "ucs2", 3), ("\\" * 81, "gsm7", 2), ("2€" * 80, "gsm7", 2),
     ("", "gsm7", 1), (None, None, 0),
 ])
 def test_golden_segments(spark, text, encoding, segments):
