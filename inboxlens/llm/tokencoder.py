@@ -14,7 +14,7 @@ import zlib
 
 import numpy as np
 
-LANES = 4096  # at most
+LANES = 8192  # at most
 LANE_IDS = 64  # at least, where there are several lanes
 CONTEXTS = 20  # bits of the hashed last two ids
 TRUST = 16  # levels of trust in a prediction

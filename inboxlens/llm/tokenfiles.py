@@ -18,7 +18,7 @@ from inboxlens.llm.tokens import word_encoder
 from inboxlens.session import scratch_path
 
 # Ids in a block. A group of documents ends when it has as many.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 21
 # A group: its documents, ids, and the length of its packed list of documents and of its blocks.
 GROUP = struct.Struct("<4sQQQQ")
 MAGIC = b"TIDS"
