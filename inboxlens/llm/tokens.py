@@ -23,7 +23,7 @@ class WordEncoder(dict):
     many that were in use before.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 700_000):
+    def __init__(self, tokenizer_file: str, most: int = 500_000):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer, self.most, self.before = Tokenizer.from_file(tokenizer_file), most, {}
