@@ -23,3 +23,23 @@ def bare_short_code(phone: Column) -> Column:
     """The number with a short-code ``+1`` prefix removed; other values unchanged."""
     return F.when(is_prefixed_short_code(phone), F.substring(phone, 3, SHORT_CODE_MAX_LENGTH)) \
         .otherwise(phone)
+
+
+# Numbers once spaces, hyphens, full stops and parentheses are gone.
+PUNCTUATION = " -.()"
+PERSONAL = r"\A(?:\+?1)?([0-9]{10})\z"
+SHORT_CODE = r"\A(?:\+1)?([0-9]{5,6})\z"
+
+
+def number_kind(phone: Column) -> Column:
+    """``personal`` (ten digits), ``short_code`` (five or six digits) or ``other``."""
+    digits = F.translate(phone, PUNCTUATION, "")
+    return (F.when(digits.rlike(PERSONAL), "personal")
+            .when(digits.rlike(SHORT_CODE), "short_code").otherwise("other"))
+
+
+def unified_number(phone: Column) -> Column:
+    """``+1`` and ten digits, or a bare short code; any other string, and null, unchanged."""
+    digits = F.translate(phone, PUNCTUATION, "")
+    return (F.when(digits.rlike(PERSONAL), F.concat(F.lit("+1"), F.regexp_extract(digits, PERSONAL, 1)))
+            .when(digits.rlike(SHORT_CODE), F.regexp_extract(digits, SHORT_CODE, 1)).otherwise(phone))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 INCOMING = "incoming"
 OUTGOING = "outgoing"
 
+# The rows of a busy key meet the facts about it in so many groups, and thus in several tasks.
+SALTS = 16
+
 
 def check_limit(n, what: str = "limit") -> int:
     """A row limit must be a whole number >= 0; anything else raises ``ValueError``."""
@@ -40,6 +43,18 @@ def contact_names(contacts: DataFrame) -> DataFrame:
     return contacts.groupBy("phone_number").agg(F.min("name").alias("name"))
 
 
+def join_spread(rows: DataFrame, facts: DataFrame, keys: list[str], by: str,
+                how: str = "left") -> DataFrame:
+    """Join ``rows`` to the one row that ``facts`` holds per key.
+
+    Rows are spread over ``SALTS`` groups by the column ``by``, and each fact is copied to all
+    groups, so that no task gets all rows of a busy key.
+    """
+    salt = F.pmod(F.xxhash64(by), F.lit(SALTS)).cast("int")
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def newest_first(prefix: str = "") -> list[Column]:
     """Total order of a conversation's rows, newest first.
 

@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 from inboxlens.functions.phones import bare_short_code
 from inboxlens.functions.timecols import seconds_between, ts_literal
 from inboxlens.operators.common import (
-    check_limit, contact_names, is_incoming, is_outgoing,
+    check_limit, contact_names, is_incoming, is_outgoing, join_spread,
 )
 from inboxlens.operators.sequence import number_rows
 
-# A busy number's rows meet their horizon in so many groups, and thus in several tasks.
-SALTS = 16
-
 STATS_COLUMNS = ["phone_number", "last_activity", "unread_count", "truly_new_count"]
 
 
@@ -45,14 +42,8 @@ def _dated_horizon(messages: DataFrame) -> DataFrame:
 
 
 def _with_horizon(rows: DataFrame, horizon: DataFrame) -> DataFrame:
-    """Add ``last_sent_at`` to every row; null without a horizon.
-
-    Rows are spread over ``SALTS`` groups by their time, and each number's one horizon row is
-    copied to all groups, so that no task gets all rows of a busy number.
-    """
-    salt = F.pmod(F.xxhash64("received_at"), F.lit(SALTS)).cast("int")
-    copies = horizon.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.withColumn("_salt", salt).join(copies, ["phone_number", "_salt"], "left").drop("_salt")
+    """Add ``last_sent_at`` to every row; null without a horizon."""
+    return join_spread(rows, horizon, ["phone_number"], "received_at")
 
 
 def _past_horizon():

@@ -13,11 +13,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inboxlens.functions.gateway import payload_json
 from inboxlens.functions.timecols import ts_literal
+from inboxlens.operators.delivery import resend_queue, stray_events
+from inboxlens.operators.inbox import conversation_stats, named_active
+from inboxlens.operators.marking import mark_read_replay
+from inboxlens.operators.numbers import number_formats, with_unified_numbers
 from inboxlens.operators.outbox import gateway_payloads, send_outcomes
 from inboxlens.operators.quality import dedupe_message_log
+from inboxlens.operators.words import word_index
 from inboxlens.sources import schemas
-from inboxlens.sources.tables import read_contacts, read_messages
+from inboxlens.sources.tables import Tables, read_contacts, read_messages
 from inboxlens.sources.writers import export_text, write_snapshot
 
 APPENDED_SCHEMA = "request_id bigint, " + ", ".join(
@@ -102,3 +108,52 @@ def log_with_appends(messages: DataFrame, appends: str) -> DataFrame:
     """The log as the base table plus every appended row."""
     extra = read_appended(messages.sparkSession, appends).select(*schemas.MESSAGE_COLUMNS)
     return messages.select(*schemas.MESSAGE_COLUMNS).unionByName(extra)
+
+
+def refresh_inbox(tables: Tables, appends: str, dest: str) -> DataFrame:
+    """Write the log with all accepted sends and mark-read requests applied; return its conversation list.
+
+    Sends are recorded at their response time under ``appends``, once however often the job
+    runs. ``tables.messages`` is the log without them; the new log goes to ``dest``.
+    """
+    append_sent_messages(tables.outbox, tables.responses, appends)
+    log = log_with_appends(tables.messages, appends)
+    log = write_log_snapshot(mark_read_replay(log, tables.mark_requests), dest)
+    return named_active(conversation_stats(log), tables.contacts)
+
+
+def write_stray_events(outbox: DataFrame, responses: DataFrame, events: DataFrame, dest: str) -> DataFrame:
+    """Write the delivery reports that belong to no sent request to a table of their own."""
+    write_snapshot(stray_events(outbox, responses, events), dest)
+    return events.sparkSession.read.parquet(dest)
+
+
+def write_resend_queue(outbox: DataFrame, responses: DataFrame, events: DataFrame, dest: str) -> DataFrame:
+    """Write the texts to send again (``queue``) and their gateway bodies (``payloads``)."""
+    write_snapshot(resend_queue(outbox, responses, events), f"{dest}/queue")
+    queue = outbox.sparkSession.read.parquet(f"{dest}/queue")
+    export_text(queue.select(payload_json(F.col("phone_number"), F.col("message")).alias("payload")),
+                "payload", f"{dest}/payloads")
+    return queue
+
+
+def unify_numbers(messages: DataFrame, contacts: DataFrame, dest: str) -> DataFrame:
+    """Write both tables with unified numbers, and a list of the numbers to review.
+
+    ``Tables(spark, dest)`` reads the new tables. Returns every stored number with its kind,
+    unified form and rows.
+    """
+    write_snapshot(with_unified_numbers(messages), f"{dest}/sms_messages.parquet")
+    write_snapshot(with_unified_numbers(contacts), f"{dest}/contacts.parquet")
+    write_snapshot(number_formats(messages, contacts), f"{dest}/numbers.parquet")
+    numbers = messages.sparkSession.read.parquet(f"{dest}/numbers.parquet")
+    write_snapshot(numbers.where("kind = 'other'"), f"{dest}/review.parquet")
+    return numbers
+
+
+def write_word_index(messages: DataFrame, dest: str) -> DataFrame:
+    """Write the word index in word order, so that a filter on ``word`` skips nearly all of it."""
+    index = word_index(messages)
+    write_snapshot(index.repartitionByRange("word", "phone_number")
+                   .sortWithinPartitions("word", "phone_number"), dest)
+    return messages.sparkSession.read.parquet(dest)

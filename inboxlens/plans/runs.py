@@ -2,7 +2,7 @@
 
 Each function takes a session and a folder holding the tables as
 ``NAME.parquet`` (``sms_messages``, ``contacts``, ``outbox``, ``responses``,
-``mark_requests``, ``thread_requests``) and returns the job's DataFrame.
+``delivery_events``, ``mark_requests``, ``thread_requests``) and returns the job's DataFrame.
 Parameters that a job needs (a moment in time, a number to look at) have
 documented defaults; where a number is needed, the job derives it from the
 tables with Spark.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.operators import (
-    activity, approx, identity, inbox, marking, outbox, quality, reports, threads,
+    activity, approx, delivery, identity, inbox, marking, outbox, quality, reports, threads,
 )
 from inboxlens.plans import jobs
 from inboxlens.session import job_path, scratch_path
@@ -209,6 +209,36 @@ def gateway_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
     return outbox.gateway_latency_profile(t.outbox, t.responses)
 
 
+def delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The state of every sent text; reports about unknown texts are written to their own table."""
+    t = Tables(spark, folder)
+    jobs.write_stray_events(t.outbox, t.responses, t.delivery_events, scratch_path(spark, "stray-events"))
+    return delivery.delivery_outcomes(t.outbox, t.responses, t.delivery_events)
+
+
+def resend_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts whose latest attempt failed, with their gateway bodies exported."""
+    t = Tables(spark, folder)
+    return jobs.write_resend_queue(t.outbox, t.responses, t.delivery_events, scratch_path(spark, "resend"))
+
+
+def refresh_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversation list after recording accepted sends and applying mark-read requests."""
+    t = Tables(spark, folder)
+    return jobs.refresh_inbox(t, job_path(spark, "refresh-inbox", t.path("outbox")), scratch_path(spark, "inbox"))
+
+
+def unify_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored number with its unified form; both tables are written with unified numbers."""
+    t = Tables(spark, folder)
+    return jobs.unify_numbers(t.messages, t.contacts, scratch_path(spark, "unified"))
+
+
+def word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Who wrote or was sent each word, written as an index for look-ups."""
+    return jobs.write_word_index(Tables(spark, folder).messages, scratch_path(spark, "words"))
+
+
 # Reports -------------------------------------------------------------------
 
 def conversation_digest(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,14 @@ RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+DELIVERY_EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType(), False),
+    T.StructField("event", T.StringType()),
+    T.StructField("message_id", T.StringType()),
+    T.StructField("occurred_at", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType()),
+])
+
 MARK_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType(), False),
     T.StructField("requested_at", T.TimestampNTZType()),
@@ -59,6 +67,7 @@ TABLES = {
     "contacts": CONTACTS,
     "outbox": OUTBOX,
     "responses": RESPONSES,
+    "delivery_events": DELIVERY_EVENTS,
     "mark_requests": MARK_REQUESTS,
     "thread_requests": THREAD_REQUESTS,
 }

@@ -11,6 +11,7 @@ enforcement is a plain projection over the file schema.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,17 +105,27 @@ def read_thread_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Tables:
-    """Typed access to a folder holding the inbox tables as ``NAME.parquet``."""
+    """Typed access to the inbox tables, wherever they are.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A table is read from ``NAME.parquet`` in ``folder``, unless ``sources`` gives its catalog
+    table name or a DataFrame.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str = "",
+                 sources: Mapping[str, str | DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.sources = sources or {}
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), name)
+        source = self.sources.get(name)
+        if source is None:
+            return read_table(self.spark, self.path(name), name)
+        found = self.spark.read.table(source) if isinstance(source, str) else source
+        return conform(found, schemas.TABLES[name], name)
 
     @property
     def messages(self) -> DataFrame:
@@ -132,6 +143,10 @@ class Tables:
     def responses(self) -> DataFrame:
         return self.read("responses")
 
+    @property
+    def delivery_events(self) -> DataFrame:
+        return self.read("delivery_events")
+
     @property
     def mark_requests(self) -> DataFrame:
         return self.read("mark_requests")

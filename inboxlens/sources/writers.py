@@ -9,6 +9,7 @@ so a retried or replayed batch never duplicates rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
 
@@ -25,14 +26,9 @@ def append_batch(df: DataFrame, table_path: str, batch: str | int) -> None:
     Each batch lives in its own partition folder and is overwritten
     dynamically, so writing the same batch twice leaves one copy.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn(BATCH_COLUMN, _batch_literal(batch))
-           .write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(table_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.withColumn(BATCH_COLUMN, F.lit(str(batch)))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(BATCH_COLUMN).parquet(table_path))
 
 
 def read_batches(spark: SparkSession, table_path: str, schema) -> DataFrame:
@@ -53,8 +49,3 @@ def export_text(df: DataFrame, column: str, path: str) -> str:
     """Write one string column as plain text lines to a new folder."""
     df.select(column).write.mode("errorifexists").text(path)
     return path
-
-
-def _batch_literal(batch):
-    from pyspark.sql import functions as F
-    return F.lit(str(batch))

@@ -13,7 +13,8 @@ import pytest
 from inboxlens.session import build_session
 from inboxlens.sources import schemas
 
-TABLES = ["sms_messages", "contacts", "outbox", "responses", "mark_requests", "thread_requests"]
+TABLES = ["sms_messages", "contacts", "outbox", "responses", "delivery_events", "mark_requests",
+          "thread_requests"]
 
 
 @pytest.fixture(scope="session")
