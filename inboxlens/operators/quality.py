@@ -13,11 +13,16 @@ ISSUES = ["null_phone_number", "null_received_at", "unknown_direction", "read_be
           "status_mismatch", "unknown_message_id", "blank_message", "replayed_row"]
 
 
+def _with_text_digest(messages: DataFrame) -> DataFrame:
+    """The log with a 256-bit digest in place of each text, so that comparing rows moves no texts."""
+    return messages.withColumn("message", F.sha2("message", 256))
+
+
 def validate_message_log(messages: DataFrame) -> DataFrame:
     """Rows breaking each data-quality rule; all eight issues are always listed.
 
-    One pass: rows are grouped by all eight columns (exact replays collapse,
-    partially on the map side), every issue is a function of the row, so each
+    One pass: rows are grouped by all eight columns, the text as a digest (exact replays
+    collapse, partially on the map side), every issue is a function of the row, so each
     distinct row counts with its number of copies, and replays are the copies
     beyond the first.
     """
@@ -31,9 +36,10 @@ def validate_message_log(messages: DataFrame) -> DataFrame:
         "status_mismatch": (read_at.isNull() & (F.coalesce(status, F.lit("")) == "read"))
         | (read_at.isNotNull() & ~F.coalesce(status == "read", F.lit(False))),
         "unknown_message_id": F.coalesce(F.col("message_id") == "unknown", F.lit(False)),
-        "blank_message": is_blank(F.col("message")),
+        "blank_message": F.col("blank"),
     }
-    copies = dedupe_message_log(messages)
+    copies = (_with_text_digest(messages.withColumn("blank", is_blank(F.col("message"))))
+              .groupBy(*MESSAGE_COLUMNS, "blank").agg(F.count(F.lit(1)).alias("copies")))
     counts = copies.agg(
         *[F.sum(F.when(test, F.col("copies")).otherwise(0)).alias(name)
           for name, test in issues.items()],
@@ -54,7 +60,7 @@ def dedupe_message_log(messages: DataFrame) -> DataFrame:
 
 def message_id_collisions(messages: DataFrame) -> DataFrame:
     """Message ids that label more than one distinct message."""
-    distinct = dedupe_message_log(messages)
+    distinct = dedupe_message_log(_with_text_digest(messages))
     return (distinct.groupBy("message_id")
             .agg(F.sum("copies").cast("long").alias("row_count"),
                  F.count(F.lit(1)).alias("distinct_rows"),
