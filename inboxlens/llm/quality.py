@@ -19,6 +19,9 @@ BOILERPLATE = (
     "this site uses cookies",
 )
 
+# Words of a line among which a repeated phrase is looked for: a longer stretch of any text repeats more.
+STRETCH = 5000
+
 MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
             "n_repeat_words": "long", "base_failed": "boolean", "kept": "boolean"}
 
@@ -75,7 +78,7 @@ def measure(text: str | None) -> dict[str, int]:
     }
 
 
-def repeated_words(words: list[bytes]) -> int:
+def repeated_words(words: list[bytes] | list[str]) -> int:
     """Words that lie in a three-word window found at least twice."""
     seen = Counter(windows := list(zip(words, words[1:], words[2:])))
     if len(seen) == len(windows):
@@ -109,11 +112,18 @@ def is_bad(line: str, words: list[str]) -> bool:
     n = len(words)
     if 5 * sum(map(line.count, SYMBOLS)) > n:  # a menu, table or line noise
         return True
-    if n >= 5 and (line.isupper() or 4 * len(set(words)) < n):  # shouted, or one phrase again and again
+    if n >= 5 and (line.isupper() or is_one_phrase(words)):  # shouted, or one phrase again and again
         return True
     return n >= 15 and not any(word.endswith(SENTENCE_ENDS) for word in words)  # no sentence ends in it
 
 
+def is_one_phrase(words: list[str]) -> bool:
+    """Whether few words make up the line and most of them lie in repeated three-word windows."""
+    n = len(words)
+    return 4 * len(set(words)) < n and 2 * sum(
+        repeated_words(words[at:at + STRETCH]) for at in range(0, n, STRETCH)) > n
+
+
 def has_boilerplate(text: str) -> bool:
     lowered = text.lower()
     return any(phrase in lowered for phrase in BOILERPLATE)

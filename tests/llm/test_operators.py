@@ -260,3 +260,10 @@ def test_quality_measures_and_rules(spark, docs, no_docs):
     assert got[0].text == got[1].text == good and got[3].text is None
     assert quality.clean_documents(docs).count() == docs.count()
     assert quality.clean_documents(no_docs).count() == 0
+
+
+def test_long_prose_on_one_line_is_no_repeated_phrase():
+    for words in (500, 20_000, 200_000):
+        text = prose(2, words)
+        assert quality.clean_lines(text) == (text, 0)
+        assert quality.clean_lines(f"{prose(2, 40)} " * (words // 40))[0] == ""
