@@ -31,8 +31,9 @@ def clean_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     with_text: bool = True) -> DataFrame:
     """Measure every text, remove its bad lines and reject it if too much was lost.
 
-    A line is bad if it is a menu, full of symbols, shouted, boilerplate, long without the end
-    of a sentence, one phrase over and over, or a copy of an earlier line. A document
+    A line is bad if it is a menu, full of symbols, shouted, long without the end of a
+    sentence, one phrase over and over, a copy of an earlier line, or boilerplate: phrases
+    of ``BOILERPLATE`` make up at least a quarter of its words. A document
     fails the base rules with fewer than ``min_words`` words or with over ``max_repeated``
     percent of its words in repeated three-word windows. It is kept if it passes them and
     its bad lines hold at most ``max_lost`` percent of its word characters.
@@ -96,10 +97,10 @@ def clean_lines(text: str | None) -> tuple[str | None, int]:
     if text is None:
         return None, 0
     good, seen, lost = [], set(), 0
-    boilerplate = has_boilerplate(text)
+    noticed = boilerplate_words(text) > 0
     for line in text.split("\n"):
         words = line.split()
-        if words and (line in seen or is_bad(line, words) or boilerplate and has_boilerplate(line)):
+        if words and (line in seen or is_bad(line, words) or noticed and 4 * boilerplate_words(line) >= len(words)):
             lost += sum(map(len, words))
         else:
             good.append(line)
@@ -124,6 +125,7 @@ def is_one_phrase(words: list[str]) -> bool:
         repeated_words(words[at:at + STRETCH]) for at in range(0, n, STRETCH)) > n
 
 
-def has_boilerplate(text: str) -> bool:
+def boilerplate_words(text: str) -> int:
+    """How many words the boilerplate phrases in a text have."""
     lowered = text.lower()
-    return any(phrase in lowered for phrase in BOILERPLATE)
+    return sum(lowered.count(phrase) * (phrase.count(" ") + 1) for phrase in BOILERPLATE)

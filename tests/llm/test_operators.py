@@ -267,3 +267,10 @@ def test_long_prose_on_one_line_is_no_repeated_phrase():
         text = prose(2, words)
         assert quality.clean_lines(text) == (text, 0)
         assert quality.clean_lines(f"{prose(2, 40)} " * (words // 40))[0] == ""
+
+
+def test_prose_may_mention_boilerplate_phrases():
+    text = f"{prose(4)} You can read more in our privacy policy, or click here. {prose(5)}"
+    assert quality.clean_lines(text) == (text, 0)
+    notices = ["Read more", "Privacy policy | Terms of use", "Copyright (c) Example. All rights reserved."]
+    assert quality.clean_lines("\n".join([text, *notices]))[0] == text
