@@ -22,19 +22,19 @@ def labelled_windows(docs: DataFrame, per_language: int = 500, per_document: int
                      text_column: str = "text", label_column: str = "lang", seed: int = 7) -> list[tuple[str, str]]:
     """A bounded sample of (text window, language) rows to learn from.
 
-    At most ``per_language`` documents of each label, chosen by a hash of their text, give
+    At most ``per_language`` different texts of each label, chosen by their hash, give
     ``per_document`` windows each from hashed positions. Rows without label or letters
     give none.
     """
     mark = F.xxhash64(F.lit(seed), text_column)
     rows = docs.where(F.col(label_column).isNotNull() & F.col(text_column).rlike(r"\p{L}")).select(
-        F.col(label_column).alias("label"), mark.alias("mark"))
+        F.col(label_column).alias("label"), mark.alias("mark")).distinct()
     order = Window.partitionBy("label").orderBy("mark")
     chosen = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     span = F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1
     windows = (docs.where(F.col(label_column).isNotNull())
                .select(F.col(label_column).alias("label"), mark.alias("mark"), F.col(text_column).alias("text"))
-               .join(chosen.select("label", "mark").distinct(), ["label", "mark"], "left_semi")
+               .join(chosen, ["label", "mark"], "left_semi")
                .dropDuplicates(["label", "mark"])
                .select("label", "mark", F.explode(F.array(*(
                    F.substring("text", (F.pmod(F.xxhash64("mark", F.lit(k)), span) + 1).cast("int"), F.lit(WINDOW))

@@ -229,6 +229,12 @@ def test_language_on_held_out_texts(spark, docs):
     assert {row.lang_pred for row in language.identify_language(docs, language.train_language_model(docs)).collect()} == {"und"}
 
 
+def test_copies_take_one_training_place(spark):
+    rows = [(k, prose(k % 40, 20), "a", "s", "") for k in range(40 * 25)]
+    sample = language.labelled_windows(spark.createDataFrame(rows, DOCS), per_language=20)
+    assert len(set(sample)) == 20
+
+
 def test_chats_keep_maximal_conversations(spark, monkeypatch):
     # Conversations made up for the test.
     monkeypatch.setattr(chats, "SPAN", 3)
