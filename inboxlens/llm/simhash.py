@@ -122,6 +122,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     linked like any others. Repeated rows stay repeated and share a group. Exact copies
     count as one fingerprint, so a huge group of them costs no more than one document.
     """
+    checked, label = _groups(docs, id_column, text_column, shingle, max_bits)
+    return checked.join(label, "print").select(
+        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _groups(docs: DataFrame, id_column: str, text_column: str, shingle: int,
+            max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The (id, print) of every row, and the (print, group, component_id) of every fingerprint.
+
+    ``group`` is a fingerprint of the group, so it tells groups apart whose smallest ids are equal.
+    """
     checked = saved(fingerprints(docs, id_column, text_column, shingle).toDF("id", "print"), "fingerprints")
     first = checked.groupBy("print").agg(F.min("id").alias("first"))
     groups = connected_components(linked_fingerprints(checked.select("print"), max_bits))
@@ -133,20 +144,31 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .groupBy("component").agg(F.min("first").alias("lowest")))
     label = saved(first.join(lowest.withColumnRenamed("component", "own"),
                              F.coalesce("component", "print") == F.col("own"), "left")
-                  .select("print", F.coalesce("lowest", "first").alias("component_id")), "groups")
-    return checked.join(label, "print").select(
-        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+                  .select("print", F.coalesce("component", "print").alias("group"),
+                          F.coalesce("lowest", "first").alias("component_id")), "groups")
+    return checked, label
 
 
 def keep_one(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3,
              max_bits: int = 3) -> DataFrame:
     """The rows of ``docs`` without all but one document of each near-duplicate group.
 
-    The document with the smallest id stays; of repeated rows with that id, one stays. A row
-    without an id stays only if no row of its group has one.
+    The document with the smallest id stays; of several rows with that id, one stays. A row
+    without an id stays only if no row of its group has one. Groups may share ids, or have
+    none: each still keeps one document.
     """
-    groups = near_duplicates(docs, id_column, text_column, shingle, max_bits)
-    first = saved(groups.where(F.col(id_column).eqNullSafe(F.col("component_id")))
-                  .groupBy(F.col(id_column).alias("first")).agg(F.count("*").alias("rows")), "first")
-    kept = docs.join(first.select("first"), F.col(id_column).eqNullSafe(F.col("first")), "left_semi")
-    return kept if first.where("rows > 1").isEmpty() else kept.dropDuplicates([id_column])
+    checked, label = _groups(docs, id_column, text_column, shingle, max_bits)
+    is_first = F.col("id").eqNullSafe(F.col("component_id"))
+    first = saved(checked.join(label, "print").groupBy(F.col("id").alias("first"))
+                  .agg(F.count("*").alias("rows"), F.max(is_first).alias("stays")).where("stays"), "first")
+    has_id = F.col(id_column).eqNullSafe(F.col("first"))
+    kept = docs.join(first.where("rows = 1"), has_id, "left_semi")
+    if first.where("rows > 1").isEmpty():
+        return kept
+    # Rows that share an id are told apart by their fingerprints.
+    several = docs.join(first.where("rows > 1"), has_id, "left_semi").select(
+        F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    several = (fingerprints(several, "row", "text", shingle).toDF("row", "print")
+               .withColumn("id", F.col("row")[id_column]).dropDuplicates(["id", "print"])
+               .join(label, "print").where(is_first).dropDuplicates(["group"]))
+    return kept.unionByName(several.select("row.*"))

@@ -67,6 +67,14 @@ def test_keep_one_document_of_each_group(docs):
     assert kept.count() == simhash.near_duplicates(docs).select("component_id").distinct().count()
 
 
+def test_groups_that_share_ids_keep_a_document_each(spark):
+    a, b, c, d, e = (prose(k) for k in range(50, 55))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (2, e), (7, e), (None, e), (9, e)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame(
+        [(None, a), (None, b), (7, c), (7, d), (2, e)], "doc_id long, text string").collect()))
+
+
 def test_crowded_index_keys_lose_no_pair(spark):
     draw = random.Random(5)
     centre = draw.getrandbits(64)
