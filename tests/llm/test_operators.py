@@ -260,6 +260,16 @@ def test_chats_keep_maximal_conversations(spark, monkeypatch):
     assert chats.chat_texts(table.limit(0)).count() == 0
 
 
+def test_every_chat_row_tells_the_number_of_parts(spark):
+    # Turns made up for the test; the second conversation has a gap and a turn without a number.
+    turns = [(1, 0), (1, 1)] + [(2, turn) for turn in (None, 0, 1, 1023, 1024, 5000)]
+    table = spark.createDataFrame([(*turn, "user", "hello") for turn in turns],
+                                  "conv_id long, turn int, role string, text string")
+    rows = chats.chat_texts(table).orderBy("conv_id", "part").collect()
+    assert [(row.conv_id, row.n_parts, row.n_turns) for row in rows] == [
+        (1, 1, 2), (2, 4, 1), (2, 4, 3), (2, 4, 1), (2, 4, 1)]
+
+
 def test_quality_measures_and_rules(spark, docs, no_docs):
     assert quality.repeated_words("a b c x a b c".encode().split()) == 6
     assert quality.repeated_words("a a a a".encode().split()) == 4
