@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm import (
-    chats, language, mixing, packing, quality, simhash, tokencounts, tokenfiles, vectors, warc)
+    chats, jaccard, language, mixing, packing, phrases, quality, simhash, tokencounts, tokenfiles, vectors, warc)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,13 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The text of every logged conversation that is not the beginning of a longer one."""
     return chats.chat_texts(_table(spark, sf_dir, "conversations"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of every document among those that share 85 % of their four-word shingles."""
+    return jaccard.similar_documents(_table(spark, sf_dir, "documents"), size=4, percent=85)
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best, of those found 100 times or more."""
+    return phrases.collocations(_table(spark, sf_dir, "documents"), least=100, most=2000)
