@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inboxlens.session import scratch_path
 
 # Rows that a task turns into Python objects at a time.
 SLICE_ROWS = 256
+# The size of filters that every task gets: 8 MB.
+FILTER_BITS = 1 << 26
 
 ARROW_TYPES = {
     "long": pa.int64(), "integer": pa.int32(), "double": pa.float64(),
@@ -58,6 +63,26 @@ def map_slices(frame: DataFrame, uses: list[str], makes: dict[str, str],
     return frame.mapInArrow(run, schema)
 
 
+def number_filter(numbers: DataFrame, column: str) -> Broadcast:
+    """A filter of hashes (longs) for all tasks; ask it with ``passes``.
+
+    What is in ``column`` passes, and little else unless it holds many millions. The size is
+    fixed: with more, more passes, so callers check exactly what is left.
+    """
+    slot = F.col(column).bitwiseAND(FILTER_BITS - 1)
+    bits = (numbers.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast({column} & 63 as int))").alias("bit"))
+            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    table = np.zeros(FILTER_BITS // 64, "i8")
+    table[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
+    return numbers.sparkSession.sparkContext.broadcast(table.view("u8"))
+
+
+def passes(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Which of the hashes (unsigned) pass the filter with this table."""
+    slot = numbers & np.uint64(FILTER_BITS - 1)
+    return (table[(slot >> np.uint64(6)).astype("i8")] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def _located(path: str):
     from pyarrow.fs import FileSystem
     return FileSystem.from_uri(path)

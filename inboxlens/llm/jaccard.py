@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxlens.llm.common import map_slices, saved
+from inboxlens.llm.common import map_slices, number_filter, passes, saved
 from inboxlens.operators.components import connected_components
 from inboxlens.operators.sequence import number_rows
 
@@ -127,6 +127,25 @@ def _rare_prefixes(tokens: DataFrame, percent: int) -> DataFrame:
         "token", "print")
 
 
+def _tokens(docs: DataFrame, prints: DataFrame, text_column: str, size: int) -> DataFrame:
+    """Rows (print, n_shingles, tokens) of the sets with these prints, from a scan of all texts."""
+    wanted = number_filter(prints, "print")
+
+    def start():
+        shingles, table = shingle_hasher(size), wanted.value
+
+        def make(texts: list[str | None]) -> dict[str, list]:
+            sets = [shingles(text) for text in texts]
+            own = [_print(found) for found in sets]
+            kept = np.flatnonzero(passes(table, np.array(own, "i8").view("u8")))
+            return {"print": [own[k] for k in kept], "n_shingles": [len(sets[k]) for k in kept],
+                    "tokens": [sets[k].tobytes() for k in kept]}
+        return make
+
+    return (map_slices(docs, [text_column], {"print": "long", "n_shingles": "long", "tokens": "binary"}, start)
+            .join(prints, "print", "left_semi").dropDuplicates(["print"]))
+
+
 def _common(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     """How many members of ``own`` (ascending, not empty) each of the others (not empty) has."""
     every = np.concatenate(others)
@@ -244,11 +263,8 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, id_colu
                            lambda found: (_print(found), len(found)), [id_column]).toDF("id", "print", "n_shingles"), "sets")
     full = sets.where("n_shingles > 0")
     several = full.groupBy("print").agg(F.min("id").alias("first"))
-    may = saved(_sharing(docs, full, text_column, size, percent).join(several, "print"), "sharing")
-    texts = docs.join(may.select("first").distinct(), F.col(id_column).eqNullSafe(F.col("first")), "left_semi")
-    tokens = saved(_map_sets(texts, text_column, size, {"print": "long", "n_shingles": "long", "tokens": "binary"},
-                             lambda found: (_print(found), len(found), found.tobytes()))
-                   .where("n_shingles > 0").dropDuplicates(["print"]), "tokens")
+    may = saved(_sharing(docs, full, text_column, size, percent), "sharing")
+    tokens = saved(_tokens(docs, may, text_column, size), "tokens")
     groups = connected_components(linked_sets(tokens, percent)).withColumnRenamed("node", "print")
     label = several.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
     lowest = label.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -11,12 +11,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxlens.llm.common import saved
+from inboxlens.llm.common import number_filter, passes, saved
 
 MOST_WORDS = 5
 CHUNK_WORDS = 1_000_000  # words whose phrases a task counts before it passes the counts on
 WORDS_KEPT = 500_000  # words whose hashes a task keeps
-FILTER_BITS = 1 << 26  # size of the filter of frequent pairs of words that every task gets
 FINGERPRINT_BITS = 64
 BASE, CHECK_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # odd, so they have inverses modulo 2**64
 
@@ -98,21 +97,6 @@ def _map_chunks(docs: DataFrame, schema: str, of_chunk: Callable) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _filter(prints: DataFrame) -> Broadcast:
-    """A filter of the column ``print`` for all tasks. Its size is fixed; if it fills up, more passes it."""
-    slot = F.col("print").bitwiseAND(FILTER_BITS - 1)
-    bits = (prints.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, cast(print & 63 as int))").alias("bit"))
-            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    table = np.zeros(FILTER_BITS // 64, "i8")
-    table[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
-    return prints.sparkSession.sparkContext.broadcast(table.view("u8"))
-
-
-def _passes(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    slot = prints & np.uint64(FILTER_BITS - 1)
-    return (table[(slot >> np.uint64(6)).astype("i8")] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _frequent_pairs(docs: DataFrame, least: int) -> DataFrame:
     """The fingerprints of pairs of words found at least ``least`` times."""
     def count(chunk: Chunk, ids: list) -> pa.RecordBatch:
@@ -129,7 +113,7 @@ def _phrase_places(chunk: Chunk, pairs: np.ndarray) -> Iterator[tuple[int, np.nd
     yield 1, chunk.whole(1)
     two = chunk.whole(2)
     frequent = np.zeros(len(chunk.start) + MOST_WORDS, bool)
-    frequent[two] = _passes(pairs, chunk.fingerprints(two, 2))
+    frequent[two] = passes(pairs, chunk.fingerprints(two, 2))
     at = np.flatnonzero(frequent)
     for words in range(2, MOST_WORDS + 1):
         yield words, at
@@ -199,7 +183,7 @@ def _texts(docs: DataFrame, counted: DataFrame) -> DataFrame:
 
 def _recounted(docs: DataFrame, pairs: Broadcast, clashes: DataFrame, least: int) -> DataFrame:
     """Phrases whose fingerprints are those of other phrases too, counted by their words."""
-    wanted = _filter(clashes)
+    wanted = number_filter(clashes, "print")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
@@ -211,7 +195,7 @@ def _recounted(docs: DataFrame, pairs: Broadcast, clashes: DataFrame, least: int
                 for size, at in _phrase_places(chunk, pairs.value):
                     for size in (0, 1) if size == 1 else (size,):
                         prints = chunk.fingerprints(at, size)
-                        passed = _passes(wanted.value, prints)
+                        passed = passes(wanted.value, prints)
                         made += [(own, row["lang"] or "und", b" ".join(words[k:k + size]).decode(), size)
                                  for own, k in zip(prints[passed].view("i8").tolist(), at[passed])]
                 yield pa.RecordBatch.from_arrays(
@@ -236,7 +220,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, id_column: str = "doc_id
     share the first, they are counted again by their words.
     """
     docs = docs.select(id_column, lang_column, text_column)
-    pairs = _filter(_frequent_pairs(docs, least))
+    pairs = number_filter(_frequent_pairs(docs, least), "print")
     counted = saved(_counted(docs, pairs, least), "phrases")
     found = _texts(docs, counted.where("low = high"))
     clashes = counted.where("low < high").select("print", "words")
