@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN_ID = "unknown"
 BODY_END = "~end~"
+# What the JSON reader accepts by default beyond JSON itself.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_approved(user_approved: Column, phone: Column, message: Column) -> Column:
@@ -25,19 +27,23 @@ def body_is_json(body: Column) -> Column:
     The parser ignores what follows a value, so the body is read as the first of two
     elements of an array: only then does the second one follow it.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{BODY_END}"]')))
-    return F.coalesce(F.try_variant_get(pair, "$[1]", "string") == BODY_END, F.lit(False))
+    text = F.concat(F.lit("["), body, F.lit(f',"{BODY_END}"]'))
+    pair = F.try_variant_get(F.try_parse_json(text), "$[1]", "string")
+    # That parser rejects repeated keys, which JSON allows.
+    lenient = F.get(F.from_json(text, "array<string>", STRICT), 1)
+    return F.coalesce(pair, lenient, F.lit("")) == BODY_END
 
 
 def body_message_id(body: Column) -> Column:
     """The body's non-null ``id`` member as text (a number as its digits), else ``unknown``.
 
-    Only an object's top-level ``id`` is read; strings come back unquoted.
+    Only an object's top-level ``id`` is read, the last one if repeated; strings come back unquoted.
     """
     parsed = F.try_parse_json(body)
     member = F.when(F.schema_of_variant(parsed).startswith("OBJECT"),
                     F.try_variant_get(parsed, "$.id", "string"))
-    return F.coalesce(member, F.lit(UNKNOWN_ID))
+    repeated = F.when(parsed.isNull() & body.rlike(r"^\s*\{"), F.from_json(body, "id string", STRICT)["id"])
+    return F.coalesce(member, repeated, F.lit(UNKNOWN_ID))
 
 
 def send_outcome(approved: Column, has_response: Column, http_status: Column,

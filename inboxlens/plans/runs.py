@@ -365,14 +365,12 @@ def person_conversation_stats(spark: SparkSession, folder: str) -> DataFrame:
 # with the available input, and returns the result it maintains.
 
 def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, table_path(folder, "sms_messages"), "sms_messages",
-                        with_file=True)
+    return stream_table(spark, table_path(folder, "sms_messages"), "sms_messages")
 
 
 def stream_ingest_message_log(spark: SparkSession, folder: str) -> DataFrame:
     state = job_path(spark, "stream-ingest", table_path(folder, "sms_messages"))
-    files = stream_table(spark, table_path(folder, "sms_messages"), "sms_messages",
-                         with_file=True)
+    files = stream_table(spark, table_path(folder, "sms_messages"), "sms_messages")
     streams.run_until_caught_up(streams.ingest_message_log(files, f"{state}/log", state))
     return streams.typed_log(spark, f"{state}/log")
 
@@ -403,17 +401,16 @@ def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_mark_requests(spark: SparkSession, folder: str) -> DataFrame:
     state = job_path(spark, "stream-marks", table_path(folder, "mark_requests"))
-    requests = stream_table(spark, table_path(folder, "mark_requests"), "mark_requests",
-                            with_file=True)
-    streams.run_until_caught_up(
-        streams.mark_requests(requests, Tables(spark, folder).messages, state))
-    return streams.latest_marked_log(spark, state)
+    requests = stream_table(spark, table_path(folder, "mark_requests"), "mark_requests")
+    streams.run_until_caught_up(streams.mark_requests(requests, state))
+    marked = streams.marked_log(spark, state, Tables(spark, folder).messages)
+    return jobs.write_log_snapshot(marked, scratch_path(spark, "marked-log"))
 
 
 def stream_thread_requests(spark: SparkSession, folder: str) -> DataFrame:
     state = job_path(spark, "stream-threads", table_path(folder, "thread_requests"))
     t = Tables(spark, folder)
-    requests = stream_table(spark, t.path("thread_requests"), "thread_requests", with_file=True)
+    requests = stream_table(spark, t.path("thread_requests"), "thread_requests")
     streams.run_until_caught_up(streams.thread_requests(requests, t.messages, t.contacts, state))
     return streams.current_thread_answers(spark, state)
 
@@ -428,8 +425,8 @@ def stream_record_outgoing(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_send_receipts(spark: SparkSession, folder: str) -> DataFrame:
     state = job_path(spark, "stream-receipts", table_path(folder, "outbox"))
-    requests = stream_table(spark, table_path(folder, "outbox"), "outbox", with_file=True)
-    answers = stream_table(spark, table_path(folder, "responses"), "responses", with_file=True)
+    requests = stream_table(spark, table_path(folder, "outbox"), "outbox")
+    answers = stream_table(spark, table_path(folder, "responses"), "responses")
     streams.run_until_caught_up(*streams.send_receipts(requests, answers, state))
     return streams.current_send_receipts(spark, state, Tables(spark, folder).contacts)
 

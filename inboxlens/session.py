@@ -72,13 +72,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def job_path(spark: SparkSession, job: str, source: str) -> str:
     """The durable folder of a job over a Parquet source, the same on every run.
 
-    A rerun or restart finds there what earlier runs did. The folder goes with the source's
-    oldest file, so a source that only grew keeps it, and one that was replaced gets a new one.
-    It lies in the folder that ``spark.inboxlens.jobs.dir`` names, or else the checkpoint folder.
+    A rerun or restart finds there what earlier runs did. Where ``spark.inboxlens.jobs.dir``
+    names a folder for jobs, it depends on the job and the source's address alone, so that the
+    source's files may be compacted or expire. Otherwise it lies in the checkpoint folder, and
+    a source whose oldest file was replaced counts as a new one.
     """
-    files = spark.read.parquet(source).select("_metadata.file_modification_time", "_metadata.file_path",
-                                              "_metadata.file_size")
-    oldest = files.agg(F.min(F.struct("*"))).first()[0]
-    key = hashlib.sha256(repr((source, oldest)).encode()).hexdigest()[:32]
-    root = spark.conf.get("spark.inboxlens.jobs.dir", None) or f"{checkpoint_root(spark)}/inboxlens"
-    return f"{root.rstrip('/')}/{job}-{key}"
+    root, key = spark.conf.get("spark.inboxlens.jobs.dir", None), (source,)
+    if not root:
+        root = f"{checkpoint_root(spark)}/inboxlens"
+        # Only names, times and sizes are read here, not the files.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+        key = (source, files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0])
+    name = hashlib.sha256(repr(key).encode()).hexdigest()[:32]
+    return f"{root.rstrip('/')}/{job}-{name}"

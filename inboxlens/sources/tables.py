@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,14 +66,65 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "table") -> DataFra
     return df.select(*cols)
 
 
+# What a missing column reads as: values that no table holds. A Boolean has none, so a file without
+# such a column reads as nulls.
+_MISSING = {
+    T.StringType: "'\uffff missing column 0c5d77e1-3f0a-4a55-9a55-6d0d0d7f2b1e'",
+    T.LongType: "-9223372036854775807L",
+    T.IntegerType: "-2147483647",
+    T.DoubleType: "-1.7976931348623157E308D",
+    T.TimestampNTZType: "TIMESTAMP_NTZ'0001-01-01 00:00:00.000001'",
+    T.TimestampType: "TIMESTAMP'0001-01-01 00:00:00.000001+00:00'",
+}
+
+
+def with_missing_marked(schema: T.StructType) -> T.StructType:
+    """``schema`` for a Parquet reader, so that columns that a file lacks hold a mark instead of nulls."""
+    marks = {field.name: _MISSING.get(type(field.dataType)) for field in schema.fields}
+    return T.StructType([
+        T.StructField(field.name, field.dataType, True,
+                      {"EXISTS_DEFAULT": marks[field.name], "CURRENT_DEFAULT": marks[field.name]}
+                      if marks[field.name] else {})
+        for field in schema.fields])
+
+
+def is_missing(field: T.StructField) -> Column:
+    """Whether a value of ``field``, read with ``with_missing_marked``, stands for a missing column."""
+    mark = _MISSING.get(type(field.dataType))
+    return F.col(field.name) == F.expr(mark) if mark else F.lit(False)
+
+
+def _check_files(found: DataFrame, path: str, schema: T.StructType, what: str) -> None:
+    """Fail if a file of the table lacks a declared column.
+
+    Tasks do the looking. The marks lie outside all values, so the statistics in a file's footer
+    rule out each column that it has, and its rows are not read.
+    """
+    held = T.StructType([found.schema[field.name] for field in schema.fields])
+    lacks = F.coalesce(*(F.when(is_missing(field), field.name) for field in held.fields))
+    absent = reduce(or_, (is_missing(field) for field in held.fields))
+    file, column = (found.sparkSession.read.schema(with_missing_marked(held)).parquet(path).where(absent)
+                    .select(F.min(F.struct("_metadata.file_path", lacks.alias("column"))).alias("first"))
+                    .select("first.*").first())
+    if file:
+        raise SchemaMismatch(f"{what}: column {column!r} is missing in {file}")
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return os.path.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a Parquet table at ``path`` under the declared schema of ``name``."""
-    return conform(spark.read.parquet(path), schemas.TABLES[name], name)
+    """Read a Parquet table at ``path`` under the declared schema of ``name``.
+
+    The schema of a table of several files is that of one of them, so the others are checked too.
+    """
+    found = spark.read.parquet(path)
+    table = conform(found, schemas.TABLES[name], name)
+    if len(found.inputFiles()) > 1:
+        _check_files(found, path, schemas.TABLES[name], name)
+    return table
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

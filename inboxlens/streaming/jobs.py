@@ -20,14 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from inboxlens.functions.timecols import micros_between, utc_day
+from inboxlens.functions.timecols import utc_day
 from inboxlens.operators import inbox, marking, outbox, threads
 from inboxlens.sources import schemas
 from inboxlens.sources.tables import conform
-from inboxlens.sources.writers import BATCH_COLUMN, append_batch, read_batches
-from inboxlens.streaming.sources import SOURCE_FILE
+from inboxlens.sources.writers import append_batch, read_batches
 
 STATS_PARTIALS = "phone_number string, received_at timestamp_ntz, unread_incoming long, " \
                  "unread_rows long, outgoing_rows long"
@@ -38,24 +37,9 @@ RECORDED = "request_id long, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in schemas.MESSAGES.fields)
 
 
-def _checked(on_batch, declared: StructType):
-    """Wrap ``on_batch`` so that a stream carrying ``_source_file`` first checks
-    the own schema of the few files in the batch: a file that lacks a declared
-    column or holds one under an unreadable type fails the query instead of
-    being read as nulls."""
-    def run(df: DataFrame, batch_id: int) -> None:
-        if SOURCE_FILE in df.columns:
-            for (path,) in df.select(SOURCE_FILE).distinct().collect():
-                conform(df.sparkSession.read.parquet(path), declared, path)
-            df = df.drop(SOURCE_FILE)
-        on_batch(df, batch_id)
-    return run
-
-
 def _start(stream: DataFrame, on_batch, state: str, name: str,
            available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
-    declared = StructType([f for f in stream.schema.fields if f.name != SOURCE_FILE])
-    writer = (stream.writeStream.foreachBatch(_checked(on_batch, declared))
+    writer = (stream.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", f"{state}/checkpoints/{name}"))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
@@ -79,11 +63,7 @@ def _schema_of(ddl: str):
 
 def ingest_message_log(log_stream: DataFrame, table: str, state: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Append landing log files to the typed log table at ``table``.
-
-    With a stream from ``stream_table(..., with_file=True)`` every batch first
-    checks its files' own schemas (see ``_checked``).
-    """
+    """Append landing log files to the typed log table at ``table``."""
     def on_batch(df: DataFrame, batch_id: int) -> None:
         append_batch(conform(df, schemas.MESSAGES, "sms_messages"), table, batch_id)
     return _start(log_stream, on_batch, state, "ingest", available_now)
@@ -166,29 +146,21 @@ def current_daily_volume(spark: SparkSession, state: str) -> DataFrame:
 
 # Requests --------------------------------------------------------------------
 
-def mark_requests(request_stream: DataFrame, log: DataFrame, state: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Apply streamed mark-read requests to ``log``, each at its own time.
-
-    Requests are stored per batch; after each batch the log marked by every
-    request so far is written as a new snapshot. Marking is a function of the
-    set of requests, so order, repeats and replays do not change it.
-    """
+def mark_requests(request_stream: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
+    """Store streamed mark-read requests; ``marked_log`` applies them to the log as it is then."""
     def on_batch(df: DataFrame, batch_id: int) -> None:
         append_batch(df.select("request_id", "requested_at", "phone"),
                      f"{state}/mark_requests", batch_id)
-        requests = read_batches(df.sparkSession, f"{state}/mark_requests",
-                                schemas.MARK_REQUESTS).dropDuplicates(["request_id"])
-        append_batch(marking.mark_read_replay(log, requests), f"{state}/snapshots", batch_id)
     return _start(request_stream, on_batch, state, "marks", available_now)
 
 
-def latest_marked_log(spark: SparkSession, state: str) -> DataFrame:
-    """The newest snapshot written by ``mark_requests``."""
-    snapshots = spark.read.parquet(f"{state}/snapshots")
-    newest = snapshots.agg(F.max(F.col(BATCH_COLUMN).cast("long"))).scalar()
-    return snapshots.where(F.col(BATCH_COLUMN).cast("long") == newest) \
-        .select(*schemas.MESSAGE_COLUMNS)
+def marked_log(spark: SparkSession, state: str, log: DataFrame) -> DataFrame:
+    """``log`` marked by every request streamed so far, each at its own time.
+
+    Marking is a function of the set of requests, so order, repeats and replays do not change it.
+    """
+    requests = read_batches(spark, f"{state}/mark_requests", schemas.MARK_REQUESTS)
+    return marking.mark_read_replay(log, requests.dropDuplicates(["request_id"]))
 
 
 def thread_requests(request_stream: DataFrame, messages: DataFrame, contacts: DataFrame,
@@ -209,54 +181,40 @@ def current_thread_answers(spark: SparkSession, state: str) -> DataFrame:
 # Outbox ----------------------------------------------------------------------
 
 def record_outgoing(outbox_stream: DataFrame, response_stream: DataFrame, state: str,
-                    available_now: bool = True, max_delay: str | None = None) -> StreamingQuery:
+                    available_now: bool = True) -> StreamingQuery:
     """Append each accepted send to the log once, whichever of request and response
-    arrives first.
+    arrives first, and however late the other one is.
 
-    The two streams meet in a stream-stream join on ``request_id`` (Spark keeps
-    both sides in its state store). Each batch records only requests that no
-    earlier batch recorded; a replayed batch replaces its own rows.
-
-    By default the join state is kept for every request, which is exact
-    whatever order files land in. ``max_delay`` (for example ``"1 hour"``)
-    bounds it: both sides get a watermark of that delay and a response must
-    come within it of its request, so Spark evicts matched state. A response
-    whose file lands later than that is then dropped.
+    Both streams feed one query. A batch joins its rows, and those still waiting from the batch
+    before, on ``request_id``; what finds no partner is written down for the next batch. So
+    what is stored grows with the open requests, not with the log of all requests. A replayed
+    batch starts from what waited before it and replaces its own rows.
     """
-    if max_delay is None:
-        joined = outbox_stream.join(response_stream, "request_id")
-    else:
-        # Watermarks need zoned timestamps: the same instants, read as UTC.
-        epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-        def event(col: str):
-            return F.timestamp_micros(micros_between(epoch, F.col(col)))
-        requests = (outbox_stream.withColumn("_event", event("requested_at"))
-                    .withWatermark("_event", max_delay).alias("q"))
-        answers = (response_stream.withColumn("_event", event("responded_at"))
-                   .withWatermark("_event", max_delay).alias("a"))
-        joined = requests.join(
-            answers,
-            F.expr(f"q.request_id = a.request_id AND a._event >= q._event "
-                   f"AND a._event <= q._event + INTERVAL {max_delay}"),
-        ).select(*[F.col(f"q.{c}") for c in outbox_stream.columns],
-                 *[F.col(f"a.{c}") for c in response_stream.columns if c != "request_id"])
+    both = outbox_stream.unionByName(response_stream, allowMissingColumns=True)
+    waiting = StructType([*both.schema.fields, StructField("after", LongType())])
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        outcomes = (df.withColumn("_answered", F.lit(True))
-                    .transform(_outcome_columns)
-                    .where(F.col("outcome") == "sent")
-                    .dropDuplicates(["request_id"]))
-        rows = outcomes.select(
+        # Three folders take turns, so the one before this batch stays while the batch may be repeated.
+        earlier = read_batches(spark, f"{state}/waiting", waiting).where(F.col("after") == batch_id - 1)
+        rows = df.unionByName(earlier.drop("after")).persist()
+        requests, answers = (
+            rows.where(F.col(time).isNotNull()).select(columns).dropDuplicates(["request_id"])
+            for time, columns in (("requested_at", outbox_stream.columns), ("responded_at", response_stream.columns)))
+        matched = requests.join(answers, "request_id")
+        sent = (matched.withColumn("_answered", F.lit(True)).transform(_outcome_columns)
+                .where(F.col("outcome") == "sent"))
+        append_batch(sent.select(
             "request_id", "message_id", F.lit("outgoing").alias("direction"),
             "phone_number", "message", F.col("responded_at").alias("received_at"),
             F.lit(None).cast("timestamp_ntz").alias("read_at"),
-            F.lit(None).cast("string").alias("status"), F.lit("phone").alias("source"))
-        earlier = (_read_with_batch(spark, f"{state}/recorded", RECORDED)
-                   .where(F.col(BATCH_COLUMN) != str(batch_id)).select("request_id"))
-        append_batch(rows.join(earlier, "request_id", "left_anti"),
-                     f"{state}/recorded", batch_id)
-    return _start(joined, on_batch, state, "record", available_now)
+            F.lit(None).cast("string").alias("status"), F.lit("phone").alias("source")),
+            f"{state}/recorded", batch_id)
+        alone = rows.dropDuplicates().join(matched.select("request_id"), "request_id", "left_anti")
+        append_batch(alone.select(*both.columns, F.lit(batch_id).cast("long").alias("after")),
+                     f"{state}/waiting", batch_id % 3)
+        rows.unpersist()
+    return _start(both, on_batch, state, "record", available_now)
 
 
 def _outcome_columns(df: DataFrame) -> DataFrame:
@@ -269,19 +227,10 @@ def _outcome_columns(df: DataFrame) -> DataFrame:
                                              body_message_id(F.col("body")))))
 
 
-def _read_with_batch(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    schema = _schema_of(ddl + f", {BATCH_COLUMN} string")
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def recorded_outgoing(spark: SparkSession, state: str) -> DataFrame:
     """The log rows appended by ``record_outgoing`` so far."""
-    return read_batches(spark, f"{state}/recorded", schemas.MESSAGES)
+    recorded = read_batches(spark, f"{state}/recorded", _schema_of(RECORDED))
+    return recorded.dropDuplicates(["request_id"]).select(*schemas.MESSAGE_COLUMNS)
 
 
 def send_receipts(outbox_stream: DataFrame, response_stream: DataFrame, state: str,

@@ -49,6 +49,7 @@ def test_gateway_bodies(spark):
     # Made-up gateway answers in the shapes a phone gateway returns.
     cases = {'{"id":"g1","state":"Pending"}': (True, "g1"), '{"id": 123}': (True, "123"),
              '{"id": null}': (True, "unknown"), "{}": (True, "unknown"), "[1]": (True, "unknown"),
+             '{"id":1,"id":"last"}': (True, "last"), '{"id":1,"id":null}': (True, "unknown"),
              '{"id": "tr': (False, "unknown"), "<html>502</html>": (False, "unknown"),
              None: (False, "unknown")}
     df = spark.createDataFrame([(b,) for b in cases], "body string")
@@ -85,7 +86,8 @@ def test_long_chain_of_shared_names_is_one_cluster(spark):
 
 @pytest.mark.parametrize("body,valid", [
     ('{"id":"a"}', True), ("{}", True), ("null", True), (" 5 ", True), ('"x"', True), ("200 OK", False),
-    ("502 Bad Gateway", False), ('{"id":"a"} trailing', False), ("", False), ("1,2", False), ('{"id":', False), (None, False)])
+    ("502 Bad Gateway", False), ('{"id":"a"} trailing', False), ("", False), ("1,2", False), ('{"id":', False),
+    ('{"id":"x","id":"y"}', True), ("{'id':1}", False), ('{"id":NaN}', False), ('{"id":1,"id":01}', False), (None, False)])
 def test_only_whole_json_bodies_count(spark, body, valid):
     row = spark.createDataFrame([(body,)], "body string").select(gateway.body_is_json(F.col("body")))
     assert row.first()[0] is valid

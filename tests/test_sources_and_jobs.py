@@ -70,3 +70,17 @@ def test_recording_sent_messages_is_idempotent(spark, tmp_folder):
         (1, "42", ts("2024-03-01 10:00:02"))]
     assert second.count() == 0
     assert jobs.read_appended(spark, appends).count() == 1
+
+
+def test_a_named_jobs_folder_keeps_state_when_source_files_are_replaced(spark, tmp_folder):
+    from inboxlens.session import job_path
+
+    source = f"{tmp_folder}/outbox.parquet"
+    paths = {True: [], False: []}
+    for _ in range(2):
+        spark.range(3).write.mode("overwrite").parquet(source)
+        paths[False].append(job_path(spark, "record", source))
+        spark.conf.set("spark.inboxlens.jobs.dir", f"{tmp_folder}/jobs")
+        paths[True].append(job_path(spark, "record", source))
+        spark.conf.unset("spark.inboxlens.jobs.dir")
+    assert len(set(paths[True])) == 1 and len(set(paths[False])) == 2

@@ -6,13 +6,16 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from inboxlens.operators import inbox, marking, outbox, threads
+from inboxlens.plans import runs
+from inboxlens.sources import schemas
 from inboxlens.sources.tables import read_table
 from inboxlens.streaming import jobs as streams
 from inboxlens.streaming.sources import stream_table
 
-from conftest import as_multiset
+from conftest import TABLES, as_multiset, ts
 
 
 def _split(src: str, folder: str, parts: int) -> list[str]:
@@ -72,13 +75,12 @@ def test_request_streams_match_batch(spark, sf001, tmp_folder):
     state = f"{tmp_folder}/state"
     for _ in range(2):  # the second run finds nothing new and changes nothing
         streams.run_until_caught_up(
-            streams.mark_requests(stream_table(spark, f"{tmp_folder}/marks", "mark_requests", 1),
-                                  log, state),
+            streams.mark_requests(stream_table(spark, f"{tmp_folder}/marks", "mark_requests", 1), state),
             streams.thread_requests(stream_table(spark, f"{tmp_folder}/asks", "thread_requests", 1),
                                     log, contacts, state))
     assert len(marks) == 3 and len(asks) == 3
     requests = read_table(spark, f"{sf001}/mark_requests.parquet", "mark_requests")
-    assert as_multiset(streams.latest_marked_log(spark, state).collect()) == \
+    assert as_multiset(streams.marked_log(spark, state, log).collect()) == \
         as_multiset(marking.mark_read_replay(log, requests).collect())
     asked = read_table(spark, f"{sf001}/thread_requests.parquet", "thread_requests")
     assert as_multiset(streams.current_thread_answers(spark, state).collect()) == \
@@ -126,28 +128,64 @@ def test_replayed_batch_is_not_counted_twice(spark, sf001, tmp_folder):
         as_multiset(inbox.conversation_stats(log).collect())
 
 
-def test_stream_ingest_fails_on_a_file_missing_a_column(spark, sf001, tmp_folder):
-    import pyarrow.parquet as pq_
-    import pytest
-
-    landing = f"{tmp_folder}/landing"
-    os.makedirs(landing)
-    table = pq_.read_table(f"{sf001}/sms_messages.parquet")
-    pq_.write_table(table.slice(0, 100), f"{landing}/good.parquet")
-    pq_.write_table(table.slice(100, 100).drop(["status"]), f"{landing}/no_status.parquet")
-    src = stream_table(spark, landing, "sms_messages", with_file=True)
-    with pytest.raises(Exception, match="status"):
-        streams.run_until_caught_up(
-            streams.ingest_message_log(src, f"{tmp_folder}/log", f"{tmp_folder}/state"))
-
-
-def test_bounded_join_state_records_the_same_rows(spark, sf001, tmp_folder):
-    _split(f"{sf001}/outbox.parquet", f"{tmp_folder}/outbox", 3)
-    _split(f"{sf001}/responses.parquet", f"{tmp_folder}/responses", 3)
-    unbounded, bounded = f"{tmp_folder}/unbounded", f"{tmp_folder}/bounded"
-    for state, delay in ((unbounded, None), (bounded, "1 hour")):
-        streams.run_until_caught_up(streams.record_outgoing(
-            stream_table(spark, f"{tmp_folder}/outbox", "outbox"),
-            stream_table(spark, f"{tmp_folder}/responses", "responses"), state, max_delay=delay))
-    assert as_multiset(streams.recorded_outgoing(spark, bounded).collect()) == \
-        as_multiset(streams.recorded_outgoing(spark, unbounded).collect())
+@pytest.mark.parametrize("table, column, job", [
+    ("sms_messages", "status", runs.stream_ingest_message_log), ("sms_messages", "read_at", runs.stream_daily_volume),
+    ("mark_requests", "phone", runs.stream_mark_requests), ("responses", "http_status", runs.stream_record_outgoing),
+    ("outbox", "requested_at", runs.stream_send_receipts), ("sms_messages", "source", runs.ingest_message_log),
+    ("contacts", "name", runs.ingest_contacts)])
+def test_a_file_without_a_column_fails_the_job(spark, sf001, tmp_folder, table, column, job):
+    for name in TABLES:
+        os.makedirs(f"{tmp_folder}/{name}.parquet")
+        rows = pq.read_table(f"{sf001}/{name}.parquet").slice(0, 200)
+        pq.write_table(rows.slice(0, 100), f"{tmp_folder}/{name}.parquet/a.parquet")
+        lacking = rows.slice(100).drop([column]) if name == table else rows.slice(100)
+        pq.write_table(lacking, f"{tmp_folder}/{name}.parquet/b.parquet")
+    with pytest.raises(Exception, match=f"column '{column}' is missing in .*b.parquet"):
+        job(spark, tmp_folder).collect()
+
+
+STREAMS = {
+    runs.stream_ingest_message_log: runs.ingest_message_log, runs.stream_conversation_stats: runs.conversation_stats,
+    runs.stream_active_conversations: lambda spark, folder: runs.active_conversations(spark, folder).drop("position"),
+    runs.stream_unread_messages: runs.unread_messages, runs.stream_daily_volume: runs.daily_message_volume,
+    runs.stream_mark_requests: runs.mark_read_replay, runs.stream_thread_requests: runs.answer_thread_requests,
+    runs.stream_send_receipts: runs.send_receipts}
+
+
+def test_streams_match_batch_jobs_over_folders_that_grow(spark, sf001, tmp_folder):
+    def land(part: int) -> None:
+        for name in TABLES:
+            os.makedirs(f"{tmp_folder}/{name}.parquet", exist_ok=True)
+            rows = pq.read_table(f"{sf001}/{name}.parquet")
+            rows = rows.take(list(range(part, min(rows.num_rows, 4000), 2)))
+            pq.write_table(rows, f"{tmp_folder}/{name}.parquet/part-{part}.parquet")
+
+    for part in (0, 1):
+        land(part)
+        for stream, batch in STREAMS.items():
+            if part and stream is runs.stream_thread_requests:
+                continue  # what was answered before the log grew stays as it was shown
+            got, want = stream(spark, tmp_folder), batch(spark, tmp_folder)
+            assert as_multiset(got.select(want.columns).collect()) == as_multiset(want.collect()), stream.__name__
+        recorded = runs.stream_record_outgoing(spark, tmp_folder).count()
+        assert recorded == runs.send_receipts(spark, tmp_folder).where("outcome = 'sent'").count() > 0
+
+
+def test_a_response_that_lands_a_month_late_is_recorded(spark, tmp_folder):
+    # Made-up requests and responses.
+    def land(name: str, *rows: tuple) -> None:
+        spark.createDataFrame(rows, schemas.TABLES[name]).coalesce(1).write.mode("append").parquet(f"{tmp_folder}/{name}")
+
+    def run() -> list[str]:
+        requests, answers = (stream_table(spark, f"{tmp_folder}/{name}", name, 1) for name in ("outbox", "responses"))
+        streams.run_until_caught_up(streams.record_outgoing(requests, answers, f"{tmp_folder}/state"))
+        return sorted(row.message_id for row in streams.recorded_outgoing(spark, f"{tmp_folder}/state").collect())
+
+    land("outbox", (1, ts("2024-03-01 10:00:00"), "+15550000001", "hi", True),
+         (2, ts("2024-03-01 10:00:00"), "+15550000001", "ho", True))
+    land("responses", (2, ts("2024-03-01 10:00:01"), 200, '{"id":"x","id":"y"}'),
+         (3, ts("2024-03-01 10:00:01"), 200, '{"id":"early"}'))
+    assert run() == ["y"]
+    land("responses", (1, ts("2024-04-02 10:00:00"), 200, '{"id":"late"}'), (2, ts("2024-03-01 10:00:01"), 200, '{"id":"x","id":"y"}'))
+    land("outbox", (3, ts("2024-03-01 10:00:00"), "+15550000003", "ha", True))
+    assert run() == run() == ["early", "late", "y"]
