@@ -10,6 +10,8 @@ tables with Spark.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from inboxlens.operators import (
     activity, approx, delivery, identity, inbox, marking, outbox, quality, reports, threads,
 )
 from inboxlens.plans import jobs
+from inboxlens.plans.sharedlog import SharedLog
 from inboxlens.session import job_path, scratch_path
 from inboxlens.sources.tables import Tables, table_path
 from inboxlens.streaming import jobs as streams
@@ -228,6 +231,19 @@ def refresh_inbox(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_inbox(t, job_path(spark, "refresh-inbox", t.path("outbox")), scratch_path(spark, "inbox"))
 
 
+def shared_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log after three jobs changed it at the same time: two record sends, one applies mark-read requests."""
+    t = Tables(spark, folder)
+    log = SharedLog(spark, scratch_path(spark, "shared-log"))
+    log.create(t.messages)
+    with ThreadPoolExecutor(3) as pool:
+        started = [pool.submit(log.record_sends, t.outbox, t.responses), pool.submit(log.apply_marks, t.mark_requests),
+                   pool.submit(log.record_sends, t.outbox, t.responses)]
+    for job in started:
+        job.result()
+    return log.messages()
+
+
 def unify_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored number with its unified form; both tables are written with unified numbers."""
     t = Tables(spark, folder)
