@@ -23,25 +23,23 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
     """For every turn (conv_id, turn, span, hash1-4), the count and sums of hashes up to it.
 
     Sums are made per span of turns first, so that a very long conversation is no single
-    task's work. ``all_turns`` and ``n_parts`` are the numbers of turns and spans in the
-    conversation.
+    task's work. ``all_turns`` is the number of turns in the conversation.
     """
     names = dict(zip(SUMS, ["1", "hash1", "hash2", "hash3", "hash4"]))
     spans = turns.groupBy("conv_id", "span").agg(*(F.sum(F.expr(e).cast("long")).alias(n) for n, e in names.items()))
     earlier = Window.partitionBy("conv_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(
         "conv_id", "span", F.sum("n_turns").over(Window.partitionBy("conv_id")).alias("all_turns"),
-        F.count("*").over(Window.partitionBy("conv_id")).cast("int").alias("n_parts"),
         *(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_before") for n in SUMS))
     own = Window.partitionBy("conv_id", "span").orderBy("turn")  # turns with one number count together
     running = turns.select("conv_id", "span", *(F.sum(F.expr(e).cast("long")).over(own).alias(n)
                                                 for n, e in names.items()))
     return running.join(spans, ["conv_id", "span"]).select(
-        "conv_id", "all_turns", "n_parts", *((F.col(n) + F.col(f"{n}_before")).alias(n) for n in SUMS))
+        "conv_id", "all_turns", *((F.col(n) + F.col(f"{n}_before")).alias(n) for n in SUMS))
 
 
 def maximal_conversations(conversations: DataFrame) -> DataFrame:
-    """The ids and numbers of parts of conversations that are not the beginning of a longer one.
+    """The ids of conversations that are not the beginning of a longer one.
 
     Two conversations begin alike if the numbers, roles and texts of their turns are the same
     up to some turn; running sums of 128-bit hashes stand for them. Of equal conversations,
@@ -54,17 +52,16 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     prefixes = saved(turn_prefixes(saved(turns, "turns")), "prefixes")
     inner = prefixes.where("n_turns < all_turns").select(SUMS).distinct()
     whole = prefixes.where("n_turns = all_turns").groupBy(SUMS).agg(
-        F.min("conv_id").alias("conv_id"), F.min("n_parts").alias("n_parts"))  # equal ones have equally many
-    return whole.join(inner, SUMS, "left_anti").select("conv_id", "n_parts")
+        F.min("conv_id").alias("conv_id"))
+    return whole.join(inner, SUMS, "left_anti").select("conv_id")
 
 
 def chat_texts(conversations: DataFrame) -> DataFrame:
     """Render every conversation that no longer one begins with.
 
-    Takes (conv_id, turn, role, text); other columns are ignored. Returns (conv_id, part,
-    n_parts, n_turns, text). A conversation has one part for each span of 1024 turn numbers, so
-    nearly always one; its ``n_parts`` parts in order are its text. Turns are ordered by number, those without one
-    first, and ties by role and text. A null role is ``unknown``, a null text empty. Rows
+    Takes (conv_id, turn, role, text); other columns are ignored. Returns (conv_id, n_turns,
+    text), one row for a conversation. Turns are ordered by number, those without one first,
+    and ties by role and text. A null role is ``unknown``, a null text empty. Rows
     without ``conv_id`` are left out. Marks of the template inside texts are broken up, so that
     no text can pose as another turn.
     """
@@ -75,7 +72,9 @@ def chat_texts(conversations: DataFrame) -> DataFrame:
     turns = F.array_sort(F.collect_set("said"))
     lines = F.transform("turns", lambda t: F.concat(
         F.lit(OPEN), t["role"], F.lit("\n"), t["text"], F.lit(CLOSE + "\n")))
-    return (kept.select("conv_id", "n_parts", F.floor(number / SPAN).alias("part"), said.alias("said"))
-            .groupBy("conv_id", "part", "n_parts").agg(turns.alias("turns"))
-            .select("conv_id", "part", "n_parts", F.size("turns").alias("n_turns"),
-                    F.array_join(lines, "").alias("text")))
+    return (kept.select("conv_id", F.floor(number / SPAN).alias("part"), said.alias("said"))
+            .groupBy("conv_id", "part").agg(turns.alias("turns"))
+            .select("conv_id", F.size("turns").alias("n_turns"),
+                    F.struct("part", F.array_join(lines, "").alias("text")).alias("said"))
+            .groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), F.array_join(
+                F.array_sort(F.collect_list("said"))["text"], "").alias("text")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +13,6 @@ WIDTHS = (2, 3, 4)  # bytes that a filter spans
 FILTERS = 12  # filters per width
 EMBEDDING = 8  # numbers per byte value
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def labelled_windows(docs: DataFrame, per_language: int = 500, per_document: int = 3,
@@ -149,7 +146,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
     def start():
         def identify(texts: list[str | None]) -> dict[str, list]:
             labels, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-            known = [k for k, text in enumerate(texts) if text and model.labels and LETTER.search(text)]
+            known = [k for k, text in enumerate(texts) if text and model.labels and any(map(str.isalpha, text))]
             if known:
                 rows, owner, filled = text_windows([texts[k] for k in known])
                 sums = np.zeros((len(known), len(model.labels)))

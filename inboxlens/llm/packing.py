@@ -145,9 +145,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, task_pieces: int = TASK_PIECES
 
 
 def sequences(pieces: DataFrame, placed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The ids of every sequence: join placed pieces with their ids (both from this module)."""
+    """The ids of every sequence: join placed pieces with their ids (both from this module).
+
+    Documents that repeat, as after a mix of sources, have the same pieces, each placed on its own.
+    """
     keys = [id_column, "piece"]
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(parts, F.lit(b""), lambda made, part: F.concat(made, part["ids"]))
-    return (placed.select(*keys, "sequence_id", "offset").join(pieces.select(*keys, "ids"), keys)
+    return (placed.select(*keys, "sequence_id", "offset").join(pieces.select(*keys, "ids").dropDuplicates(keys), keys)
             .groupBy("sequence_id").agg(ids.alias("ids")))

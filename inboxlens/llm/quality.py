@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from inboxlens.llm.common import map_slices
 
 SYMBOLS = "#*$%&|<>"
-SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？", "؟", "।", ":", ";", '"', "'", "”", "’", "»", ")", "]")
+SENTENCE_MARKS = (".", "!", "?", "…", "。", "！", "？", "؟", "۔", "।", "॥", "։", "።", "។", "။", "՞", "՜")
+SENTENCE_ENDS = (*SENTENCE_MARKS, ":", ";", '"', "'", "”", "’", "»", ")", "]")
 
 # Phrases of lines that pages repeat around their content: licences, rights, cookies, sharing.
 BOILERPLATE = (
@@ -19,9 +20,6 @@ BOILERPLATE = (
     "this site uses cookies",
 )
 
-# Words of a line among which a repeated phrase is looked for: a longer stretch of any text repeats more.
-STRETCH = 5000
-
 MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
             "n_repeat_words": "long", "base_failed": "boolean", "kept": "boolean"}
 
@@ -32,7 +30,7 @@ def clean_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """Measure every text, remove its bad lines and reject it if too much was lost.
 
     A line is bad if it is a menu, full of symbols, shouted, long without the end of a
-    sentence, one phrase over and over, a copy of an earlier line, or boilerplate: phrases
+    sentence (in texts that mark any), one phrase over and over, a copy of an earlier line, or boilerplate: phrases
     of ``BOILERPLATE`` make up at least a quarter of its words. A document
     fails the base rules with fewer than ``min_words`` words or with over ``max_repeated``
     percent of its words in repeated three-word windows. It is kept if it passes them and
@@ -98,9 +96,10 @@ def clean_lines(text: str | None) -> tuple[str | None, int]:
         return None, 0
     good, seen, lost = [], set(), 0
     noticed = boilerplate_words(text) > 0
+    marked = any(mark in text for mark in SENTENCE_MARKS)
     for line in text.split("\n"):
         words = line.split()
-        if words and (line in seen or is_bad(line, words) or noticed and 4 * boilerplate_words(line) >= len(words)):
+        if words and (line in seen or is_bad(line, words, marked) or noticed and 4 * boilerplate_words(line) >= len(words)):
             lost += sum(map(len, words))
         else:
             good.append(line)
@@ -108,21 +107,24 @@ def clean_lines(text: str | None) -> tuple[str | None, int]:
     return ("\n".join(good) if lost else text), lost
 
 
-def is_bad(line: str, words: list[str]) -> bool:
-    """Whether a line is no part of running text."""
+def is_bad(line: str, words: list[str], marked: bool = True) -> bool:
+    """Whether a line is no part of running text, which ends its sentences with marks if ``marked``."""
     n = len(words)
-    if 5 * sum(map(line.count, SYMBOLS)) > n:  # a menu, table or line noise
+    symbols = sum(map(line.count, SYMBOLS))
+    if symbols > 1 and 5 * symbols > n:  # a menu, table or line noise
         return True
     if n >= 5 and (line.isupper() or is_one_phrase(words)):  # shouted, or one phrase again and again
         return True
-    return n >= 15 and not any(word.endswith(SENTENCE_ENDS) for word in words)  # no sentence ends in it
+    return marked and n >= 15 and not any(word.endswith(SENTENCE_ENDS) for word in words)  # no sentence ends in it
 
 
 def is_one_phrase(words: list[str]) -> bool:
-    """Whether few words make up the line and most of them lie in repeated three-word windows."""
+    """Whether few words make up the line and one in 50 begins the same three-word window.
+
+    In running text of any length, no three words are nearly that frequent.
+    """
     n = len(words)
-    return 4 * len(set(words)) < n and 2 * sum(
-        repeated_words(words[at:at + STRETCH]) for at in range(0, n, STRETCH)) > n
+    return 4 * len(set(words)) < n and 50 * max(Counter(zip(words, words[1:], words[2:])).values()) >= n
 
 
 def boilerplate_words(text: str) -> int:

@@ -161,7 +161,8 @@ def keep_one(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     is_first = F.col("id").eqNullSafe(F.col("component_id"))
     first = saved(checked.join(label, "print").groupBy(F.col("id").alias("first"))
                   .agg(F.count("*").alias("rows"), F.max(is_first).alias("stays")).where("stays"), "first")
-    has_id = F.col(id_column).eqNullSafe(F.col("first"))
+    first = first.select(F.col("first").alias("_first_id"), "rows")  # a name that no column of docs has
+    has_id = F.col(id_column).eqNullSafe(F.col("_first_id"))
     kept = docs.join(first.where("rows = 1"), has_id, "left_semi")
     if first.where("rows > 1").isEmpty():
         return kept

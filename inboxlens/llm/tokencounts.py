@@ -40,8 +40,8 @@ def piece_counts(model_file: str, words: list[str]) -> list[int]:
 
 
 def words_of(text: str | None) -> Counter:
-    """How often each word is in a text; the model puts a space before the first."""
-    return Counter(WORD.findall(" " + text)) if text else Counter()
+    """How often each word is in a text; the model puts a space before the first, and takes ▁ for one."""
+    return Counter(WORD.findall(" " + text.replace("▁", " "))) if text else Counter()
 
 
 def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096, id_column: str = "doc_id",

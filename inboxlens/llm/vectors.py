@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +13,7 @@ from inboxlens.llm.common import saved
 
 BLOCK_ROWS = 16_384  # vectors that a task searches
 QUERY_ROWS = 4_096  # queries that it answers
+MOST = 10**38 - 1  # scores beyond this rank alike
 FIRST_DEPTH = 32  # entries of each list that a search reads first; then as many again, and so on
 
 
@@ -86,7 +89,8 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, id_column:
     of each are merged. Returns (query_id, rank, vec_id, score), ties to the smaller id; fewer
     rows if there are fewer. A row is never compared with rows of its own id. Repeated rows count once. Rows without an
     id and vectors that are null or hold nulls or non-finite numbers take no part. Shorter
-    vectors count as ending in zeros. Scores beyond 64 bits are cut to the nearest long.
+    vectors count as ending in zeros. Scores rank by up to 38 digits; those beyond 64 bits are
+    returned as the nearest long.
     """
     fine = F.forall(vector_column, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
     rows = table.where(fine & F.col(id_column).isNotNull()).select(
@@ -116,11 +120,13 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, id_column:
                 found, scores = lists.search(query, own_id, k)
                 made["query_id"] += [own_id] * len(found)
                 made["vec_id"] += found.tolist()
-                made["score"] += [min(max(int(s), -2**63), 2**63 - 1) for s in scores]
-        return pa.table({name: pa.array(values, pa.int64()) for name, values in made.items()})
+                made["score"] += [min(max(int(s), -MOST), MOST) for s in scores]
+        return pa.table([*(pa.array(made[name], pa.int64()) for name in ("query_id", "vec_id")),
+                         pa.array(list(map(Decimal, made["score"])), pa.decimal128(38, 0))], names=list(made))
 
     found = (searched.groupBy("group", "block").cogroup(queries.groupBy("group", "block"))
-             .applyInArrow(search, "query_id long, vec_id long, score long"))
+             .applyInArrow(search, "query_id long, vec_id long, score decimal(38, 0)"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            .select("query_id", "rank", "vec_id",
+                    F.greatest(F.least("score", F.lit(2**63 - 1)), F.lit(-2**63)).cast("long").alias("score")))

@@ -105,6 +105,8 @@ def _members(stream, start: int, end: int) -> Iterator[bytes]:
                     if found != b"WARC/1."[:len(found)]:
                         raise zlib.error("not a record")
                 if not member.eof and not (given := stream.read(READ_BYTES)):
+                    if len(found) < 7:
+                        raise zlib.error("not a record")
                     raise EOFError(f"a record at byte {at} is cut off")
         except zlib.error:
             # The bytes after the false start are looked through again.

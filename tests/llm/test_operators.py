@@ -199,7 +199,7 @@ def test_token_counts_equal_the_model(docs, no_docs, monkeypatch):
     assert tokencounts.count_tokens(no_docs, file).count() == 0
 
 
-@pytest.mark.parametrize("scale", [1.0, 1e9])
+@pytest.mark.parametrize("scale", [1.0, 1e7, 1e9])
 def test_nearest_vectors_match_all_scores(spark, monkeypatch, scale):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 400)
     draw = np.random.default_rng(4)
@@ -212,7 +212,8 @@ def test_nearest_vectors_match_all_scores(spark, monkeypatch, scale):
     want = set()
     for q in range(0, 900, 100):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), k) for k, v in enumerate(whole) if k != q)
-        want |= {(q, rank + 1, k, -score) for rank, (score, k) in enumerate(scores[:20])}
+        # Scores that no long can hold come as the nearest one, but rank by their size.
+        want |= {(q, rank + 1, k, min(-score, 2**63 - 1)) for rank, (score, k) in enumerate(scores[:20])}
     got = vectors.nearest_vectors(rows, F.col("vec_id") % 100 == 0, k=20).collect()
     assert {tuple(row) for row in got} == want and len(got) == len(want)
     assert vectors.nearest_vectors(rows.limit(0), F.lit(True)).count() == 0
@@ -251,23 +252,22 @@ def test_chats_keep_maximal_conversations(spark, monkeypatch):
     rows = [(conv, turn, *said, "x") for conv, said_all in logged.items() for turn, said in enumerate(said_all)]
     rows += rows[:3] + [(None, 0, "user", "lost", "x")]
     table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, part string")
-    texts = {}
-    for row in chats.chat_texts(table).orderBy("conv_id", "part").collect():
-        texts[row.conv_id] = texts.get(row.conv_id, "") + row.text
+    texts = {row.conv_id: row.text for row in chats.chat_texts(table).collect()}
     assert set(texts) == {1, 5, 6}
     assert texts[1] == "".join(f"<|im_start|>{role}\n{text or ''}<|im_end|>\n" for role, text in talk)
     assert texts[6].count("<|im_end|>") == 1
     assert chats.chat_texts(table.limit(0)).count() == 0
 
 
-def test_every_chat_row_tells_the_number_of_parts(spark):
-    # Turns made up for the test; the second conversation has a gap and a turn without a number.
-    turns = [(1, 0), (1, 1)] + [(2, turn) for turn in (None, 0, 1, 1023, 1024, 5000)]
-    table = spark.createDataFrame([(*turn, "user", "hello") for turn in turns],
+def test_every_conversation_is_one_row(spark):
+    # Turns made up for the test: numbered by time stamp, very many, and with gaps.
+    turns = [(1, 1_700_000_000 + 86_400 * k) for k in range(4)] + [(2, turn) for turn in (None, 0, 1, 1023, 1024, 5000)]
+    turns += [(3, turn) for turn in range(5000)]
+    table = spark.createDataFrame([(*turn, "user", f"{turn[1]}") for turn in turns],
                                   "conv_id long, turn int, role string, text string")
-    rows = chats.chat_texts(table).orderBy("conv_id", "part").collect()
-    assert [(row.conv_id, row.n_parts, row.n_turns) for row in rows] == [
-        (1, 1, 2), (2, 4, 1), (2, 4, 3), (2, 4, 1), (2, 4, 1)]
+    rows = {row.conv_id: row for row in chats.chat_texts(table).collect()}
+    assert {key: row.n_turns for key, row in rows.items()} == {1: 4, 2: 6, 3: 5000}
+    assert rows[3].text == "".join(f"<|im_start|>user\n{turn}<|im_end|>\n" for turn in range(5000))
 
 
 def test_quality_measures_and_rules(spark, docs, no_docs):
@@ -298,3 +298,37 @@ def test_prose_may_mention_boilerplate_phrases():
     assert quality.clean_lines(text) == (text, 0)
     notices = ["Read more", "Privacy policy | Terms of use", "Copyright (c) Example. All rights reserved."]
     assert quality.clean_lines("\n".join([text, *notices]))[0] == text
+
+
+def test_quality_rules_fit_other_scripts_and_single_symbols():
+    urdu, armenian, thai = ("یہ ایک جملہ ہے۔ اور یہ دوسرا لمبا جملہ ہے جو کئی الفاظ پر مشتمل ہے اور ختم ہوتا ہے۔",
+                            "Սա երկար նախադասություն է որը բաղկացած է շատ տարբեր հայերեն բառերից և ավարտվում է այստեղ հիմա այսպես։",
+                            "นี่ คือ ประโยค ที่ ไม่มี เครื่องหมาย ใด ใด และ ยาว มาก กว่า สิบ ห้า คำ แน่นอน เลย")
+    for text in (urdu, armenian, thai, "It cost $5.", "# Introduction"):
+        assert quality.clean_lines(text) == (text, 0)
+
+
+def test_language_of_texts_without_letters_is_undetermined(spark, docs):
+    model = language.train_language_model(docs.withColumn("lang", F.lit("en")))
+    rows = [(0, "½ ² ①"), (1, "12 _ %"), (2, "½ a")]
+    found = language.identify_language(spark.createDataFrame(rows, "doc_id long, text string"), model)
+    assert {row.doc_id: row.lang_pred for row in found.collect()} == {0: "und", 1: "und", 2: "en"}
+
+
+def test_the_space_mark_of_the_model_counts_as_a_space(spark):
+    from sentencepiece import SentencePieceProcessor
+    draw, file = random.Random(8), tokenizer("piece_bpe_32k.model")
+    texts = ["▁ ▁ ▁", "▁", *("".join(draw.choices("▁▁ ab\nThé.", k=draw.randrange(14))) for _ in range(500))]
+    model = SentencePieceProcessor(model_file=file)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row.doc_id: (row.n_bytes, row.n_tokens) for row in tokencounts.count_tokens(table, file).collect()}
+    assert got == {k: (len(text.encode()), len(model.encode(text))) for k, text in enumerate(texts)}
+
+
+def test_bytes_like_a_record_start_at_the_end_of_an_archive(spark, tmp_path):
+    # A sound record, then bytes made up to look like the start of another one.
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <a:1>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    content = gzip.compress(record) + b"\x1f\x8b\x08\x00\x00"
+    (tmp_path / "x.warc.gz").write_bytes(content)
+    table = spark.createDataFrame([(str(tmp_path / "x.warc.gz"), len(content))], "path string, length long")
+    assert [bytes(row.payload) for row in warc.read_archives(table).collect()] == [b"hi"]
