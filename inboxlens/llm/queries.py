@@ -36,8 +36,12 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def place_documents(docs: DataFrame) -> DataFrame:
     """Tokenize documents and place their pieces in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"), capacity=2048, end_id=0)
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048)
+    return packing.pack(document_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048)
+
+
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of documents, in pieces of at most 2048."""
+    return packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"), capacity=2048, end_id=0)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
