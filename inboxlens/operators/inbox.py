@@ -84,6 +84,29 @@ def stats_partials(messages: DataFrame) -> DataFrame:
                  F.count_if(is_outgoing()).alias("outgoing_rows")))
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Fewer ``stats_partials`` rows that say the same about the log, whatever rows come later.
+
+    A reply only ever moves the read horizon on. So unread rows behind it become one row per
+    number, at the latest of their times, and outgoing rows one row at the horizon.
+    """
+    merged = partials.groupBy("phone_number", "received_at").agg(
+        *(F.sum(name).alias(name) for name in ("unread_incoming", "unread_rows", "outgoing_rows")))
+    keyed = F.col("phone_number").isNotNull() & F.col("received_at").isNotNull()
+    horizon = (merged.where((F.col("outgoing_rows") > 0) & keyed)
+               .groupBy("phone_number").agg(F.max("received_at").alias("last_sent_at")))
+    unread = _with_horizon(merged.where("unread_rows > 0"), horizon)
+    behind = F.coalesce(F.col("received_at") <= F.col("last_sent_at"), F.lit(False))
+    seen = unread.where(behind).groupBy("phone_number").agg(
+        F.max("received_at").alias("received_at"), F.sum("unread_incoming").alias("unread_incoming"),
+        F.sum("unread_rows").alias("unread_rows"))
+    zero = F.lit(0).cast("long")
+    return (unread.where(~behind).select("phone_number", "received_at", "unread_incoming", "unread_rows", zero.alias("outgoing_rows"))
+            .unionByName(seen.withColumn("outgoing_rows", zero))
+            .unionByName(horizon.select("phone_number", F.col("last_sent_at").alias("received_at"), zero.alias("unread_incoming"),
+                                        zero.alias("unread_rows"), F.lit(1).cast("long").alias("outgoing_rows"))))
+
+
 def stats_from_partials(partials: DataFrame) -> DataFrame:
     """``conversation_stats`` computed from (possibly repeated) ``stats_partials`` rows."""
     merged = (partials.groupBy("phone_number", "received_at")

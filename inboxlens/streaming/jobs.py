@@ -26,7 +26,7 @@ from inboxlens.functions.timecols import utc_day
 from inboxlens.operators import inbox, marking, outbox, threads
 from inboxlens.sources import schemas
 from inboxlens.sources.tables import conform
-from inboxlens.sources.writers import append_batch, read_batches
+from inboxlens.sources.writers import append_batch, append_merged, read_batches, read_merged
 
 STATS_PARTIALS = "phone_number string, received_at timestamp_ntz, unread_incoming long, " \
                  "unread_rows long, outgoing_rows long"
@@ -78,14 +78,13 @@ def conversation_stats(log_stream: DataFrame, state: str,
                        available_now: bool = True) -> StreamingQuery:
     """Keep per-(number, time) partial counts of the log as it streams in."""
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        append_batch(inbox.stats_partials(df), f"{state}/stats", batch_id)
+        append_merged(inbox.stats_partials(df), f"{state}/stats", batch_id, _schema_of(STATS_PARTIALS), inbox.merge_partials)
     return _start(log_stream, on_batch, state, "stats", available_now)
 
 
 def current_conversation_stats(spark: SparkSession, state: str) -> DataFrame:
     """Conversation statistics over every row streamed so far."""
-    return inbox.stats_from_partials(read_batches(spark, f"{state}/stats",
-                                                  _schema_of(STATS_PARTIALS)))
+    return inbox.stats_from_partials(read_merged(spark, f"{state}/stats", _schema_of(STATS_PARTIALS)))
 
 
 def current_active_conversations(spark: SparkSession, state: str,
@@ -102,8 +101,8 @@ def unread_messages(log_stream: DataFrame, state: str,
     because a later reply can remove them.
     """
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        append_batch(inbox.stats_partials(df.where(F.col("direction") == "outgoing")),
-                     f"{state}/unread_horizon", batch_id)
+        append_merged(inbox.stats_partials(df.where(F.col("direction") == "outgoing")), f"{state}/unread_horizon",
+                      batch_id, _schema_of(STATS_PARTIALS), inbox.merge_partials)
         unread_in = (df.where((F.col("direction") == "incoming") & F.col("read_at").isNull())
                      .select("phone_number", "message", "received_at", "message_id"))
         append_batch(unread_in, f"{state}/candidates", batch_id)
@@ -113,7 +112,7 @@ def unread_messages(log_stream: DataFrame, state: str,
 def current_unread_messages(spark: SparkSession, state: str, contacts: DataFrame,
                             limit: int = 30) -> DataFrame:
     """The unread feed over every row streamed so far."""
-    partials = read_batches(spark, f"{state}/unread_horizon", _schema_of(STATS_PARTIALS))
+    partials = read_merged(spark, f"{state}/unread_horizon", _schema_of(STATS_PARTIALS))
     horizon = (partials.where((F.col("outgoing_rows") > 0) & F.col("phone_number").isNotNull()
                               & F.col("received_at").isNotNull())
                .groupBy("phone_number").agg(F.max("received_at").alias("last_sent_at")))

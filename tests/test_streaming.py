@@ -10,7 +10,7 @@ import pytest
 
 from inboxlens.operators import inbox, marking, outbox, threads
 from inboxlens.plans import runs
-from inboxlens.sources import schemas
+from inboxlens.sources import schemas, writers
 from inboxlens.sources.tables import read_table
 from inboxlens.streaming import jobs as streams
 from inboxlens.streaming.sources import stream_table
@@ -107,6 +107,27 @@ def test_outbox_streams_match_batch(spark, sf001, tmp_folder):
     assert recorded.count() == sent
 
 
+def test_partials_are_merged_as_they_pile_up(spark, sf001, tmp_folder, monkeypatch):
+    monkeypatch.setattr(writers, "BRANCH", 3)
+    staged = _split(f"{sf001}/sms_messages.parquet", f"{tmp_folder}/staged", 11)
+    os.makedirs(f"{tmp_folder}/landing")
+    state, schema = f"{tmp_folder}/state", streams._schema_of(streams.STATS_PARTIALS)
+    contacts = read_table(spark, f"{sf001}/contacts.parquet", "contacts")
+    for part in (range(7), range(7, 11)):  # every part holds replies that come late for the ones before
+        _land(staged, f"{tmp_folder}/landing", part)
+        source = stream_table(spark, f"{tmp_folder}/landing", "sms_messages", max_files_per_trigger=1)
+        streams.run_until_caught_up(streams.conversation_stats(source, state), streams.unread_messages(source, state))
+        log = read_table(spark, f"{tmp_folder}/landing", "sms_messages")
+        assert as_multiset(streams.current_conversation_stats(spark, state).collect()) == \
+            as_multiset(inbox.conversation_stats(log).collect())
+        assert as_multiset(streams.current_unread_messages(spark, state, contacts, 1000).collect()) == \
+            as_multiset(inbox.unread_messages(log, contacts, 1000).collect())
+    labels = {name.removeprefix("batch=") for name in os.listdir(f"{state}/stats") if name.startswith("batch=")}
+    assert labels == {*map(str, range(11)), "merged1_0", "merged1_3", "merged1_6", "merged2_0"}
+    single = inbox.stats_partials(log).count()
+    assert writers.read_merged(spark, f"{state}/stats", schema).count() < 0.7 * single
+
+
 def test_replayed_batch_is_not_counted_twice(spark, sf001, tmp_folder):
     staged = _split(f"{sf001}/sms_messages.parquet", f"{tmp_folder}/landing", 3)
     state = f"{tmp_folder}/state"
