@@ -13,59 +13,60 @@ from inboxlens.llm.common import saved
 
 BLOCK_ROWS = 16_384  # vectors that a task searches
 QUERY_ROWS = 4_096  # queries that it answers
+TOGETHER = 256  # queries that read the lists together
 MOST = 10**38 - 1  # scores beyond this rank alike
-FIRST_DEPTH = 32  # entries of each list that a search reads first; then as many again, and so on
+FIRST_DEPTH = 32  # entries of each list that a search reads first
 
 
 class SortedLists:
-    """The vectors of a block with every component's values in ascending and descending order."""
+    """The vectors of a block, in the order in which its sorted components bring them up.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        rising = np.argsort(vectors, axis=0, kind="stable")
-        self.order = np.hstack([rising, rising[::-1]])
-        self.values = np.take_along_axis(np.hstack([vectors, vectors]), self.order, axis=0)
-
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors, ties to smaller ids, without the query's own.
+    Every component has two lists of all rows, from its largest value down and from its smallest
+    up. A row comes up at the least depth that it has in any of them.
+    """
 
-        Reads the lists from the ends that score highest and scores each vector that comes up.
-        Stops when the k-th best score is above what any vector not yet seen can reach.
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        rows = len(ids)
+        by_id = np.argsort(ids, kind="stable")
+        self.ids, vectors = ids[by_id], vectors[by_id]
+        order = np.argsort(vectors, axis=0, kind="stable")
+        self.rising = np.take_along_axis(vectors, order, axis=0)
+        rank = np.empty_like(order)
+        np.put_along_axis(rank, order, np.arange(rows)[:, None], axis=0)
+        depth = np.minimum(rank, rows - 1 - rank).min(axis=1, initial=rows)
+        self.place = np.argsort(depth, kind="stable")
+        self.depth, self.vectors = depth[self.place], vectors[self.place]
+
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` best rows of each query, ties to smaller ids, without those of its own id.
+
+        All queries read the lists together, ``FIRST_DEPTH`` entries at first and twice as many each
+        time, and score the rows that come up. A query ends when its k-th best score is above what
+        any row not yet seen can reach. Returns (query's position, id, score).
         """
-        rows, used = len(self.ids), np.flatnonzero(query)
-        lists = used + np.where(query[used] > 0, query.shape[0], 0)
-        seen = self.ids == own_id
-        ids, scores = np.zeros(0, "i8"), np.zeros(0)
-        at, depth = 0, FIRST_DEPTH
-        while at < rows:
-            to = min(rows, at + depth) if len(used) else rows
-            # Beyond an eighth of the lists, most vectors have come up: all others are scored.
-            to = rows if to > rows // 8 else to
-            if to == rows:
-                new = np.flatnonzero(~seen)
-            else:
-                new = np.unique(self.order[at:to, lists])
-                new = new[~seen[new]]
-            seen[new] = True
-            ids = np.append(ids, self.ids[new])
-            scores = np.append(scores, self.vectors[new] @ query)
-            if len(ids) > k:
-                least = np.partition(scores, -k)[-k]
-                ids, scores = ids[scores >= least], scores[scores >= least]
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-            if to < rows and len(ids) == k and scores.min() > self.values[to - 1, lists] @ query[used]:
-                break
+        rows = len(self.ids)
+        # Score and id in one number, so that no two rows of a query tie.
+        best = np.full((len(queries), k), -np.inf, queries.dtype)
+        open_, at, depth = np.arange(len(queries)), 0, FIRST_DEPTH
+        while at < rows and len(open_):
+            to = int(np.searchsorted(self.depth, depth)) if depth < rows else rows
+            place, asking = self.place[at:to], queries[open_]
+            marks = asking @ self.vectors[at:to].T * rows + (rows - 1 - place)
+            marks[self.ids[place] == own_ids[open_, None]] = -np.inf
+            marks = np.hstack([best[open_], marks])
+            best[open_] = marks = np.partition(marks, -k, axis=1)[:, -k:]
+            if to < rows:
+                reach = (np.maximum(asking, 0) @ self.rising[rows - depth - 1]
+                         + np.minimum(asking, 0) @ self.rising[depth])
+                open_ = open_[marks[:, 0] < (reach + 1) * rows]
             at, depth = to, 2 * depth
-        return ids, scores
+        found, column = np.nonzero(best > -np.inf)
+        marks = best[found, column]
+        return found, self.ids[rows - 1 - (marks % rows).astype("i8")], marks // rows
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Components times 64, rounded down; shorter vectors end in zeros.
-
-    Numbers of any size stay exact: where a score could exceed a double's 53 bits, Python's
-    whole numbers are used.
-    """
+    """Components times 64, rounded down; shorter vectors end in zeros."""
     lengths = np.asarray(column.value_lengths())
     rows = np.zeros((len(column), width))
     rows[np.arange(width) < lengths[:, None]] = np.floor(column.flatten().to_numpy(zero_copy_only=False).astype("f8") * 64)
@@ -73,8 +74,9 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _exact(vectors: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as doubles if these hold every score times the number of rows, else as whole numbers."""
     largest = np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * max(1, vectors.shape[1])
-    if largest < 2**53:
+    if largest * (len(vectors) + 1) < 2**53:
         return vectors, queries
     whole = np.vectorize(int, otypes=[object])
     return whole(vectors), whole(queries)
@@ -116,10 +118,11 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, id_column:
             ids, asking = (t.column("id").to_numpy() for t in (left, right))
             vectors, wanted = _exact(*(_matrix(t.column("vector").combine_chunks(), width) for t in (left, right)))
             lists = SortedLists(ids, vectors)
-            for own_id, query in zip(asking.tolist(), wanted):
-                found, scores = lists.search(query, own_id, k)
-                made["query_id"] += [own_id] * len(found)
-                made["vec_id"] += found.tolist()
+            for at in range(0, len(asking), TOGETHER):
+                own_ids = asking[at:at + TOGETHER]
+                found, near, scores = lists.search(wanted[at:at + TOGETHER], own_ids, k)
+                made["query_id"] += own_ids[found].tolist()
+                made["vec_id"] += near.tolist()
                 made["score"] += [min(max(int(s), -MOST), MOST) for s in scores]
         return pa.table([*(pa.array(made[name], pa.int64()) for name in ("query_id", "vec_id")),
                          pa.array(list(map(Decimal, made["score"])), pa.decimal128(38, 0))], names=list(made))
