@@ -194,18 +194,20 @@ def resolve_contact_names(messages: DataFrame, contacts: DataFrame) -> DataFrame
 
 
 def with_contact_name(df: DataFrame, contacts: DataFrame, phone_col: str = "phone_number",
-                      out: str = "contact_name", null_label: str | None = None) -> DataFrame:
+                      out: str = "contact_name", null_label: str | None = None,
+                      by: str | None = None) -> DataFrame:
     """Add the resolved name of ``phone_col``, keeping the row count.
 
-    ``null_label`` names rows whose number is null (kept null when omitted).
+    ``null_label`` names rows whose number is null (kept null when omitted). Where a number can
+    have many rows, ``by`` names a column that tells them apart: it spreads them over tasks.
     """
-    names = contact_names(contacts).select(F.col("phone_number").alias("_lookup_phone"),
+    names = contact_names(contacts).select(F.col("phone_number").alias(phone_col),
                                            F.col("name").alias("_lookup_name"))
-    joined = df.join(names, F.col(phone_col) == F.col("_lookup_phone"), "left")
+    joined = join_spread(df, names, [phone_col], by) if by else df.join(names, phone_col, "left")
     fallback = F.col(phone_col) if null_label is None else \
         F.coalesce(F.col(phone_col), F.lit(null_label))
     return (joined.withColumn(out, F.coalesce(F.col("_lookup_name"), fallback))
-            .drop("_lookup_phone", "_lookup_name"))
+            .drop("_lookup_name"))
 
 
 def merged_conversation_stats(messages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from inboxlens.functions.phones import (
     SHORT_CODE_MAX_LENGTH, bare_short_code, is_prefixed_short_code,
 )
 from inboxlens.functions.timecols import ts_literal
-from inboxlens.operators.common import is_outgoing
+from inboxlens.operators.common import is_outgoing, join_spread
 from inboxlens.operators.inbox import with_contact_name
 from inboxlens.operators.sequence import next_at_or_after
 from inboxlens.session import checkpoint_root
@@ -84,12 +84,13 @@ def mark_read_many(messages: DataFrame, mark_requests: DataFrame, at) -> DataFra
     """Apply a batch of mark-read requests at one time ``at``.
 
     Targets are the distinct normalised numbers; the log meets them in one
-    left join (broadcast at runtime when the target list is small).
+    left join (broadcast at runtime when the target list is small), in which a
+    busy number's rows are spread over several tasks.
     """
     targets = (mark_requests.select(bare_short_code(F.col("phone")).alias("phone_number"))
                .where(F.col("phone_number").isNotNull()).distinct()
                .withColumn("_target", F.lit(True)))
-    joined = messages.join(targets, "phone_number", "left")
+    joined = join_spread(messages, targets, ["phone_number"], "received_at")
     return _apply_marks(joined, F.col("_target"), ts_literal(at))
 
 
@@ -108,12 +109,13 @@ def _owning_request(messages: DataFrame, mark_requests: DataFrame) -> DataFrame:
                 .where(F.col("phone_number").isNotNull()))
     owner = F.struct(F.col("requested_at").alias("at"), F.col("request_id").alias("id"))
     targets = requests.select("phone_number").distinct()
-    unread = (messages.where(F.col("read_at").isNull())
-              .join(targets, "phone_number", "left_semi"))
+    unread = join_spread(messages.where(F.col("read_at").isNull()), targets, ["phone_number"],
+                         "received_at", "left_semi")
     dated = next_at_or_after(unread.where(F.col("received_at").isNotNull()), requests,
                              ["phone_number"], "received_at", "requested_at", owner, "_owner")
     first = requests.groupBy("phone_number").agg(F.min(owner).alias("_owner"))
-    undated = unread.where(F.col("received_at").isNull()).join(first, "phone_number", "left")
+    undated = join_spread(unread.where(F.col("received_at").isNull()), first, ["phone_number"],
+                          "message_id")
     return dated.unionByName(undated)
 
 
@@ -124,8 +126,9 @@ def _replayed_log(messages: DataFrame, mark_requests: DataFrame, owned: DataFram
     # Unread rows whose number no request targets pass through unchanged.
     targets = (mark_requests.select(bare_short_code(F.col("phone")).alias("phone_number"))
                .where(F.col("phone_number").isNotNull()).distinct())
-    untargeted = (messages.where(F.col("read_at").isNull() & F.col("phone_number").isNotNull())
-                  .join(targets, "phone_number", "left_anti").select(*MESSAGE_COLUMNS))
+    others = messages.where(F.col("read_at").isNull() & F.col("phone_number").isNotNull())
+    untargeted = (join_spread(others, targets, ["phone_number"], "received_at", "left_anti")
+                  .select(*MESSAGE_COLUMNS))
     return marked.unionByName(untouched).unionByName(untargeted)
 
 
@@ -141,7 +144,7 @@ def _acknowledge(mark_requests: DataFrame, owned: DataFrame, contacts: DataFrame
               .agg(F.count(F.lit(1)).alias("marked")))
     reqs = mark_requests.select("request_id", "phone",
                                 bare_short_code(F.col("phone")).alias("target"))
-    named = with_contact_name(reqs, contacts, phone_col="phone", null_label="?")
+    named = with_contact_name(reqs, contacts, phone_col="phone", null_label="?", by="request_id")
     return (named.join(marked, "request_id", "left")
             .select("request_id", "target",
                     F.coalesce(F.col("marked"), F.lit(0)).cast("long").alias("marked"),

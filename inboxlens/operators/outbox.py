@@ -82,7 +82,7 @@ def record_outgoing(messages: DataFrame, outbox: DataFrame, responses: DataFrame
 def send_receipts(outbox: DataFrame, responses: DataFrame, contacts: DataFrame) -> DataFrame:
     """The outcome of every request, a 50-character preview and, for sent
     requests, the receipt text."""
-    outcomes = with_contact_name(send_outcomes(outbox, responses), contacts)
+    outcomes = with_contact_name(send_outcomes(outbox, responses), contacts, by="request_id")
     receipt = F.concat(F.lit("Sent to "), F.col("contact_name"), F.lit(': "'),
                        F.col("preview"), F.lit('"\nMessage ID: '), F.col("message_id"))
     return (outcomes.withColumn("preview", preview(F.col("message")))

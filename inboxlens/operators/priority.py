@@ -119,5 +119,5 @@ def reply_priority_model(messages: DataFrame, contacts: DataFrame,
                 .fillna(0.0, FEATURES))
     scored = model.transform(featured).withColumn(
         "reply_score", vector_to_array("probability")[1])
-    return with_contact_name(scored, contacts).select(
+    return with_contact_name(scored, contacts, by="received_at").select(
         "phone_number", "contact_name", "message_id", "received_at", "reply_score")

@@ -80,7 +80,8 @@ def _collect_lines(rows: DataFrame, group: list[str], order_col: str) -> DataFra
 def _render_requests(requests: DataFrame, lines: DataFrame, contacts: DataFrame,
                      key: str) -> DataFrame:
     """Join collected lines back to every request and render its transcript."""
-    named = with_contact_name(requests, contacts, phone_col="phone", out="_name", null_label="?")
+    named = with_contact_name(requests, contacts, phone_col="phone", out="_name", null_label="?",
+                              by=key)
     joined = named.join(lines, key, "left")
     empty = F.array().cast(T.ArrayType(T.StringType()))
     return (joined.withColumn("_lines", F.coalesce(F.col("_lines"), empty))

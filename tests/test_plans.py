@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
-from inboxlens.operators import activity, inbox, threads
+from inboxlens.operators import activity, inbox, marking, threads
 from inboxlens.sources.tables import read_contacts, read_messages
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -47,3 +50,34 @@ def test_as_of_lookup_emits_no_pairs(tables):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     # The lookup runs as windows over (number, hour bucket), not as a join of rows.
     assert "Window" in plan and "_asof_bucket" in plan
+
+
+@pytest.fixture()
+def plain_shuffles(spark):
+    """Joins by shuffle into 64 partitions, which stay as they are."""
+    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.shuffle.partitions": "64"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_a_busy_number_is_spread_over_tasks(spark, plain_shuffles):
+    # Made-up log: nine of ten rows belong to one number.
+    start = dt.datetime(2024, 1, 1)
+    rows = [(str(k), "incoming", "busy" if k % 10 else f"n{k}", "hi", start + dt.timedelta(minutes=k), None, None, None)
+            for k in range(2000)]
+    log = spark.createDataFrame(rows, "message_id string, direction string, phone_number string, message string, "
+                                      "received_at timestamp_ntz, read_at timestamp_ntz, status string, source string")
+    requests = spark.createDataFrame([("busy",), ("n10",), (None,)], "phone string")
+    contacts = spark.createDataFrame([("busy", "B")], "phone_number string, name string")
+    marked = marking.mark_read_many(log, requests, start)
+    named = inbox.with_contact_name(log, contacts, by="message_id")
+    assert marked.where("read_at IS NOT NULL").count() == 1801
+    assert named.where("contact_name = 'B'").count() == 1800 and named.count() == 2000
+    for joined in (marked, named):
+        largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert largest < 600
