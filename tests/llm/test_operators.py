@@ -103,10 +103,14 @@ def test_word_encoder_equals_the_tokenizer():
     texts = [t or "" for t in ODD_TEXTS] + ["<|endoftext|> A<|endoftext|>", "<|ENDOFTEXT|>"]
     texts += ["".join(draw.choices(signs, k=draw.randrange(40))) for _ in range(2000)]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        encoder = tokens.WordEncoder(tokenizer(name), most=500)
+        encoder = tokens.WordEncoder(tokenizer(name), most=50_000)
         for text in texts:
             want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, (name, text[:80])
+        # Long words without spaces count by their bytes.
+        for k in range(300):
+            encoder.encode(f"{k}" + "中" * 500)
+            assert sum(map(len, encoder.values())) <= 50_000 + 4 * 3 * 503
 
 
 def test_packing_places_every_piece_once(docs, no_docs):
