@@ -1,10 +1,10 @@
 """Conversation threads and their text transcripts.
 
 A thread is the last N messages of one number, read or not, shown oldest
-first. Ranking is per number with a constant limit, which Spark applies as a
-partial top-k before the shuffle, so a busy number contributes at most N rows
-per task. Transcripts join a thread's lines in order with ``array_join`` over
-at most N collected lines per group.
+first. Counts per number and hour tell which hours hold them, so only those
+hours are sorted, each on its own, whatever N and however busy the number.
+Transcripts join a thread's lines in order with ``array_join`` over at most N
+collected lines per group.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inboxlens.functions.text import arrow, minute_stamp, text_or_placeholder, unread_mark
-from inboxlens.operators.common import check_limit, newest_first
+from inboxlens.operators.common import check_limit, join_spread, newest_first
 from inboxlens.operators.inbox import with_contact_name
 from inboxlens.operators.sequence import DEFAULT_BUCKET_SECONDS, time_bucket, last_at_or_before
 
@@ -37,20 +37,37 @@ def thread(messages: DataFrame, phone: str | None, limit: int = DEFAULT_THREAD_L
     return newest.select(position.alias("position"), *THREAD_COLUMNS)
 
 
-def ranked_threads(messages: DataFrame, limit: int) -> DataFrame:
-    """Every non-null number's newest ``limit`` rows with ``_rank`` (1 = newest)."""
-    n = check_limit(limit)
-    w = Window.partitionBy("phone_number").orderBy(*newest_first())
-    return (messages.where(F.col("phone_number").isNotNull())
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= n))
+def ranked_threads(messages: DataFrame, limit: int | Column,
+                   order: list[Column] | None = None) -> DataFrame:
+    """Every non-null number's newest ``limit`` rows with ``_rank`` (1 = newest) and their count ``_size``.
+
+    ``limit`` may be a column that holds the same value in all rows of a number. ``order`` replaces
+    the order of rows; it must begin with the time, newest first, undated rows before all others.
+    """
+    most = limit if isinstance(limit, Column) else F.lit(check_limit(limit))
+    # Undated rows are the newest and form a bucket of their own.
+    bucket = F.coalesce(time_bucket(F.col("received_at"), DEFAULT_BUCKET_SECONDS), F.lit(_UNDATED))
+    rows = messages.where(F.col("phone_number").isNotNull()).withColumn("_bkt", bucket)
+    number = Window.partitionBy("phone_number")
+    newer = F.sum("_n").over(number.orderBy(F.col("_bkt").desc()).rowsBetween(Window.unboundedPreceding, -1))
+    buckets = (rows.groupBy("phone_number", "_bkt")
+               .agg(F.count(F.lit(1)).alias("_n"), F.max(most).alias("_end"))
+               .select("phone_number", "_bkt", F.coalesce(newer, F.lit(0)).alias("_newer"),
+                       F.least(F.sum("_n").over(number), F.col("_end")).alias("_size"))
+               .where(F.col("_newer") < F.col("_size")))
+    w = Window.partitionBy("phone_number", "_bkt").orderBy(*(order or newest_first()))
+    return (rows.join(buckets, ["phone_number", "_bkt"])
+            .withColumn("_place", F.row_number().over(w))
+            .where(F.col("_place") <= most)
+            .withColumn("_rank", F.col("_newer") + F.col("_place"))
+            .where(F.col("_rank") <= F.col("_size"))
+            .drop("_bkt", "_newer", "_place"))
 
 
 def threads(messages: DataFrame, limit: int = DEFAULT_THREAD_LIMIT) -> DataFrame:
     """The last ``limit`` messages of every number, each numbered oldest first."""
-    kept = ranked_threads(messages, limit)
-    size = F.count(F.lit(1)).over(Window.partitionBy("phone_number"))
-    return (kept.withColumn("position", (size - F.col("_rank") + 1).cast("long"))
+    return (ranked_threads(messages, limit)
+            .withColumn("position", (F.col("_size") - F.col("_rank") + 1).cast("long"))
             .select("phone_number", "position", *THREAD_COLUMNS))
 
 
@@ -70,44 +87,44 @@ def render_transcript(name: Column, lines: Column) -> Column:
 
 
 def _collect_lines(rows: DataFrame, group: list[str], order_col: str) -> DataFrame:
-    """Per group: the ``_line`` values ordered by ascending ``order_col``, and their count."""
+    """Per group: the ``_line`` values ordered by ascending ``order_col``."""
     ordered = F.sort_array(F.collect_list(F.struct(F.col(order_col), F.col("_line"))))
     return (rows.groupBy(*group)
-            .agg(ordered.alias("_lines"), F.count(F.lit(1)).alias("shown"))
+            .agg(ordered.alias("_lines"))
             .withColumn("_lines", F.transform("_lines", lambda x: x["_line"])))
 
 
-def _render_requests(requests: DataFrame, lines: DataFrame, contacts: DataFrame,
-                     key: str) -> DataFrame:
-    """Join collected lines back to every request and render its transcript."""
-    named = with_contact_name(requests, contacts, phone_col="phone", out="_name", null_label="?",
-                              by=key)
-    joined = named.join(lines, key, "left")
+def _render_requests(asked: DataFrame, contacts: DataFrame, by: str) -> DataFrame:
+    """Add the transcript of every row's ``_lines`` under the name of its ``phone``."""
+    named = with_contact_name(asked, contacts, phone_col="phone", out="_name", null_label="?", by=by)
     empty = F.array().cast(T.ArrayType(T.StringType()))
-    return (joined.withColumn("_lines", F.coalesce(F.col("_lines"), empty))
-            .withColumn("shown", F.coalesce(F.col("shown"), F.lit(0)).cast("long"))
+    return (named.withColumn("_lines", F.coalesce(F.col("_lines"), empty))
+            .withColumn("shown", F.size("_lines").cast("long"))
             .withColumn("transcript", render_transcript(F.col("_name"), F.col("_lines"))))
 
 
+def _number_lines(kept: DataFrame) -> DataFrame:
+    """Per number: the transcript lines of its ranked rows, oldest first."""
+    lines = kept.withColumn("_line", transcript_line(
+        F.col("direction"), F.col("received_at"), F.col("read_at").isNull(), F.col("message")))
+    # Oldest first: the highest newest-first rank first.
+    return _collect_lines(lines.withColumn("_order", -F.col("_rank")), ["phone_number"], "_order")
+
+
 def thread_transcripts(messages: DataFrame, contacts: DataFrame,
                        limit: int = DEFAULT_THREAD_LIMIT) -> DataFrame:
     """The transcript of every non-null number's last ``limit`` messages."""
-    kept = ranked_threads(messages, limit).withColumn(
-        "_line", transcript_line(F.col("direction"), F.col("received_at"),
-                                 F.col("read_at").isNull(), F.col("message")))
-    # Oldest first: the highest newest-first rank first.
-    lines = _collect_lines(kept.withColumn("_order", -F.col("_rank")), ["phone_number"], "_order")
     numbers = (messages.where(F.col("phone_number").isNotNull())
                .select(F.col("phone_number")).distinct()
                .withColumn("phone", F.col("phone_number")))
-    out = _render_requests(numbers, lines, contacts, "phone_number")
-    return out.select("phone_number", "transcript")
+    asked = numbers.join(_number_lines(ranked_threads(messages, limit)), "phone_number", "left")
+    return _render_requests(asked, contacts, "phone_number").select("phone_number", "transcript")
 
 
 def usable_limit(max_rows: Column, default: int = DEFAULT_THREAD_LIMIT) -> Column:
     """True when the requested row limit (null means the default) is a whole number >= 0."""
     lim = F.coalesce(max_rows, F.lit(float(default)))
-    return ~F.isnan(lim) & (lim >= 0) & (lim == F.floor(lim))
+    return (lim >= 0) & (lim < float("inf")) & (lim == F.rint(lim))
 
 
 def _requests_with_limits(requests: DataFrame) -> DataFrame:
@@ -135,57 +152,28 @@ def _fetch_blocks(spans: DataFrame, ranked: DataFrame, lo: str, hi: str) -> Data
             .drop("_blk"))
 
 
-def _order_key(part: int, rank: Column) -> Column:
-    """Sort key of a transcript line: dated lines (part 0) before undated ones (part 1)."""
-    return F.struct(F.lit(part).alias("part"), rank.alias("rank")).alias("_order")
-
-
 def answer_thread_requests(thread_requests: DataFrame, messages: DataFrame,
                            contacts: DataFrame) -> DataFrame:
     """Answer every logged thread-view request with its transcript.
 
     A request's limit is ``max_rows`` (50 when null); negative or fractional
     limits are rejected and keep a row with null ``shown`` and ``transcript``.
-    The number is used exactly as typed. Undated rows rank newest; dated rows
-    are ranked per number without sorting a whole number in one task, and
-    each request fetches only the rank blocks covering its newest ``limit``.
+    The number is used exactly as typed; undated rows rank newest. A number's
+    lines are fetched and ordered once, up to the largest limit asked for, and
+    each request takes its newest ones from them.
     """
-    reqs = _requests_with_limits(thread_requests)
-    ok = (reqs.where(F.col("status") == "ok")
-          .select("request_id", "phone", "_limit")
-          .withColumn("phone_number", F.col("phone")))
-    wanted = ok.where(F.col("phone").isNotNull()).select("phone_number").distinct()
-    rows = messages.join(wanted, "phone_number", "left_semi")
-    counts = _bucket_counts(rows, DEFAULT_BUCKET_SECONDS)
-    ranked = dated_ranks(rows, counts=counts)
-    undated = (rows.where(F.col("received_at").isNull())
-               .withColumn("_rank", F.row_number().over(
-                   Window.partitionBy("phone_number").orderBy(*newest_first()))))
-    # Conversation sizes from the small bucket counts and the rare undated rows.
-    sizes = (counts.groupBy("phone_number").agg(F.sum("_n").alias("_dated"))
-             .join(undated.groupBy("phone_number").agg(F.count(F.lit(1)).alias("_undated")),
-                   "phone_number", "full")
-             .select("phone_number", F.coalesce(F.col("_dated"), F.lit(0)).alias("_dated"),
-                     F.coalesce(F.col("_undated"), F.lit(0)).alias("_undated")))
-    spans = (ok.join(sizes, "phone_number")
-             .withColumn("_hi", F.col("_dated"))
-             .withColumn("_lo", F.greatest(
-                 F.col("_dated") - (F.col("_limit") - F.col("_undated")) + 1, F.lit(1))))
-    line = transcript_line(F.col("direction"), F.col("received_at"),
-                           F.col("read_at").isNull(), F.col("message"))
-    # Oldest first: dated rows by rank, then undated rows from the oldest
-    # (highest newest-first rank) to the newest.
-    dated_lines = (_fetch_blocks(spans.where(F.col("_limit") > F.col("_undated")),
-                                 ranked, "_lo", "_hi")
-                   .select("request_id", _order_key(0, F.col("_row_rank")), line.alias("_line")))
-    undated_lines = (ok.join(undated, (ok["phone_number"] == undated["phone_number"])
-                             & (undated["_rank"] <= ok["_limit"]))
-                     .select("request_id", _order_key(1, -F.col("_rank")), line.alias("_line")))
-    lines = _collect_lines(dated_lines.unionByName(undated_lines), ["request_id"], "_order")
-    rendered = _render_requests(ok.drop("phone_number"), lines, contacts, "request_id")
-    return (reqs.select("request_id", "status")
-            .join(rendered.select("request_id", "shown", "transcript"), "request_id", "left")
-            .select("request_id", "status", "shown", "transcript"))
+    reqs = _requests_with_limits(thread_requests).withColumn("phone_number", F.col("phone"))
+    most = reqs.groupBy("phone_number").agg(F.max("_limit").alias("_most"))
+    rows = join_spread(messages, most.where(F.col("_most") > 0), ["phone_number"], "received_at", "inner")
+    lines = _number_lines(ranked_threads(rows, F.col("_most")))
+    size = F.size("_lines")
+    shown = F.least(F.col("_limit"), size).cast("int")
+    asked = (join_spread(reqs, lines, ["phone_number"], "request_id")
+             .withColumn("_lines", F.slice("_lines", size - shown + 1, shown)))
+    answered = _render_requests(asked, contacts, "request_id")
+    ok = F.col("status") == "ok"
+    return answered.select("request_id", "status", F.when(ok, F.col("shown")).alias("shown"),
+                           F.when(ok, F.col("transcript")).alias("transcript"))
 
 
 def thread_transcript(messages: DataFrame, contacts: DataFrame, phone: str | None,
@@ -202,13 +190,16 @@ def thread_transcript(messages: DataFrame, contacts: DataFrame, phone: str | Non
     lines = _collect_lines(rows.withColumn("request_id", F.lit(0).cast("long")),
                            ["request_id"], "position")
     request = spark.createDataFrame([(0, phone)], "request_id long, phone string")
-    return _render_requests(request, lines, contacts, "request_id").select("transcript")
+    return _render_requests(request.join(lines, "request_id", "left"), contacts, "request_id").select("transcript")
 
 
 # Rows are ranked oldest first within a number by this order (the exact
 # reverse of the newest-first order), then fetched in blocks of this size.
 _BLOCK = 256
 
+# The time bucket of undated rows, later than any other.
+_UNDATED = 1 << 62
+
 
 def _oldest_first() -> list[Column]:
     return [F.col("received_at").asc_nulls_last(), F.col("message_id").asc_nulls_first(),
@@ -216,26 +207,15 @@ def _oldest_first() -> list[Column]:
             F.col("read_at").desc_nulls_last()]
 
 
-def _bucket_counts(rows: DataFrame, bucket_seconds: int) -> DataFrame:
-    """Dated rows per (number, time bucket): a small table, aggregated map-side."""
-    return (rows.where(F.col("received_at").isNotNull())
-            .groupBy("phone_number",
-                     time_bucket(F.col("received_at"), bucket_seconds).alias("_bkt"))
-            .agg(F.count(F.lit(1)).alias("_n")))
-
-
-def dated_ranks(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                counts: DataFrame | None = None) -> DataFrame:
+def dated_ranks(rows: DataFrame) -> DataFrame:
     """Add ``_rank``: a dated row's position, oldest first, within its number.
 
     Computed as (rows in earlier time buckets) + (position inside its bucket),
-    so no number's rows are sorted in one task. ``counts`` may pass in the
-    per-bucket counts when the caller needs them too.
+    so no number's rows are sorted in one task.
     """
     dated = (rows.where(F.col("received_at").isNotNull())
-             .withColumn("_bkt", time_bucket(F.col("received_at"), bucket_seconds)))
-    if counts is None:
-        counts = _bucket_counts(rows, bucket_seconds)
+             .withColumn("_bkt", time_bucket(F.col("received_at"), DEFAULT_BUCKET_SECONDS)))
+    counts = dated.groupBy("phone_number", "_bkt").agg(F.count(F.lit(1)).alias("_n"))
     prefix = counts.withColumn(
         "_before", F.coalesce(F.sum("_n").over(
             Window.partitionBy("phone_number").orderBy("_bkt")
@@ -275,7 +255,7 @@ def thread_requests_as_of(thread_requests: DataFrame, messages: DataFrame,
                   F.col("read_at").isNull() | (F.col("read_at") > F.col("requested_at")),
                   F.col("message"))))
     lines = _collect_lines(picked, ["request_id"], "_row_rank")
-    rendered = _render_requests(ok, lines, contacts, "request_id")
+    rendered = _render_requests(ok.join(lines, "request_id", "left"), contacts, "request_id")
     return (reqs.select("request_id", "status")
             .join(rendered.select("request_id", "shown", "transcript"), "request_id", "left")
             .select("request_id", "status", "shown", "transcript"))

@@ -247,3 +247,19 @@ def test_variations(spark, contacts):
     names = {r.phone_number: r.contact_name
              for r in inbox.resolve_contact_names(log, doubled).collect()}
     assert names[A] == "Ana"
+
+
+def test_requests_take_their_lines_from_one_thread(spark):
+    # Made-up rows, one of them undated, and requests with all kinds of limits.
+    log = spark.createDataFrame([(str(k), "incoming", A, f"m{k}", ts(f"2024-03-0{k} 09:00:00") if k < 5 else None, None, None, None)
+                                 for k in range(1, 6)], schemas.MESSAGES)
+    limits = [None, 0.0, 1.0, 2.0, 5.0, 9.0, 1e300, -1.0, 1.5, float("nan")]
+    asks = [(k, ts("2024-03-01 00:00:00"), A, limit) for k, limit in enumerate(limits)]
+    asks += [(10, ts("2024-03-01 00:00:00"), None, 3.0), (11, ts("2024-03-01 00:00:00"), "nobody", None)]
+    book = spark.createDataFrame([(A, "Ana")], schemas.TABLES["contacts"])
+    answers = threads.answer_thread_requests(spark.createDataFrame(asks, schemas.TABLES["thread_requests"]), log, book)
+    got = {r.request_id: r for r in answers.collect()}
+    assert [got[k].shown for k in range(12)] == [5, 0, 1, 2, 5, 5, 5, None, None, None, 0, 0]
+    assert [got[k].status for k in (7, 8, 9, 10)] == ["rejected"] * 3 + ["ok"]
+    assert got[3].transcript == "# Thread with Ana\n\n← [03-04 09:00] * m4\n← [?] * m5\n\n* = unread"
+    assert [got[k].transcript for k in (1, 8, 10, 11)] == ["No messages with Ana", None, "No messages with ?", "No messages with nobody"]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inboxlens.operators import activity, inbox, marking, threads
+from inboxlens.sources import schemas
 from inboxlens.sources.tables import read_contacts, read_messages
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -65,19 +66,32 @@ def plain_shuffles(spark):
         spark.conf.set(name, value)
 
 
-def test_a_busy_number_is_spread_over_tasks(spark, plain_shuffles):
-    # Made-up log: nine of ten rows belong to one number.
+@pytest.fixture()
+def busy_log(spark):
+    """A made-up log: nine of ten rows belong to one number."""
     start = dt.datetime(2024, 1, 1)
     rows = [(str(k), "incoming", "busy" if k % 10 else f"n{k}", "hi", start + dt.timedelta(minutes=k), None, None, None)
             for k in range(2000)]
-    log = spark.createDataFrame(rows, "message_id string, direction string, phone_number string, message string, "
-                                      "received_at timestamp_ntz, read_at timestamp_ntz, status string, source string")
+    return spark.createDataFrame(rows, schemas.MESSAGES)
+
+
+def _largest_task(df) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_busy_number_is_spread_over_tasks(spark, plain_shuffles, busy_log):
     requests = spark.createDataFrame([("busy",), ("n10",), (None,)], "phone string")
     contacts = spark.createDataFrame([("busy", "B")], "phone_number string, name string")
-    marked = marking.mark_read_many(log, requests, start)
-    named = inbox.with_contact_name(log, contacts, by="message_id")
+    marked = marking.mark_read_many(busy_log, requests, dt.datetime(2024, 1, 1))
+    named = inbox.with_contact_name(busy_log, contacts, by="message_id")
     assert marked.where("read_at IS NOT NULL").count() == 1801
     assert named.where("contact_name = 'B'").count() == 1800 and named.count() == 2000
-    for joined in (marked, named):
-        largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-        assert largest < 600
+    assert _largest_task(marked) < 600 and _largest_task(named) < 600
+
+
+def test_long_threads_of_a_busy_number_are_sorted_by_many_tasks(plain_shuffles, busy_log):
+    rows = threads.threads(busy_log, 1500)
+    assert _largest_task(rows) < 600
+    got = [r.received_at for r in rows.where("phone_number = 'busy'").orderBy("position").collect()]
+    want = [r.received_at for r in busy_log.where("phone_number = 'busy'").orderBy("received_at").collect()]
+    assert got == want[-1500:]
