@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from inboxlens.functions.gateway import payload_json
 from inboxlens.functions.timecols import ts_literal
 from inboxlens.operators.delivery import resend_queue, stray_events
+from inboxlens.operators.history import conversation_history
 from inboxlens.operators.inbox import conversation_stats, named_active
 from inboxlens.operators.marking import mark_read_replay
 from inboxlens.operators.numbers import number_formats, with_unified_numbers
 from inboxlens.operators.outbox import gateway_payloads, send_outcomes
 from inboxlens.operators.quality import dedupe_message_log
+from inboxlens.operators.retention import with_stays
+from inboxlens.operators.threads import DEFAULT_THREAD_LIMIT
 from inboxlens.operators.words import word_index
 from inboxlens.sources import schemas
 from inboxlens.sources.tables import Tables, read_contacts, read_messages
@@ -157,3 +160,34 @@ def write_word_index(messages: DataFrame, dest: str) -> DataFrame:
     write_snapshot(index.repartitionByRange("word", "phone_number")
                    .sortWithinPartitions("word", "phone_number"), dest)
     return messages.sparkSession.read.parquet(dest)
+
+
+def _row_sum(rows: DataFrame) -> tuple:
+    """The number of log rows and the sum of their hashes, whatever their order."""
+    values = [F.col(name) for name in schemas.MESSAGE_COLUMNS]
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(20,0)")
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash)).first())
+
+
+def archive_log(messages: DataFrame, dest: str, newest: int = DEFAULT_THREAD_LIMIT) -> DataFrame:
+    """Split the log into a smaller one, ``dest/log``, and an archive by month, ``dest/archive``.
+
+    Conversation list, unread feed and threads of up to ``newest`` messages are the same from the
+    smaller log. Fails unless both tables together hold the rows of the old log; the old log is
+    not changed. Returns the smaller log.
+    """
+    spark = messages.sparkSession
+    rows = with_stays(messages, newest)
+    log = write_log_snapshot(rows.where("stays"), f"{dest}/log")
+    old = rows.where("NOT stays").select(*schemas.MESSAGE_COLUMNS, F.date_format("received_at", "yyyy-MM").alias("month"))
+    old.repartitionByRange("received_at").write.partitionBy("month").parquet(f"{dest}/archive")
+    archive = spark.read.schema(schemas.MESSAGES).parquet(f"{dest}/archive")
+    if _row_sum(log.unionByName(archive.select(*schemas.MESSAGE_COLUMNS))) != _row_sum(messages):
+        raise RuntimeError(f"the tables in {dest} do not hold the rows of the old log")
+    return log
+
+
+def write_conversation_history(messages: DataFrame, dest: str) -> DataFrame:
+    """Write the history of all unread counts, ordered by time so that a look-up can skip files."""
+    write_snapshot(conversation_history(messages).repartitionByRange("valid_from").sortWithinPartitions("valid_from"), dest)
+    return messages.sparkSession.read.parquet(dest)

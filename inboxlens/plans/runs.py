@@ -255,6 +255,16 @@ def word_index(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.write_word_index(Tables(spark, folder).messages, scratch_path(spark, "words"))
 
 
+def archive_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The smaller log that is left when messages the inbox no longer needs go to an archive."""
+    return jobs.archive_log(Tables(spark, folder).messages, scratch_path(spark, "archived"))
+
+
+def conversation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Unread and truly new counts of every conversation over time, written for look-ups."""
+    return jobs.write_conversation_history(Tables(spark, folder).messages, scratch_path(spark, "history"))
+
+
 # Reports -------------------------------------------------------------------
 
 def conversation_digest(spark: SparkSession, folder: str) -> DataFrame:
