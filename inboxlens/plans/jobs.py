@@ -65,10 +65,15 @@ def export_payloads(outbox: DataFrame, dest: str) -> DataFrame:
 
 
 def read_appended(spark: SparkSession, appends: str) -> DataFrame:
-    """Rows appended so far under ``appends`` (empty when none)."""
+    """One row per request recorded so far under ``appends`` (empty when none).
+
+    Runs that were at work at the same time may both have recorded a request: the earliest row counts.
+    """
     try:
-        return (spark.read.schema(APPENDED_SCHEMA).option("recursiveFileLookup", "true")
+        rows = (spark.read.schema(APPENDED_SCHEMA).option("recursiveFileLookup", "true")
                 .parquet(appends))
+        row = F.struct("received_at", *(name for name in rows.columns if name != "received_at"))
+        return rows.groupBy("request_id").agg(F.min(row).alias("row")).select(*(f"row.{name}" for name in rows.columns))
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], APPENDED_SCHEMA)

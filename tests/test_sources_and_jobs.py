@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 
 import pytest
 
@@ -70,6 +72,11 @@ def test_recording_sent_messages_is_idempotent(spark, tmp_folder):
         (1, "42", ts("2024-03-01 10:00:02"))]
     assert second.count() == 0
     assert jobs.read_appended(spark, appends).count() == 1
+    # A run at the same time, which could not see the first one's rows, and a row of its own time.
+    shutil.copytree(glob.glob(f"{appends}/run-*")[0], f"{appends}/run-other")
+    jobs.append_sent_messages(outbox, responses, f"{tmp_folder}/late", "2024-03-02 00:00:00")
+    shutil.copytree(glob.glob(f"{tmp_folder}/late/run-*")[0], f"{appends}/run-late")
+    assert [tuple(r) for r in jobs.read_appended(spark, appends).collect()] == [tuple(r) for r in first.collect()]
 
 
 def test_a_named_jobs_folder_keeps_state_when_source_files_are_replaced(spark, tmp_folder):
