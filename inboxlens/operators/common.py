@@ -7,6 +7,8 @@ import numbers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inboxlens.session import scratch_path
+
 INCOMING = "incoming"
 OUTGOING = "outgoing"
 
@@ -55,6 +57,13 @@ def join_spread(rows: DataFrame, facts: DataFrame, keys: list[str], by: str,
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, worked out once and read back from the shared folder."""
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def newest_first(prefix: str = "") -> list[Column]:
     """Total order of a conversation's rows, newest first.
 

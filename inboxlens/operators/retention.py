@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inboxlens.operators.common import check_limit, is_outgoing, join_spread
+from inboxlens.operators.common import check_limit, is_outgoing, join_spread, stored
 from inboxlens.operators.inbox import read_horizon
 from inboxlens.operators.threads import DEFAULT_THREAD_LIMIT, ranked_threads
-from inboxlens.session import checkpoint_root
 
 
 def with_stays(messages: DataFrame, newest: int = DEFAULT_THREAD_LIMIT) -> DataFrame:
@@ -20,13 +19,11 @@ def with_stays(messages: DataFrame, newest: int = DEFAULT_THREAD_LIMIT) -> DataF
     """
     if check_limit(newest) == 0:
         raise ValueError("at least one row of every number must stay")
-    checkpoint_root(messages.sparkSession)
     times = ranked_threads(messages.select("phone_number", "received_at"), newest,
                            [F.col("received_at").desc_nulls_first()])
     # One row per number. ``_since`` is null where undated rows alone make up the newest.
-    limits = (times.groupBy("phone_number")
-              .agg(F.min("received_at").alias("_since"))
-              .join(read_horizon(messages), "phone_number", "left").checkpoint())
+    limits = stored(times.groupBy("phone_number").agg(F.min("received_at").alias("_since"))
+                    .join(read_horizon(messages), "phone_number", "left"))
     at = F.col("received_at")
     needed = at.isNull() | (at >= F.col("_since")) | (is_outgoing() & (at == F.col("last_sent_at")))
     stays = F.col("read_at").isNull() | (F.col("phone_number").isNotNull() & F.coalesce(needed, F.lit(False)))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.operators import (
-    activity, approx, delivery, identity, inbox, marking, outbox, quality, reports, threads,
+    activity, approx, delivery, examples, identity, inbox, marking, outbox, quality, reports, threads,
 )
 from inboxlens.plans import jobs
 from inboxlens.plans.sharedlog import SharedLog
@@ -265,6 +265,11 @@ def conversation_history(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.write_conversation_history(Tables(spark, folder).messages, scratch_path(spark, "history"))
 
 
+def reply_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """For every text that awaits an answer, the most similar answered one and its reply."""
+    return examples.reply_examples(Tables(spark, folder).messages)
+
+
 # Reports -------------------------------------------------------------------
 
 def conversation_digest(spark: SparkSession, folder: str) -> DataFrame:
