@@ -9,12 +9,15 @@ collected lines per group.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inboxlens.functions.text import arrow, minute_stamp, text_or_placeholder, unread_mark
-from inboxlens.operators.common import check_limit, join_spread, newest_first
+from inboxlens.operators.common import check_limit, join_spread, newest_first, stored
 from inboxlens.operators.inbox import with_contact_name
 from inboxlens.operators.sequence import DEFAULT_BUCKET_SECONDS, time_bucket, last_at_or_before
 
@@ -78,11 +81,14 @@ def transcript_line(direction: Column, received_at: Column, unread: Column,
                     unread_mark(unread), F.lit(" "), text_or_placeholder(message))
 
 
-def render_transcript(name: Column, lines: Column) -> Column:
-    """Heading, one line per message, footer; or the empty-thread line."""
-    return (F.when(F.size(lines) > 0,
-                   F.concat(F.lit("# Thread with "), name, F.lit("\n\n"),
-                            F.array_join(lines, "\n"), F.lit("\n\n* = unread")))
+def render_transcript(name: Column, lines: Column, begins: Column | bool = True, ends: Column | bool = True) -> Column:
+    """Heading, one line per message, footer; or the empty-thread line.
+
+    Of a part of a transcript, only the one that ``begins`` it has the heading, and the one that ``ends`` it the footer.
+    """
+    heading = F.when(F.lit(begins), F.concat(F.lit("# Thread with "), name, F.lit("\n\n"))).otherwise("")
+    return (F.when(F.size(lines) > 0, F.concat(heading, F.array_join(lines, "\n"),
+                                               F.when(F.lit(ends), "\n\n* = unread").otherwise("")))
             .otherwise(F.concat(F.lit("No messages with "), name)))
 
 
@@ -152,28 +158,83 @@ def _fetch_blocks(spans: DataFrame, ranked: DataFrame, lo: str, hi: str) -> Data
             .drop("_blk"))
 
 
+def requested_lines(thread_requests: DataFrame, messages: DataFrame,
+                    contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All that the answers to thread-view requests consist of, in small rows.
+
+    The first frame holds every request with its ``status``, its limit and the name to show; the
+    second the lines of the requested numbers, each once, up to the largest limit asked for.
+    ``render_answers`` makes the transcripts from both.
+    """
+    reqs = _requests_with_limits(thread_requests).withColumn("phone_number", F.col("phone"))
+    most = reqs.groupBy("phone_number").agg(F.max("_limit").alias("_most"))
+    rows = join_spread(messages, most.where(F.col("_most") > 0), ["phone_number"], "received_at", "inner")
+    line = transcript_line(F.col("direction"), F.col("received_at"), F.col("read_at").isNull(), F.col("message"))
+    lines = ranked_threads(rows, F.col("_most")).select("phone_number", F.col("_rank").alias("rank"), line.alias("line"))
+    named = with_contact_name(reqs, contacts, phone_col="phone", out="name", null_label="?", by="request_id")
+    return named.select("request_id", "phone_number", "status", F.col("_limit").alias("most"), "name"), lines
+
+
+def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per request from the parts of its transcript, which follow each other."""
+    done, size, row, parts = [], 0, None, []
+
+    def close() -> None:
+        if row:
+            done.append({**row, "transcript": None if parts == [None] else "\n".join(parts)})
+
+    for batch in batches:
+        for part in (piece for k in range(0, batch.num_rows, 64) for piece in batch.slice(k, 64).to_pylist()):
+            text = part.pop("text")
+            if part != row:
+                close()
+                if size > _SENT_CHARACTERS:
+                    yield pa.RecordBatch.from_pylist(done, _ANSWERS)
+                    done, size = [], 0
+                row, parts = part, []
+            parts.append(text)
+            size += len(text or "")
+    close()
+    yield pa.RecordBatch.from_pylist(done, _ANSWERS)
+
+
+def render_answers(requests: DataFrame, lines: DataFrame, thread: list[str]) -> DataFrame:
+    """The answer to every request from what ``requested_lines`` found; ``thread`` names the columns they share.
+
+    Both frames are read several times, so they should be stored. A transcript can be as long as
+    its conversation, so it travels in parts and is joined last, in as many tasks as all lines need.
+    """
+    sizes = lines.groupBy(*thread).agg(F.max("rank").alias("_size"))
+    shown = F.when(F.col("status") == "ok", F.least(F.col("most"), F.coalesce(F.col("_size"), F.lit(0))))
+    asked = stored(join_spread(requests, sizes, thread, "request_id")
+                   .withColumns({"shown": shown, "row": F.monotonically_increasing_id()}))
+    total = asked.agg(F.sum("shown")).first()[0] or 0
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // _TASK_LINES)
+
+    blocks = (lines.groupBy(*thread, F.floor((F.col("rank") - 1) / _BLOCK).alias("_blk"))
+              .agg(F.sort_array(F.collect_list(F.struct((-F.col("rank")).alias("place"), "line"))).alias("_lines")))
+    oldest = F.floor((F.col("shown") - 1) / _BLOCK)
+    newest = F.least(F.col("shown") - F.col("_blk") * _BLOCK, F.lit(_BLOCK)).cast("int")
+    held = F.when(F.col("shown") > 0, F.slice("_lines.line", -newest, newest)).otherwise(F.array().cast("array<string>"))
+    text = render_transcript(F.col("name"), held, F.col("_blk") == oldest, F.col("_blk") == 0)
+    parts = (asked.withColumn("_blk", F.explode_outer(F.when(F.col("shown") > 0, F.sequence(F.lit(0).cast("long"), oldest))))
+             .join(blocks, [*thread, "_blk"], "left")
+             .select("row", "request_id", "status", "shown", "_blk", F.when(F.col("status") == "ok", text).alias("text")))
+    return (parts.repartition(tasks, "row").sortWithinPartitions("row", F.col("_blk").desc()).drop("_blk")
+            .mapInArrow(_join_parts, "row long, request_id long, status string, shown long, transcript string")
+            .drop("row"))
+
+
 def answer_thread_requests(thread_requests: DataFrame, messages: DataFrame,
                            contacts: DataFrame) -> DataFrame:
     """Answer every logged thread-view request with its transcript.
 
     A request's limit is ``max_rows`` (50 when null); negative or fractional
     limits are rejected and keep a row with null ``shown`` and ``transcript``.
-    The number is used exactly as typed; undated rows rank newest. A number's
-    lines are fetched and ordered once, up to the largest limit asked for, and
-    each request takes its newest ones from them.
+    The number is used exactly as typed; undated rows rank newest.
     """
-    reqs = _requests_with_limits(thread_requests).withColumn("phone_number", F.col("phone"))
-    most = reqs.groupBy("phone_number").agg(F.max("_limit").alias("_most"))
-    rows = join_spread(messages, most.where(F.col("_most") > 0), ["phone_number"], "received_at", "inner")
-    lines = _number_lines(ranked_threads(rows, F.col("_most")))
-    size = F.size("_lines")
-    shown = F.least(F.col("_limit"), size).cast("int")
-    asked = (join_spread(reqs, lines, ["phone_number"], "request_id")
-             .withColumn("_lines", F.slice("_lines", size - shown + 1, shown)))
-    answered = _render_requests(asked, contacts, "request_id")
-    ok = F.col("status") == "ok"
-    return answered.select("request_id", "status", F.when(ok, F.col("shown")).alias("shown"),
-                           F.when(ok, F.col("transcript")).alias("transcript"))
+    found = requested_lines(thread_requests, messages, contacts)
+    return render_answers(*(stored(rows) for rows in found), ["phone_number"])
 
 
 def thread_transcript(messages: DataFrame, contacts: DataFrame, phone: str | None,
@@ -197,6 +258,12 @@ def thread_transcript(messages: DataFrame, contacts: DataFrame, phone: str | Non
 # reverse of the newest-first order), then fetched in blocks of this size.
 _BLOCK = 256
 
+# A task joins transcripts of about so many lines, and hands them on once they have so many characters.
+_TASK_LINES = 250_000
+_SENT_CHARACTERS = 4_000_000
+_ANSWERS = pa.schema([("row", pa.int64()), ("request_id", pa.int64()), ("status", pa.string()), ("shown", pa.int64()),
+                      ("transcript", pa.string())])
+
 # The time bucket of undated rows, later than any other.
 _UNDATED = 1 << 62
 

@@ -32,7 +32,8 @@ STATS_PARTIALS = "phone_number string, received_at timestamp_ntz, unread_incomin
                  "unread_rows long, outgoing_rows long"
 CANDIDATES = "phone_number string, message string, received_at timestamp_ntz, message_id string"
 VOLUME_PARTIALS = "day date, direction string, phone_number string, messages long"
-ANSWERS = "request_id long, status string, shown long, transcript string"
+REQUESTED = "request_id long, phone_number string, status string, most long, name string, answered_in long"
+LINES = "phone_number string, rank long, line string, answered_in long"
 RECORDED = "request_id long, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in schemas.MESSAGES.fields)
 
@@ -164,17 +165,24 @@ def marked_log(spark: SparkSession, state: str, log: DataFrame) -> DataFrame:
 
 def thread_requests(request_stream: DataFrame, messages: DataFrame, contacts: DataFrame,
                     state: str, available_now: bool = True) -> StreamingQuery:
-    """Answer streamed thread-view requests; each batch's answers are stored once."""
+    """Answer streamed thread-view requests; each batch's answers are stored once.
+
+    Lines are stored, not transcripts: those of many requests can repeat a long conversation. A
+    request counts once it is stored itself, which comes after its lines.
+    """
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        answers = threads.answer_thread_requests(df, messages, contacts)
-        append_batch(answers, f"{state}/answers", batch_id)
-    return _start(request_stream, on_batch, state, "threads", available_now)
+        requested, lines = threads.requested_lines(df, messages, contacts)
+        batch = F.lit(batch_id).cast("long").alias("answered_in")
+        append_batch(lines.select("*", batch), f"{state}/lines", batch_id)
+        append_batch(requested.select("*", batch), f"{state}/requested", batch_id)
+    return _start(request_stream, on_batch, state, "thread_answers", available_now)
 
 
 def current_thread_answers(spark: SparkSession, state: str) -> DataFrame:
     """Every answered thread request (a request answered in two batches appears once)."""
-    return read_batches(spark, f"{state}/answers", _schema_of(ANSWERS)) \
-        .dropDuplicates(["request_id"])
+    requested = read_batches(spark, f"{state}/requested", _schema_of(REQUESTED)).dropDuplicates(["request_id"])
+    lines = read_batches(spark, f"{state}/lines", _schema_of(LINES))
+    return threads.render_answers(requested, lines, ["phone_number", "answered_in"])
 
 
 # Outbox ----------------------------------------------------------------------

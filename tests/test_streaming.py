@@ -3,6 +3,7 @@ end with the same result as the batch operators over all rows."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pyarrow.parquet as pq
@@ -87,6 +88,27 @@ def test_request_streams_match_batch(spark, sf001, tmp_folder):
         as_multiset(threads.answer_thread_requests(asked, log, contacts).collect())
 
 
+def test_long_transcripts_are_stored_once_for_all_requests(spark, tmp_folder):
+    # Made-up messages and requests.
+    day = ts("2024-03-01 10:00:00")
+    texts = [f"{k} {hashlib.sha256(str(k).encode()).hexdigest()}" for k in range(600)]
+    log = spark.createDataFrame([(f"{k:03}", "incoming", "a", text, day, day, None, None) for k, text in enumerate(texts)],
+                                schemas.MESSAGES)
+    book = spark.createDataFrame([("a", "Ann")], schemas.TABLES["contacts"])
+    asks = [(k, day, "a", float(k)) for k in range(500, 620)] + [(1, day, "a", 0.0), (2, day, "b", None), (3, day, None, 5.0), (4, day, "a", 0.5)]
+    spark.createDataFrame(asks, schemas.TABLES["thread_requests"]).coalesce(1).write.parquet(f"{tmp_folder}/asks")
+    streams.run_until_caught_up(streams.thread_requests(
+        stream_table(spark, f"{tmp_folder}/asks", "thread_requests"), log, book, f"{tmp_folder}/state"))
+    stored = sum(os.path.getsize(os.path.join(folder, file)) for folder, _, files in os.walk(f"{tmp_folder}/state") for file in files)
+    assert stored < 10 * sum(map(len, texts))
+    got = {row.request_id: (row.status, row.shown, row.transcript)
+           for row in streams.current_thread_answers(spark, f"{tmp_folder}/state").collect()}
+    lines = [f"← [03-01 10:00] {text}" for text in texts]
+    want = {k: ("ok", min(k, 600), "\n".join(["# Thread with Ann", "", *lines[-k:], "", "* = unread"])) for k in range(500, 620)}
+    assert got == want | {1: ("ok", 0, "No messages with Ann"), 2: ("ok", 0, "No messages with b"),
+                          3: ("ok", 0, "No messages with ?"), 4: ("rejected", None, None)}
+
+
 def test_outbox_streams_match_batch(spark, sf001, tmp_folder):
     _split(f"{sf001}/outbox.parquet", f"{tmp_folder}/outbox", 3)
     _split(f"{sf001}/responses.parquet", f"{tmp_folder}/responses", 4)
