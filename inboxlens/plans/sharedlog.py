@@ -119,24 +119,37 @@ class SharedLog:
         self.change(make)
 
     def apply_marks(self, requests: DataFrame) -> None:
-        """Apply mark-read requests, each at its own time; only files with unread rows of their numbers change."""
+        """Apply mark-read requests, each at its own time; only files with unread rows of their numbers change.
+
+        If another change comes first, what was made of files that are still in the log stays; only new files are marked.
+        """
+        base, seen, hits, made = None, set(), set(), []
+
         def make(files: dict[str, list[str]]) -> list[tuple[str, str, bool]]:
-            todo = requests.join(self.read("marks", files["marks"]).select("request_id"), "request_id", "left_anti")
-            new = self._write("marks", todo.select(*KINDS["marks"].names))
-            todo = self.read("marks", [file for _, file, _ in new])
+            nonlocal base, seen, hits, made
+            if base != files["marks"] or not hits <= set(files["rows"]):  # other marks came first
+                todo = requests.join(self.read("marks", files["marks"]).select("request_id"), "request_id", "left_anti")
+                base, seen, hits = files["marks"], set(), set()
+                made = self._write("marks", todo.select(*KINDS["marks"].names))
+            todo = self.read("marks", [file for kind, file, _ in made if kind == "marks"])
             if todo.isEmpty():
                 return []
-            numbers = todo.select(bare_short_code(F.col("phone")).alias("phone_number")).distinct()
-            unread = self.read("rows", files["rows"]).where("read_at IS NULL").select(
-                "phone_number", F.col("_metadata.file_path").alias("file"))
-            held = {_place(row.file) for row in unread.join(numbers, "phone_number", "left_semi")
-                    .select("file").distinct().collect()}
-            hit = [file for file in files["rows"] if _place(file) in held]
+            fresh = [file for file in files["rows"] if file not in seen]
+            held = set()
+            if fresh:
+                numbers = todo.select(bare_short_code(F.col("phone")).alias("phone_number")).distinct()
+                unread = self.read("rows", fresh).where("read_at IS NULL").select(
+                    "phone_number", F.col("_metadata.file_path").alias("file"))
+                held = {_place(row.file) for row in unread.join(numbers, "phone_number", "left_semi")
+                        .select("file").distinct().collect()}
+            hit = [file for file in fresh if _place(file) in held]
             if hit:
                 marked = mark_read_replay(self.read("rows", hit), todo)
-                new += self._write("rows", marked.repartitionByRange(len(hit), "phone_number", "received_at")
-                                   .sortWithinPartitions("phone_number"))
-            return new + [("rows", file, False) for file in hit]
+                made += self._write("rows", marked.repartitionByRange(len(hit), "phone_number", "received_at")
+                                    .sortWithinPartitions("phone_number"))
+            seen |= set(fresh)
+            hits |= set(hit)
+            return made + [("rows", file, False) for file in hits]
 
         self.change(make)
 

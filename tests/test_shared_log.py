@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from inboxlens.plans import sharedlog
 from inboxlens.plans.sharedlog import SharedLog, publish
 from inboxlens.sources import schemas
 
@@ -63,6 +64,27 @@ def test_an_overtaken_job_finishes_on_top_of_the_other(spark, log, sends, monkey
     assert all((row.read_at == at(1000)) == (row.phone_number == "+15550000001") for row in rows)
 
 
+def test_overtaken_marks_are_not_applied_to_the_same_files_again(spark, log, sends, monkeypatch):
+    first, replay, marked = log._publish, sharedlog.mark_read_replay, []
+
+    def late(number, changes):
+        monkeypatch.setattr(log, "_publish", first)
+        log.record_sends(*sends)
+        monkeypatch.setattr(sharedlog, "mark_read_replay", counted)
+        return first(number, changes)
+
+    def counted(rows, requests):
+        marked.append(rows.count())
+        return replay(rows, requests)
+
+    monkeypatch.setattr(log, "_publish", late)
+    log.apply_marks(marks(spark, *((k, at(1000), f"+1555{k:07d}") for k in range(40))))
+    sent = sum(1 for k in range(20) if k % 5 and k % 3)
+    assert marked == [sent]  # the second time, only the rows that had come meanwhile
+    rows = log.messages().collect()
+    assert len(rows) == 400 + sent and all(row.read_at == at(1000) for row in rows)
+
+
 def test_jobs_that_run_again_change_nothing(spark, log, sends):
     requests = marks(spark, (1, at(1000), "+15550000001"))
     for _ in range(2):
